@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_shop import awkward_tables
+from tests.helpers import write_shop
 from tillhouse.session import build_session
 
-pytest.register_assert_rewrite("tests.helpers")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -63,3 +63,13 @@ def settings(spark):
 def many_partitions(settings):
     """Keep small inputs spread over all shuffle partitions, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def shops(data_root, tmp_path_factory) -> dict[str, str]:
+    """Folders of raw tables: a realistic shop, one made of edge cases, and one without rows."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_shop(tmp_path_factory.mktemp("empty")),
+    }

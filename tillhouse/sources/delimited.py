@@ -21,8 +21,8 @@ def read_delimited(
     is null. Columns of nanosecond times are date-time text in the files, as a sheet shows them.
     A wrong header or a line that doesn't fit the columns is an error, never a silent loss.
 
-    Quoted fields may hold line breaks, for which each file is read by one task. Set `multiline`
-    to false for files without them, so that a single huge file is split as well.
+    Quoted fields may hold line breaks, for which each file is read by one task and all must end
+    their lines alike. Set `multiline` to false if no field does; a single huge file is then split.
     """
     times = raw_columns(table, EPOCH_NANOS)
     in_files = [
@@ -37,15 +37,30 @@ def read_delimited(
         header=True,
         enforceSchema=False,
         multiLine=multiline,
+        lineSep=_line_ending(spark, path) if multiline else None,
         mode="FAILFAST",
         recursiveFileLookup=True,
     )
     return rows.withColumns({name: _cell_to_nanos(name) for name in times})
 
 
-def land_delimited(spark: SparkSession, path: str, table: str, raw_dir: str, **layout) -> DataFrame:
-    """Replace `<raw_dir>/<table>` with what `read_delimited` reads and return the landed table."""
-    return replace_folder(read_delimited(spark, path, table, **layout), join_path(raw_dir, table))
+def land_delimited(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    raw_dir: str,
+    delimiter: str = ",",
+    multiline: bool = True,
+) -> DataFrame:
+    """Replace `<raw_dir>/<table>` with the CSV files or sheet exports under `path`."""
+    rows = read_delimited(spark, path, table, delimiter, multiline)
+    return replace_folder(rows, join_path(raw_dir, table))
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """Unless the parser is told the line ending, it rewrites those inside quoted fields."""
+    header = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
 def _cell_to_nanos(name: str) -> Column:

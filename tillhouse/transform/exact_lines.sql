@@ -2,8 +2,8 @@
 -- uses: dim_date
 WITH typed AS (
     SELECT order_id, product_id, TRY_CAST(trim(order_date) AS TIMESTAMP) AS order_date, quantity,
-           nullif(price_each, 'NaN') AS price_each,
-           coalesce(nullif(discount_percent, 'NaN'), 0) AS discount_percent
+           if(isnan(price_each), NULL, price_each) AS price_each,
+           if(NOT isnan(discount_percent), discount_percent, 0) AS discount_percent
     FROM raw_order_items
 ), kept AS (
     SELECT *, quantity * TRY_CAST(price_each::VARCHAR AS DECIMAL(38, 8)) AS gross

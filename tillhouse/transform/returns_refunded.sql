@@ -1,7 +1,7 @@
 -- uses: exact_lines, dim_date
 SELECT order_id, product_id, return_id, TRY_CAST(trim(r.return_date) AS TIMESTAMP) AS return_date,
        reason,
-       coalesce(nullif(refund_amount, 'NaN'), round(net_amount * 0.95, 2)::DOUBLE) AS refund_amount,
+       if(NOT isnan(refund_amount), refund_amount, round(net_amount * 0.95, 2)) AS refund_amount,
        dim_date.date_key
 FROM (SELECT DISTINCT * FROM raw_returns) AS r
 LEFT JOIN exact_lines USING (order_id, product_id)

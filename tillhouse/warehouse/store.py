@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class Warehouse:
         for name in (schema, staging_schema):
             wanted = qualified(spark, join_path(root, name))
             spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [name, wanted])
-            self._folders[name] = spark.catalog.getDatabase(name).locationUri
+            self._folders[name] = unquote(spark.catalog.getDatabase(name).locationUri)
             if location and qualified(spark, self._folders[name]) != wanted:
                 raise ValueError(f"schema {name} is at {self._folders[name]}, not at {wanted}")
 
