@@ -82,6 +82,8 @@ def test_integer_division_is_exact_over_the_whole_range(spark):
 def test_amounts_equal_decimal_arithmetic(spark):
     draw = random.Random(0)
     lines = [(1, 1.005, 0.0), (1, 2.675, 0.0), (-1, 0.25, 50.0), (3, 19.99, 10.0), (10**9, 9999.99, 0.5)]
+    # Too large for the integer shortcut: the price, and the product of all three.
+    lines += [(3, 30_000_000.01, 12.5), (10**9, 99_999.99, 0.01)]
     lines += [
         (draw.randint(-3, 50), draw.randint(0, 99_999) / 100, draw.choice([0, 12.5, 33.33, 50, 100 / 3]))
         for _ in range(3_000)

@@ -1,7 +1,8 @@
 """Money is stored as doubles but calculated as decimals or whole cents.
 
 Sums of doubles depend on the order of the rows, and a product of doubles can fall on the wrong
-side of a half cent. Working in exact numbers makes every amount the same on every run.
+side of a half cent. Working in exact numbers makes every amount the same on every run. Ordinary
+prices and discounts are handled as integers, which is much faster; all others as decimals.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column, sum_or_zero
+from tillhouse.functions.columns import ColumnOrName, as_column, sum_or_zero, truncating_div
 
 # Wide enough for amounts below 10^16, and narrow enough that their product keeps 15 decimals.
 _AMOUNT = "decimal(28,12)"
 _PERCENT = "decimal(20,15)"
+_BASIS_POINTS = 10_000
 
 
 def exact(amount: ColumnOrName) -> Column:
@@ -45,13 +47,17 @@ def sum_money(amount: ColumnOrName) -> Column:
 
 def gross_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """Quantity times price, rounded to cents with halves away from zero."""
-    return F.round(_exact_gross(quantity, price), 2).cast("double")
+    in_decimals = F.round(_exact_gross(quantity, price), 2).cast("double")
+    return F.coalesce(from_cents(_gross_cents(quantity, price)), in_decimals)
 
 
 def discounted_amount(quantity: ColumnOrName, price: ColumnOrName, percent: ColumnOrName) -> Column:
     """Quantity times price less `percent`, rounded once, to cents, with halves away from zero."""
-    cents = _exact_gross(quantity, price) * (100 - as_column(percent).try_cast(_PERCENT))
-    return from_cents(F.round(cents).cast("double"))
+    scaled = F.try_multiply(_gross_cents(quantity, price), _BASIS_POINTS - _hundredths(percent))
+    # Cutting 2x and x toward zero and taking the difference rounds x with halves away from zero.
+    in_integers = truncating_div(scaled, _BASIS_POINTS // 2) - truncating_div(scaled, _BASIS_POINTS)
+    in_decimals = _exact_gross(quantity, price) * (100 - as_column(percent).try_cast(_PERCENT))
+    return from_cents(F.coalesce(in_integers, F.round(in_decimals).cast("double")))
 
 
 def share_of(amount: ColumnOrName, share: Decimal) -> Column:
@@ -59,6 +65,17 @@ def share_of(amount: ColumnOrName, share: Decimal) -> Column:
     return F.round(exact(amount) * F.lit(share), 2).cast("double")
 
 
+def _hundredths(number: ColumnOrName) -> Column:
+    """A double of at most two decimals and ordinary size in hundredths; null for any other."""
+    value = as_column(number)
+    scaled = F.rint(value * 100)
+    return F.when(scaled / 100 == value, scaled.try_cast("int").cast("long"))
+
+
+def _gross_cents(quantity: ColumnOrName, price: ColumnOrName) -> Column:
+    return F.try_multiply(quantity, _hundredths(price))
+
+
 def _exact_gross(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     # A quantity of up to twelve digits leaves the product room for nine decimals.
     return (as_column(quantity).try_cast("decimal(12,0)") * exact(price)).try_cast(_AMOUNT)

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillhouse.functions.money import sum_money
 from tillhouse.functions.times import utc_day
 from tillhouse.models import classification
 from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.plans.steps import side_by_side
 from tillhouse.reports.customers.value import buying_summary
 from tillhouse.storage.files import join_path
 from tillhouse.storage.scratch import materialize
@@ -61,10 +62,12 @@ def cluster_buyers(orders: DataFrame, as_of: date, model_dir: str, clusters: int
     stages = [*_log_features(("recency_days", "order_count", "spend"), "logs"), scaler]
     scaling = Pipeline(stages=stages).fit(buyers)
     points = scaling.transform(buyers)
-    attempts = (
-        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
-        for seed in range(CLUSTER_STARTS)
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
+        return means.fit(points)
+
+    attempts = side_by_side(orders.sparkSession, fit, range(CLUSTER_STARTS)).values()
     best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     PipelineModel([*scaling.stages, best]).write().overwrite().save(join_path(model_dir, "model"))
     return best.transform(points).select(*buyers.columns, "cluster")

@@ -15,20 +15,23 @@ from tillhouse.storage.files import exists, join_path, publish_text
 
 logger = logging.getLogger(__name__)
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
-MAX_CONCURRENT_TABLES = 12
+MAX_CONCURRENT_ACTIONS = 12
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Call `action` for each name at once, so that one table's last tasks don't idle the cluster.
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Call `action` for all items at once, so that one table's last tasks don't idle the cluster.
 
     All calls have ended when this returns or raises the first error.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_TABLES) as pool:
-        calls = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
-    return {name: call.result() for name, call in calls.items()}
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        calls = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: call.result() for item, call in calls.items()}
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,11 @@ from tillhouse.functions.columns import ratio, sum_or_zero
 from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.functions.times import plus_seconds, start_of_day, utc_day, utc_month
 from tillhouse.operators.dedup import keep_smallest
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import stack, stack_named
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.temporal import as_of_join, totals_between
 from tillhouse.reports.marketing.attribution import LOOKBACK_SECONDS
+from tillhouse.storage.scratch import materialize
 from tillhouse.transform.activity import ADD
 
 
@@ -108,14 +109,21 @@ def funnel(
     first_clicks = clicks.groupBy("campaign_id", "customer_id").agg(
         F.min("click_timestamp").alias("clicked_at")
     )
-    clicked = lookup(first_clicks, promoted_products(campaigns), ["campaign_id"])
-    adds = cart_events.where(F.col("activity_type") == ADD).select(*pair, "activity_time")
-    carted = as_of_join(clicked, adds.distinct(), pair, "clicked_at", "activity_time", forward=True)
-    bought = as_of_join(carted, purchases.distinct(), pair, "activity_time", "order_date", forward=True)
-
-    deadline = plus_seconds("clicked_at", window)
-    return bought.groupBy("campaign_id", "product_id").agg(
-        F.count("*").alias("clicked"),
-        F.count_if(F.col("activity_time") <= deadline).alias("carted"),
-        F.count_if(F.col("order_date") <= deadline).alias("bought"),
+    clicked = materialize(lookup(first_clicks, promoted_products(campaigns), ["campaign_id"]))
+
+    def next_step(reached: DataFrame, events: DataFrame, since: str, time: str) -> DataFrame:
+        """Those of `reached` whose next event comes in time; others' events aren't sorted."""
+        theirs = lookup(events, reached.select(*pair).distinct(), pair, "left_semi")
+        theirs = theirs.select(*pair, time).distinct()
+        followed = as_of_join(reached, theirs, pair, since, time, forward=True)
+        return followed.where(F.col(time) <= plus_seconds("clicked_at", window))
+
+    adds = cart_events.where(F.col("activity_type") == ADD)
+    carted = next_step(clicked, adds, "clicked_at", "activity_time")
+    bought = next_step(carted, purchases, "activity_time", "order_date")
+    steps = {"clicked": clicked, "carted": carted, "bought": bought}
+    return (
+        stack_named(steps, "step")
+        .groupBy("campaign_id", "product_id")
+        .agg(*[F.count_if(F.col("step") == step).alias(step) for step in steps])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import MICROS_PER_SECOND, plus_micros
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import ordered_window, running_sum
 
 
@@ -17,11 +18,15 @@ def bursts(clicks: DataFrame, seconds: int = 60, min_load: int = 5) -> DataFrame
     burst costs no more per click than a sparse one.
     """
     pair = ["customer_id", "campaign_id"]
+    # Most customers click a campaign too seldom for any burst, and needn't be sorted.
+    busy = clicks.groupBy(*pair).count().where(F.col("count") >= min_load)
+    is_click = F.col("step") > 0
     expiry = plus_micros("click_timestamp", seconds * MICROS_PER_SECOND + 1)
     steps = (
-        clicks.withColumn("step", F.explode(F.lit([1, -1])))
-        .groupBy(*pair, F.when(F.col("step") > 0, F.col("click_timestamp")).otherwise(expiry).alias("at"))
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("clicks"))
+        lookup(clicks, busy, pair, "left_semi")
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .groupBy(*pair, F.when(is_click, F.col("click_timestamp")).otherwise(expiry).alias("at"))
+        .agg(F.sum("step").alias("change"), F.count_if(is_click).alias("clicks"))
     )
     loads = ordered_window(steps, pair, ["at"], load=running_sum("change"))
     in_burst = F.col("load") >= min_load

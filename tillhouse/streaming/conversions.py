@@ -42,45 +42,49 @@ class ClickToCart(StreamingJob):
     def arrivals(self, landing: Landing) -> DataFrame:
         clicks = landing.stream(self.spark, "ad_clicks").dropna()
         cart = landing.stream(self.spark, "cart_activity").dropna()
-        events = clicks.select(
-            F.lit(True), "click_id", "customer_id", "campaign_id", nanos_to_time("click_time")
-        ).union(
-            cart.where(F.col("activity_type") == ADD).select(
-                F.lit(False), "activity_id", "customer_id", "product_id", nanos_to_time("activity_time")
-            )
+        clicks = clicks.select(F.lit(True), "click_id", "customer_id", "campaign_id", "click_time")
+        adds = cart.where(F.col("activity_type") == ADD).select(
+            F.lit(False), "activity_id", "customer_id", "product_id", "activity_time"
         )
-        return events.toDF("is_click", "event_id", "customer_id", "subject", "at")
+        events = clicks.union(adds).toDF("is_click", "event_id", "customer_id", "subject", "at")
+        return events.withColumn("at", nanos_to_time("at"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         log = self._table("events", _EVENTS, self._period("at"))
         new = first_arrivals(log, rows, batch)
         reach = [self._period(plus_seconds("at", sign * MATCH_SECONDS)) for sign in (-1, 1)]
-        old = log.read(partitions_in(new, *reach), before=batch)
-        old = lookup(old, new.select("customer_id").distinct(), ["customer_id"], "left_semi")
+        old = _in_slots(log.read(partitions_in(new, *reach), before=batch), "at", 0)
+        stirred = _in_slots(new, "at", -1, 0, 1).select("customer_id", "slot").distinct()
+        nearby = lookup(old, stirred, ["customer_id", "slot"], "left_semi").drop("slot")
 
-        # A match is found once: in the batch that brings the later of its two sides.
-        products = promoted_products(self.campaigns())
-        matches = [_match(new, stack([old, new]), products), _match(old, new, products)]
-        self._matches.append(stack(matches), batch)
+        events = stack([new.withColumn("is_new", F.lit(True)), nearby])
+        self._matches.append(_new_matches(events, promoted_products(self.campaigns())), batch)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
 
-def _match(click_side: DataFrame, add_side: DataFrame, products: DataFrame) -> DataFrame:
-    """The hour is part of the join key, so only events that are close in time are compared."""
-    clicks = click_side.where("is_click").drop("is_click")
-    clicks = clicks.toDF("click_id", "customer_id", "campaign_id", "clicked_at")
-    adds = add_side.where("NOT is_click").drop("is_click")
-    adds = adds.toDF("activity_id", "customer_id", "product_id", "added_at")
+def _new_matches(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The matches with a side that `is_new`, so that each is found in exactly one batch.
 
-    slot = time_slot("clicked_at", MATCH_SECONDS)
-    promoted = lookup(clicks, products, ["campaign_id"], "inner")
+    The hour is part of the join key, so only events that are close in time are compared.
+    """
+    clicks = events.where("is_click").drop("is_click")
+    clicks = clicks.toDF("click_id", "customer_id", "campaign_id", "clicked_at", "new_click")
+    adds = events.where("NOT is_click").drop("is_click")
+    adds = adds.toDF("activity_id", "customer_id", "product_id", "added_at", "new_add")
     near = lookup(
-        promoted.withColumn("slot", F.explode(F.array(slot, slot + 1))),
-        adds.withColumn("slot", time_slot("added_at", MATCH_SECONDS)),
+        _in_slots(lookup(clicks, products, ["campaign_id"], "inner"), "clicked_at", 0, 1),
+        _in_slots(adds, "added_at", 0),
         ["customer_id", "product_id", "slot"],
         "inner",
     )
-    in_time = F.col("added_at").between(F.col("clicked_at"), plus_seconds("clicked_at", MATCH_SECONDS))
-    return near.where(in_time).drop("slot")
+    deadline = plus_seconds("clicked_at", MATCH_SECONDS)
+    in_time = near.where(F.col("added_at").between(F.col("clicked_at"), deadline))
+    return in_time.where("new_click OR new_add").drop("slot", "new_click", "new_add")
+
+
+def _in_slots(events: DataFrame, time: str, *offsets: int) -> DataFrame:
+    """Each event once per offset, with the `slot` that lies that many hours after its own."""
+    own = time_slot(time, MATCH_SECONDS)
+    return events.withColumn("slot", F.explode(F.array(*[own + offset for offset in offsets])))
