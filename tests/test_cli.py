@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 import pytest
 
-from tests.helpers import rows_of, write_raw
+from tests.helpers import nanos, rows_of, write_raw
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
 from tillhouse.streaming.clicks import ClickFacts
@@ -34,3 +36,44 @@ def test_extracted_campaigns_feed_the_click_stream(spark, tmp_path):
     main(["stream", "ad_clicks", job_dir, str(tmp_path / "landing"), "--data-dir", raw_dir])
     facts = ClickFacts(spark, job_dir, campaigns=None).read()
     assert rows_of(facts, "click_id", "product_id") == [(9, 42)]
+
+
+def update(spark, tmp_path, name: str, table: str, rows: list[tuple], *more: str):
+    """Deliver the rows to an update command and return the table that it leaves."""
+    delivery, result = tmp_path / f"{uuid4().hex}.parquet", str(tmp_path / "result")
+    write_raw(delivery, table, rows)
+    main(["update", name, str(delivery), str(tmp_path / "table"), *more, "--save-to", result])
+    return spark.read.parquet(result)
+
+
+def test_deliveries_add_up_to_order_totals(spark, tmp_path):
+    for product in (1, 2):
+        lines = [(1, product, "2024-01-01", 2, 5.0, 10.0)]
+        totals = update(spark, tmp_path, "order_totals", "order_items", lines)
+    assert rows_of(totals) == [(1, 2, 20.0, 18.0)]
+
+
+def test_a_delivery_advances_shipments(spark, tmp_path):
+    states = [(1, 1, None, None, None, status) for status in ("Shipped", "Pending")]
+    current = update(spark, tmp_path, "shipments", "shipments", states)
+    assert rows_of(current, "shipment_status") == [("Shipped",)]
+
+
+def test_a_delivery_adds_sites(spark, tmp_path):
+    sites = update(spark, tmp_path, "sites", "inventory_logs", [(1, "North", 0, None)], "3")
+    assert rows_of(sites) == [(1, "North", 3)]
+
+
+def test_only_the_named_months_of_sessions_are_reloaded(spark, tmp_path):
+    visits = [(n, 7, nanos(f"2024-0{n}-01"), None, None, None) for n in (1, 2)]
+    for more in (["1"], ["2", "--months", "2024-02"]):
+        sessions = update(spark, tmp_path, "sessions", "web_sessions", visits, *more)
+    assert rows_of(sessions, "date_key", "load_number") == [(20240101, 1), (20240201, 2)]
+
+
+def test_two_extracts_give_a_change_set(spark, tmp_path):
+    for status in ("Pending", "Shipped"):
+        write_raw(tmp_path / status, "orders", [(1, 7, "2024-01-01", status)])
+    paths = [str(tmp_path / name) for name in ("Pending", "Shipped", "changes")]
+    main(["update", "changes", "orders", *paths])
+    assert rows_of(spark.read.parquet(f"{paths[-1]}/keys")) == [(1, "update", 1, 1)]

@@ -1,11 +1,12 @@
-"""The quarantine of the cleaning audit."""
+"""What the checks say about small shops with known faults."""
 
 from __future__ import annotations
 
 import json
+from datetime import date, timedelta
 
-from tests.helpers import rows_of, write_shop
-from tillhouse.quality.jobs import rejected_rows_audit
+from tests.helpers import nanos, rows_of, write_shop
+from tillhouse.quality.jobs import check_key_conflicts, daily_load_volumes, rejected_rows_audit
 
 
 def test_the_quarantine_keeps_dropped_rows_as_they_arrived(spark, tmp_path):
@@ -26,3 +27,25 @@ def test_the_quarantine_keeps_dropped_rows_as_they_arrived(spark, tmp_path):
         ("orders", "missing_value", orders[2]),
         ("orders", "repeated", orders[1]),
     ]
+
+
+def test_a_lost_and_a_doubled_day_stand_out_and_do_not_distort_later_weeks(spark, tmp_path):
+    faults = {40: 0, 41: 61, 42: 14}
+    events = [
+        (number, 7, 1, "add", nanos(str(date(2024, 1, 1) + timedelta(day))))
+        for day in range(60)
+        for number in range(faults.get(day, 30))
+    ]
+    volumes = daily_load_volumes(spark, write_shop(tmp_path, cart_activity=events))
+    assert rows_of(volumes.where("verdict != 'usual'"), "date_key", "usual_rows", "verdict") == [
+        (20240210, 30, "empty"),
+        (20240211, 30, "high"),
+        (20240212, 30, "low"),
+    ]
+
+
+def test_null_conflicts_with_a_value_but_not_with_null(spark, tmp_path):
+    events = [(1, None, None, "", 0), (1, None, 5, None, 0), (2, 1, 1, "add", 0)]
+    conflicts = check_key_conflicts(spark, write_shop(tmp_path, cart_activity=events))
+    disputed = conflicts.where("conflicting_keys > 0")
+    assert rows_of(disputed, "column_name") == [("activity_type",), ("product_id",)]

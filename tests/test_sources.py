@@ -119,6 +119,18 @@ def test_both_encodings_of_nanoseconds_are_read_alike(spark, tmp_path):
     assert rows_of(clicks, "click_time") == in_order([(value,) for value in values * 2])
 
 
+@pytest.mark.parametrize("detectable", [True, False])
+def test_nanosecond_files_keep_their_own_columns_where_spark_can_detect_them(
+    spark, settings, tmp_path, detectable
+):
+    settings({"spark.sql.legacy.parquet.nanosAsLong": str(detectable)})
+    columns = {"click_time": pa.array([-1], pa.timestamp("ns")), "keyword": ["lamp"]}
+    pq.write_table(pa.table(columns), tmp_path / "ad_clicks.parquet")
+    clicks = register_raw_tables(spark, str(tmp_path))["raw_ad_clicks"]
+    assert clicks.columns == (list(columns) if detectable else raw_columns("ad_clicks"))
+    assert rows_of(clicks, "click_time") == [(-1,)]
+
+
 def test_extracts_with_other_types_are_converted(spark, tmp_path):
     columns = {"order_id": [1.0], "customer_id": [2], "order_date": [date(2024, 1, 2)]}
     pq.write_table(pa.table(columns), tmp_path / "orders.parquet")

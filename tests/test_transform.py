@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, at, expected, frame, raw, rows_of
+from tillhouse.shop import Shop
 from tillhouse.transform import calendar, catalogue, customers, jobs, marketing, sales, shipments
 
 NAN = float("nan")
@@ -121,11 +122,12 @@ def test_calendar_matches_its_statement(spark, shops):
 
 
 def test_keys_come_from_the_stored_calendar(spark, shops, tmp_path):
-    stored, output = str(tmp_path / "calendar"), tmp_path / "zone"
+    stored, output = str(tmp_path / "calendar"), tmp_path / "transformed"
     frame(spark, [(1, "2024-12-25 00:00:00")], "date_key int, date string").write.parquet(stored)
     jobs.transform_all_tables(spark, shops["awkward"], str(output), stored)
     keys = spark.read.parquet(str(output / "orders")).select("date_key").distinct()
     assert rows_of(keys) == [(1,), (None,)]
+    assert_same(Shop(spark, str(tmp_path)).calendar, calendar.read_calendar(spark, stored))
 
 
 def test_a_calendar_that_would_multiply_facts_is_refused(spark, tmp_path):

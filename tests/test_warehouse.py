@@ -17,9 +17,9 @@ from tillhouse.warehouse.model import KEY_OWNERS, TABLES, load_waves
 from tillhouse.warehouse.store import Warehouse
 
 
-def own_warehouse(spark, location) -> Warehouse:
+def own_warehouse(spark, location, **options) -> Warehouse:
     suffix = uuid4().hex
-    return Warehouse(spark, str(location), f"dw_{suffix}", f"staging_{suffix}")
+    return Warehouse(spark, str(location), f"dw_{suffix}", f"staging_{suffix}", **options)
 
 
 def test_parents_load_before_the_tables_that_refer_to_them():
@@ -46,6 +46,31 @@ def test_long_text_is_quarantined_whole_and_columns_match_by_name(spark, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["a folder with blanks"]
 
 
+def test_a_load_without_limits_leaves_no_stale_quarantine(spark, tmp_path):
+    warehouse = own_warehouse(spark, tmp_path)
+    rows = frame(spark, [("x" * 256,)], "warehouse string")
+    for enforce_limits, wanted in {True: (0, 1), False: (1, 0)}.items():
+        warehouse.fill("inventory", rows, enforce_limits=enforce_limits)
+        counts = warehouse.row_counts(["inventory"])
+        assert rows_of(counts, "loaded_rows", "rejected_rows") == [wanted]
+
+
+def test_facts_kept_by_day_are_pruned_replaced_whole_and_found_again(spark, settings, tmp_path):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    schemas = (f"dw_{uuid4().hex}", f"staging_{uuid4().hex}")
+    warehouse = Warehouse(spark, str(tmp_path), *schemas, partition_facts=True)
+    orders = [(1, 20240101), (2, 20240102), (3, None)]
+    for rows in ([(9, 20230101)], orders):
+        warehouse.fill("fact_orders", frame(spark, rows, "order_id bigint, date_key int"))
+    one_day = warehouse.read("fact_orders").where("date_key = 20240102")
+    assert ["date_key=20240102" in path for path in one_day.inputFiles()] == [True]
+
+    spark.sql(f"DROP TABLE {warehouse.name_of('fact_orders')}")
+    reopened = Warehouse(spark, str(tmp_path), *schemas).read("fact_orders")
+    assert reopened.schema == TABLES["fact_orders"].schema
+    assert rows_of(reopened, "order_id", "date_key") == orders
+
+
 def test_a_schema_that_lives_elsewhere_is_not_taken_over(spark, tmp_path):
     names = (f"dw_{uuid4().hex}", f"staging_{uuid4().hex}")
     Warehouse(spark, str(tmp_path / "first"), *names)

@@ -1,17 +1,18 @@
-"""The command line: extract, refresh, run a batch job or start a stream."""
+"""The command line: extract, refresh, run a batch job, update a table or start a stream."""
 
 from __future__ import annotations
 
 import inspect
 import logging
 import os
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.incremental import commands as updates
 from tillhouse.jobs import JOBS
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.session import build_session
@@ -20,6 +21,7 @@ from tillhouse.sources.delimited import land_delimited
 from tillhouse.sources.documents import land_collections
 from tillhouse.sources.relational import Database, land_tables
 from tillhouse.sources.schemas import RAW_SCHEMAS
+from tillhouse.sources.workbooks import land_workbooks
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.streaming.base import Landing
 from tillhouse.streaming.clicks import ClickFacts, HourlyClicks
@@ -30,6 +32,14 @@ from tillhouse.streaming.events import EventTables
 from tillhouse.streaming.stock import CurrentStock
 from tillhouse.streaming.visits import CartVisits
 
+UPDATES = {
+    "order_totals": updates.merge_order_lines,
+    "shipments": updates.merge_shipments,
+    "sites": updates.extend_sites,
+    "sessions": updates.reload_sessions,
+    "changes": updates.capture_changes,
+}
+
 STREAMS = {
     "event_tables": EventTables,
     "ad_clicks": ClickFacts,
@@ -42,7 +52,14 @@ STREAMS = {
 }
 
 # Parameters of these types can be given on the command line.
-_READERS = {"str": str, "str | None": str, "int": int, "float": float, "date": date.fromisoformat}
+_ARGUMENT_KINDS = {
+    "str": {},
+    "str | None": {},
+    "Sequence[str]": {"nargs": "+"},
+    "int": {"type": int},
+    "date": {"type": date.fromisoformat},
+    "bool": {"action": BooleanOptionalAction},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -65,16 +82,19 @@ def build_parser() -> ArgumentParser:
         return commands.add_parser(name, help=purpose).add_subparsers(required=True, metavar=member)
 
     sources = group("extract", "Land source systems as raw Parquet tables.", "SOURCE")
-    database = _add(sources, "database", _extract_database)
-    database.add_argument("tables", nargs="+", choices=RAW_SCHEMAS, metavar="table")
+    _add(sources, "database", _extract_database)
     _add(sources, "documents", land_collections)
     _add(sources, "delimited", land_delimited)
+    _add(sources, "workbooks", land_workbooks)
 
     _add(commands, "refresh", refresh_warehouse)
 
     jobs = group("run", "Run one batch job on a folder of raw tables or on a lake.", "JOB")
-    for name, job in JOBS.items():
-        _add(jobs, name, job).add_argument("--save-to", help="replace this folder with the result")
+    tables = group("update", "Work one delivery into a stored table.", "TABLE")
+    for members, functions in ((jobs, JOBS), (tables, UPDATES)):
+        for name, function in functions.items():
+            member = _add(members, name, function)
+            member.add_argument("--save-to", help="replace this folder with the result")
 
     streams = group("stream", "Keep a table current as raw files land.", "JOB")
     for name, job in STREAMS.items():
@@ -86,19 +106,22 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _add(commands, name: str, function: Callable, command: Callable | None = None) -> ArgumentParser:
+def _add(
+    commands, name: str, function: Callable, command: Callable | None = None
+) -> ArgumentParser:
     description = inspect.getdoc(function)
     summary = description.splitlines()[0].replace("%", "%%")
     parser = commands.add_parser(name, help=summary, description=description)
     parser.set_defaults(command=command or function)
     for parameter in inspect.signature(function).parameters.values():
-        if reader := _READERS.get(parameter.annotation):
-            if parameter.default is parameter.empty:
-                parser.add_argument(parameter.name, type=reader)
-            else:
-                flag = "--" + parameter.name.replace("_", "-")
-                shown = "default: %(default)s"
-                parser.add_argument(flag, type=reader, default=parameter.default, help=shown)
+        kind = _ARGUMENT_KINDS.get(parameter.annotation)
+        if kind is None:
+            continue
+        if parameter.default is parameter.empty:
+            parser.add_argument(parameter.name, **kind)
+        else:
+            flag = "--" + parameter.name.replace("_", "-")
+            parser.add_argument(flag, default=parameter.default, help="[%(default)s]", **kind)
     return parser
 
 

@@ -39,6 +39,12 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def converted_or_fail(name: str, converted: Column, wanted: str) -> Column:
+    """`converted`, or an error that shows the value if it lost one that column `name` has."""
+    problem = F.concat(F.lit(f"{name} is not {wanted}: "), F.col(name))
+    return F.coalesce(converted, F.when(F.col(name).isNotNull(), F.raise_error(problem)))
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """The double with NaN read as null."""
     return F.nanvl(value, F.lit(None).cast("double"))

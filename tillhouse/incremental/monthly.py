@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.conform import conform
 from tillhouse.storage.files import join_path
+from tillhouse.warehouse.model import TABLES
 
 UNDATED = "undated"
 
@@ -61,3 +62,8 @@ class MonthlyTable:
         # Unlike a repartition, a rebalance spreads a large month over several tasks.
         writer = rows.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder)
+
+
+def session_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    """The session fact in `folder`, kept by the month in which sessions start."""
+    return MonthlyTable(spark, folder, TABLES["fact_web_sessions"].schema, "session_start")

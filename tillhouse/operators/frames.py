@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_TASK = 100_000
@@ -27,7 +27,19 @@ def numbered_copies(rows: DataFrame, count: Column, number: str) -> DataFrame:
     starts = F.sequence(F.lit(1).cast("long"), count, F.lit(_COPIES_PER_TASK))
     portions = rows.where(count > 0).withColumn("_start", F.explode(starts))
     numbers = F.sequence("_start", F.least(count, F.col("_start") + _COPIES_PER_TASK - 1))
-    return portions.repartition(*portions.columns).withColumn(number, F.explode(numbers)).drop("_start")
+    spread = portions.repartition(*portions.columns)
+    return spread.withColumn(number, F.explode(numbers)).drop("_start")
+
+
+def every_day(daily: DataFrame, keys: Sequence[str], day: str, figure: str) -> DataFrame:
+    """Rows that are one per group and day, and a `figure` of 0 on each day missing in between."""
+    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    span = F.sequence(day, F.coalesce(F.date_sub(next_day, 1), day))
+    days = daily.withColumn("_span", span).select(
+        *keys, figure, F.posexplode("_span").alias("_offset", day)
+    )
+    own_figure = F.when(F.col("_offset") == 0, F.col(figure)).otherwise(0)
+    return days.select(*keys, day, own_figure.alias(figure))
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

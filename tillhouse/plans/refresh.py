@@ -33,6 +33,7 @@ def refresh_warehouse(
     run_id: str,
     as_of: date = AS_OF,
     calendar_dir: str | None = None,
+    partition_facts: bool = False,
     warehouse: Warehouse | None = None,
     on_finished: Callable[[str], None] | None = None,
 ) -> DataFrame:
@@ -43,7 +44,8 @@ def refresh_warehouse(
     with the same `run_id`: recorded tables are skipped, and any other is replaced before anything
     reads it. A new `run_id` refreshes everything.
     """
-    warehouse = warehouse or Warehouse(spark, join_path(lake_dir, "warehouse"))
+    location = join_path(lake_dir, "warehouse")
+    warehouse = warehouse or Warehouse(spark, location, partition_facts=partition_facts)
     progress = Progress(spark, join_path(lake_dir, "runs", run_id), on_finished)
     raw_dir = join_path(lake_dir, RAW_ZONE)
     zone = TransformedZone(spark, join_path(lake_dir, TRANSFORMED_ZONE), calendar_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
-from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.operators.frames import literal_frame, stack, stack_named
 from tillhouse.operators.profile import per_column
 
 
@@ -22,6 +22,30 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
+    """Per other column, in how many of the repeated non-null keys the rows disagree on it.
+
+    A table without repeated keys gives no rows. Values are compared by 64-bit hashes, so that long
+    texts aren't shuffled.
+    """
+    others = rows.drop(key).columns
+    hashes = {name: F.xxhash64(name, F.isnull(name)) for name in others}
+    repeated = (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("_rows"),
+            *[(F.min(value) != F.max(value)).alias(name) for name, value in hashes.items()],
+        )
+        .where(F.col("_rows") > 1)
+    )
+    figures = {
+        name: {"repeated_keys": F.count("*"), "conflicting_keys": F.count_if(name)}
+        for name in others
+    }
+    return per_column(repeated, figures).where(F.col("repeated_keys") > 0)
+
+
 def length_violations(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Per limited column, how many values exceed the limit and how long the longest of them is."""
 
@@ -44,8 +68,8 @@ def foreign_key_values(
     Each child holds just its integer foreign keys and each parent just its key, under the same
     name. Every table is read once, and the children are counted by value before the one join.
     """
-    used = stack(_values(rows).withColumn("child_table", F.lit(name)) for name, rows in children.items())
-    counted = used.groupBy("child_table", "child_column", "value").agg(F.count("*").alias("row_count"))
+    used = stack_named({name: _values(rows) for name, rows in children.items()}, "child_table")
+    counted = used.groupBy(used.columns).agg(F.count("*").alias("row_count"))
     known = stack(map(_values, parents)).distinct().withColumn("_known", F.lit(True))
     return (
         counted.join(known, ["child_column", "value"], "left")

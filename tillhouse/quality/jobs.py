@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import stack_named
-from tillhouse.quality import audit, constraints, reconcile
+from tillhouse.operators.profile import for_each_table
+from tillhouse.quality import audit, constraints, coverage, reconcile
 from tillhouse.shop import Shop
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.storage.scratch import run_folder
@@ -21,14 +24,12 @@ _TARGETS["ad_clicks"] = TABLES["fact_ad_clicks"]
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null or repeated value of the declared primary keys."""
-    shop = Shop(spark, data_dir)
-    return stack_named(
-        {
-            name: constraints.key_violations(shop.cleaned(name), target.primary_key)
-            for name, target in _TARGETS.items()
-            if target.primary_key
-        }
-    )
+    return _for_each_key(Shop(spark, data_dir).cleaned, constraints.key_violations)
+
+
+def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which rows that share a primary key disagree, to choose how to merge them."""
+    return _for_each_key(Shop(spark, data_dir).keyed, constraints.key_conflicts)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,23 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.foreign_key_summary(*_relations(Shop(spark, data_dir)))
 
 
+def check_orphan_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dangling foreign key value with its number of rows, for the source systems to repair."""
+    values = constraints.foreign_key_values(*_relations(Shop(spark, data_dir)))
+    return values.where("is_orphan").drop("is_orphan")
+
+
+def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why rows lack a calendar key: they have no time, or the calendar lacks their day."""
+    return for_each_table(_daily_rows(Shop(spark, data_dir)), coverage.calendar_coverage)
+
+
+def daily_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows per calendar day against its usual number, to spot lost or double loads."""
+    shop = Shop(spark, data_dir)
+    return coverage.load_volumes(stack_named(_daily_rows(shop)), shop.calendar)
+
+
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per limited text column, the rows that the load would reject."""
     shop = Shop(spark, data_dir)
@@ -61,7 +79,8 @@ def rejected_rows_audit(
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders for which the order fact and the line fact report different revenue or days."""
     shop = Shop(spark, data_dir)
-    return reconcile.order_discrepancies(shop.cleaned("orders"), shop.cleaned("order_items"))
+    lines = shop.pin("order_items")
+    return reconcile.order_discrepancies(shop.cleaned("orders"), lines)
 
 
 def check_returns_against_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +89,18 @@ def check_returns_against_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile.doubtful_returns(shop.cleaned("returns"), shop.cleaned("order_items"))
 
 
+def _for_each_key(
+    read: Callable[[str], DataFrame], check: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    keys = {name: target.primary_key for name, target in _TARGETS.items() if target.primary_key}
+    return stack_named({name: check(read(name), key) for name, key in keys.items()})
+
+
+def _daily_rows(shop: Shop) -> dict[str, DataFrame]:
+    times = {name: table.dated_by for name, table in CLEAN_TABLES.items() if table.dated_by}
+    return {name: coverage.rows_per_day(shop.keyed(name), time) for name, time in times.items()}
+
+
 def _relations(shop: Shop) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """The foreign key columns of every table that has any, and the keys that they refer to."""
     tables = {name: (target, shop.keyed(name)) for name, target in _TARGETS.items()}

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports.inventory import stock
+from tillhouse.reports.inventory import availability, stock
 from tillhouse.shop import Shop
 from tillhouse.transform.zone import AS_OF
 
@@ -26,3 +26,9 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     """How many days each product's current stock lasts at its recent rate of sale."""
     shop = Shop(spark, data_dir)
     return stock.days_of_cover(shop.cleaned("inventory_logs"), shop.cleaned("order_items"), as_of)
+
+
+def orders_while_sold_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the orders that were taken while no warehouse had it in stock."""
+    shop = Shop(spark, data_dir)
+    return availability.sold_out_orders(shop.cleaned("inventory_logs"), shop.cleaned("order_items"))

@@ -68,6 +68,12 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.discount_effect(shop.cleaned("order_items"), shop.categories())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Why each category's revenue moved since the year before: volume, price or range."""
+    shop = Shop(spark, data_dir)
+    return products.yearly_bridge(shop.cleaned("order_items"), shop.categories(), year)
+
+
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's return rate and the revenue left after refunds."""
     shop = Shop(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ratio, sum_or_zero
+from tillhouse.functions.columns import ratio, sum_or_zero, truncating_div
 from tillhouse.functions.money import from_cents, sum_cents, to_cents
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import stack
@@ -94,6 +94,46 @@ def discount_effect(lines: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def yearly_bridge(lines: DataFrame, categories: DataFrame, year: int) -> DataFrame:
+    """Per category, the four effects that lead from the revenue of the year before to `year`'s.
+
+    For a product sold in both years, the change in units at the earlier mean price is the volume
+    effect, cut to cents, and the rest is the price effect. Other products are gained or lost.
+    Only lines with a product, an amount and a positive quantity count.
+    """
+    sales_year = F.year(utc_day("order_date"))
+    figures = []
+    for period, is_then in {"before": sales_year == year - 1, "after": sales_year == year}.items():
+        figures += [
+            sum_or_zero(F.when(is_then, F.col("quantity"))).alias(f"units_{period}"),
+            sum_cents(F.when(is_then, F.col("net_amount"))).alias(period),
+        ]
+    products = (
+        lines.dropna(subset=["product_id", "net_amount"])
+        .where((F.col("quantity") > 0) & sales_year.between(year - 1, year))
+        .groupBy("product_id")
+        .agg(*figures)
+    )
+
+    before, after = F.col("before"), F.col("after")
+    gained, lost = F.col("units_before") == 0, F.col("units_after") == 0
+    more_units = (F.col("units_after") - F.col("units_before")).cast("decimal(18,0)")
+    volume = F.when(~gained & ~lost, truncating_div(more_units * before, F.col("units_before")))
+    steps = {
+        "revenue_before": before,
+        "volume_effect": volume,
+        "price_effect": after - before - volume,
+        "gained_products": F.when(gained, after),
+        "lost_products": F.when(lost, -before),
+        "revenue_after": after,
+    }
+    return (
+        products.join(categories, "product_id", "left")
+        .groupBy("category")
+        .agg(*[from_cents(sum_or_zero(cents)).alias(name) for name, cents in steps.items()])
+    )
+
+
 def return_rates(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Per product, the share of its lines that came back and the revenue left after refunds."""
     refunds = returns.groupBy(*LINE_KEY).agg(sum_cents("refund_amount").alias("refund_cents"))

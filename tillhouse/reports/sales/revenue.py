@@ -11,6 +11,7 @@ from tillhouse.functions.columns import is_true, sum_or_zero
 from tillhouse.functions.money import from_cents, sum_cents, sum_money
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.dedup import keep_smallest
+from tillhouse.operators.frames import every_day
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import exact_quantile, ranked_histogram
 
@@ -91,17 +92,11 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     """Revenue on every day from the first sale to the last, with running comparisons."""
     daily = (
         lines.where(F.col("date_key").isNotNull())
-        .groupBy(utc_day("order_date").alias("sold_on"))
+        .groupBy(utc_day("order_date").alias("sales_day"))
         .agg(sum_cents("net_amount").alias("cents"))
     )
     # From here on there is at most one row per calendar day, so one task can hold them all.
-    next_sale = F.lead("sold_on").over(Window.orderBy("sold_on"))
-    quiet_until = F.coalesce(F.date_sub(next_sale, 1), "sold_on")
-    days = (
-        daily.withColumn("span", F.sequence("sold_on", quiet_until))
-        .withColumn("sales_day", F.explode("span"))
-        .withColumn("cents", F.when(F.col("sales_day") == F.col("sold_on"), F.col("cents")).otherwise(0))
-    )
+    days = every_day(daily, [], "sales_day", "cents")
     by_day = Window.orderBy("sales_day")
     in_year = Window.partitionBy(F.year("sales_day")).orderBy("sales_day")
     return days.select(

@@ -14,11 +14,11 @@ from tillhouse.sources.raw import read_raw
 from tillhouse.storage.files import join_path
 from tillhouse.storage.parquet import is_complete
 from tillhouse.storage.scratch import materialize
-from tillhouse.transform.calendar import build_calendar, with_date_key
+from tillhouse.transform.calendar import build_calendar, checked_calendar, with_date_key
 from tillhouse.transform.marketing import clean_clicks
 from tillhouse.transform.sales import LINE_KEY, ORDER_SCREEN, order_totals
 from tillhouse.transform.tables import CLEAN_TABLES
-from tillhouse.transform.zone import AS_OF, TRANSFORMED_ZONE
+from tillhouse.transform.zone import AS_OF, CALENDAR, TRANSFORMED_ZONE
 
 
 class Shop:
@@ -37,8 +37,9 @@ class Shop:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """The calendar dimension."""
-        return build_calendar(self.spark)
+        """The calendar dimension: the one that a lake's tables were keyed with, if it is stored."""
+        stored = self._stored(CALENDAR)
+        return build_calendar(self.spark) if stored is None else checked_calendar(stored)
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was extracted."""

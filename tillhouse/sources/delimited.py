@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.columns import converted_or_fail
 from tillhouse.functions.times import parse_time, time_to_nanos
 from tillhouse.sources.schemas import EPOCH_NANOS, RAW_SCHEMAS, raw_columns
 from tillhouse.storage.files import join_path
@@ -64,6 +64,4 @@ def _line_ending(spark: SparkSession, path: str) -> str:
 
 
 def _cell_to_nanos(name: str) -> Column:
-    cell = F.col(name)
-    unreadable = F.raise_error(F.concat(F.lit(f"{name} is not a time: "), cell))
-    return F.coalesce(time_to_nanos(parse_time(cell)), F.when(cell.isNotNull(), unreadable))
+    return converted_or_fail(name, time_to_nanos(parse_time(name)), "a time")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.columns import converted_or_fail
 from tillhouse.functions.times import parse_time, time_to_nanos
 from tillhouse.plans.steps import side_by_side
 from tillhouse.sources.schemas import RAW_SCHEMAS
@@ -36,7 +37,7 @@ def read_collection(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def land_collections(
-    spark: SparkSession, exports_dir: str, raw_dir: str, collections: Iterable[str] = COLLECTIONS
+    spark: SparkSession, exports_dir: str, raw_dir: str, collections: Sequence[str] = COLLECTIONS
 ) -> dict[str, DataFrame]:
     """Replace `<raw_dir>/<collection>` from `<exports_dir>/<collection>`; returns the tables."""
 
@@ -51,11 +52,11 @@ def _integer(name: str) -> Column:
     """A plain integer, or Extended JSON's 64-bit integer or date, the date as nanoseconds."""
     text = F.col(name)
     millis = F.get_json_object(text, "$['$date']['$numberLong']").try_cast("long")
-    unreadable = F.raise_error(F.concat(F.lit(f"{name} is neither an integer nor a date: "), text))
-    return F.coalesce(
+    integer = F.coalesce(
+        text.try_cast("long"),
         F.regexp_replace(text, r"\.0$", "").try_cast("long"),
         F.get_json_object(text, "$['$numberLong']").try_cast("long"),
         time_to_nanos(parse_time(F.get_json_object(text, "$['$date']"))),
         F.try_multiply(millis, F.lit(NANOS_PER_MILLI)),
-        F.when(text.isNotNull(), unreadable),
     )
+    return converted_or_fail(name, integer, "an integer or a date")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.conform import compare_schemas, conform
@@ -32,22 +34,28 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_extracts(spark: SparkSession, table: str, *paths: str) -> DataFrame:
     """Parquet extracts of one raw table as one frame with the declared columns and types.
 
-    Types are converted after the scan, because dataframe tools store an integer column that holds
-    nulls as doubles, and databases deliver real dates where other sources deliver text.
+    Tables with nanosecond times are scanned with their declared schema. Spark then reads Parquet's
+    nanosecond timestamps as plain integers, so their files may mix both encodings. The others are
+    converted after the scan, because dataframe tools store an integer column that holds nulls as
+    doubles, and databases deliver real dates where other sources deliver text.
     """
-    return as_declared(read_as_stored(spark, table, *paths), table)
+    if raw_columns(table, EPOCH_NANOS):
+        return spark.read.schema(RAW_SCHEMAS[table]).parquet(*paths)
+    return as_declared(spark.read.parquet(*paths), table)
 
 
-def read_as_stored(spark: SparkSession, table: str, *paths: str) -> DataFrame:
-    """Parquet extracts with the columns and types of their files.
+def read_as_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A Parquet extract with the columns and types that its files have.
 
-    Tables with nanosecond times are the exception. Spark can't infer Parquet's nanosecond
-    timestamps but reads them as plain integers when told to, so these tables get their declared
-    schema, and their files may mix both encodings.
+    Spark detects nanosecond timestamps only with `spark.sql.legacy.parquet.nanosAsLong`. In a
+    session without that setting, such files get their table's declared schema.
     """
-    if raw_columns(table, EPOCH_NANOS):
-        return spark.read.schema(RAW_SCHEMAS[table]).parquet(*paths)
-    return spark.read.parquet(*paths)
+    try:
+        return spark.read.parquet(path)
+    except (AnalysisException, Py4JJavaError) as error:
+        if "PARQUET_TYPE_ILLEGAL" not in str(error):
+            raise
+        return read_extracts(spark, table, path)
 
 
 def as_declared(rows: DataFrame, table: str) -> DataFrame:

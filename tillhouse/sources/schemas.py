@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-INTEGER = "integer"
-NUMBER = "number"
-TEXT = "text"
-TIME_TEXT = "time as ISO text"
-EPOCH_NANOS = "time as epoch nanoseconds"
+INTEGER = "an integer"
+NUMBER = "a number"
+TEXT = "a text"
+TIME_TEXT = "a time as ISO text"
+EPOCH_NANOS = "a time within epoch nanoseconds"
 
 _STORED_AS = {
     INTEGER: T.LongType(),
@@ -121,4 +121,6 @@ RAW_SCHEMAS = {
 
 def raw_columns(table: str, kind: str | None = None) -> list[str]:
     """The table's column names, or only those of one kind, such as `EPOCH_NANOS`."""
+    if table not in _COLUMNS:
+        raise ValueError(f"{table} is none of the raw tables: {', '.join(_COLUMNS)}")
     return [name for name, declared in _COLUMNS[table].items() if kind in (None, declared)]

@@ -39,23 +39,27 @@ def build_calendar(
 
 
 def read_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """A stored calendar, whose days may be dates, timestamps or text.
+    """The `checked_calendar` of a Parquet folder."""
+    return checked_calendar(spark.read.parquet(folder))
+
+
+def checked_calendar(stored: DataFrame) -> DataFrame:
+    """A stored calendar, whose days may be dates, timestamps or text, with its days as dates.
 
     It is refused if a day repeats, which would multiply facts, or if it is too large to broadcast.
     """
-    stored = spark.read.parquet(folder)
     is_instant = dict(stored.dtypes)["date"] == "timestamp"
     calendar = stored.withColumn("date", utc_day("date") if is_instant else F.to_date("date"))
     rows, days = calendar.agg(F.count("*"), F.count_distinct("date")).first()
     if rows != days or rows > MAX_DAYS:
-        raise ValueError(f"{folder} is not a calendar: it has {rows} rows for {days} days")
+        raise ValueError(f"this is not a calendar: it has {rows} rows for {days} days")
     return calendar
 
 
 def with_date_key(rows: DataFrame, time: str, calendar: DataFrame) -> DataFrame:
     """Add the `date_key` of the time's UTC day; null if the calendar lacks that day.
 
-    `calendar` comes from `build_calendar` or `read_calendar`, which hold it to `MAX_DAYS` rows.
+    `calendar` comes from `build_calendar` or `checked_calendar`, which hold it to `MAX_DAYS` rows.
     """
     days = F.broadcast(calendar.select(F.col("date").alias("_day"), "date_key"))
     return rows.join(days, utc_day(time) == F.col("_day"), "left").drop("_day")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import stack
 from tillhouse.plans.steps import Progress, side_by_side
 from tillhouse.sources.raw import read_raw
-from tillhouse.storage.files import join_path
+from tillhouse.storage.files import join_path, qualified
 from tillhouse.storage.parquet import is_complete, replace_folder
 from tillhouse.transform.calendar import build_calendar, read_calendar, with_date_key
 from tillhouse.transform.tables import CLEAN_TABLES
@@ -39,10 +39,13 @@ class TransformedZone:
         return self.spark.read.parquet(join_path(self.folder, table))
 
     def calendar(self) -> DataFrame:
-        """The stored calendar. A zone that has none and names none gets the generated one."""
+        """The zone's calendar: a copy of the named one, else its own, else a generated one."""
         own = join_path(self.folder, CALENDAR)
+        source = self.calendar_dir or own
+        if qualified(self.spark, source) != qualified(self.spark, own):
+            return self.store(CALENDAR, read_calendar(self.spark, source))
         if self.calendar_dir or is_complete(self.spark, own):
-            return read_calendar(self.spark, self.calendar_dir or own)
+            return read_calendar(self.spark, own)
         return self.store(CALENDAR, build_calendar(self.spark))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:

@@ -20,43 +20,42 @@ from tillhouse.warehouse.store import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, partition_facts: bool = False
+) -> DataFrame:
     """Load all sixteen tables, holding to the text limits, and count loaded and rejected rows."""
-    return _load(spark, data_dir, location, TABLES, enforce_limits=True).row_counts()
+    warehouse = Warehouse(spark, location, partition_facts=partition_facts)
+    _load(warehouse, data_dir, TABLES, enforce_limits=True)
+    return warehouse.row_counts()
 
 
 def dim_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage the stock log and number its distinct sites. Text limits aren't applied."""
-    sites = _load_derived(spark, data_dir, location, "dim_warehouse")
+    sites = _load_derived(Warehouse(spark, location), data_dir, "dim_warehouse")
     logger.info("dim_warehouse holds %d sites", sites.count())
     return sites
 
 
 def fact_inventory(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the stock readings of catalogued products by site id. Text limits aren't applied."""
-    return _load_derived(spark, data_dir, location, "fact_inventory")
+    return _load_derived(Warehouse(spark, location), data_dir, "fact_inventory")
 
 
 def fact_ad_clicks(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load attributed clicks through their staging table. Text limits aren't applied."""
-    return _load_derived(spark, data_dir, location, "fact_ad_clicks")
+    return _load_derived(Warehouse(spark, location), data_dir, "fact_ad_clicks")
 
 
-def _load_derived(spark: SparkSession, data_dir: str, location: str | None, table: str) -> DataFrame:
-    tables = [*TABLES[table].derived_from, table]
-    return _load(spark, data_dir, location, tables, enforce_limits=False).read(table)
+def _load_derived(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
+    _load(warehouse, data_dir, [*TABLES[table].derived_from, table], enforce_limits=False)
+    return warehouse.read(table)
 
 
 def _load(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None,
-    tables: Collection[str],
-    enforce_limits: bool,
-) -> Warehouse:
-    warehouse = Warehouse(spark, location)
+    warehouse: Warehouse, data_dir: str, tables: Collection[str], enforce_limits: bool
+) -> None:
+    spark = warehouse.spark
     zone = TransformedZone(spark, run_folder(spark, TRANSFORMED_ZONE))
     sources = [TABLES[table].source for table in tables if TABLES[table].source in CLEAN_TABLES]
     zone.rebuild(data_dir, build_calendar(spark), sources)
     warehouse.load(zone, tables, enforce_limits)
-    return warehouse

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import is_true, sum_or_zero
 from tillhouse.operators.conform import conform
 from tillhouse.operators.frames import literal_frame, stack
-from tillhouse.plans.steps import Progress
-from tillhouse.storage.files import exists, join_path, qualified
+from tillhouse.plans.steps import Progress, side_by_side
+from tillhouse.storage.files import exists, join_path, list_names, qualified
 from tillhouse.storage.scratch import run_folder
 from tillhouse.transform.zone import TransformedZone
 from tillhouse.warehouse.derived import DERIVATIONS
 from tillhouse.warehouse.model import TABLES, load_waves
 
+DAY = "date_key"
+
 
 class Warehouse:
     """The warehouse and staging schemas, created under `location` if they are absent.
@@ -27,6 +29,10 @@ class Warehouse:
     Without a location, existing schemas are used wherever they are, and new ones go to the shared
     folder. Tables are external, so a later application finds their rows again under the same
     location even if its catalog starts out empty.
+
+    With `partition_facts`, new fact tables get one folder per `date_key`, so that a query on a few
+    days, also through a join with `dim_date`, reads only those. That pays off once a day holds
+    some hundred megabytes. A table that already has rows keeps its layout.
     """
 
     def __init__(
@@ -35,8 +41,10 @@ class Warehouse:
         location: str | None = None,
         schema: str = "dw",
         staging_schema: str = "staging",
+        partition_facts: bool = False,
     ) -> None:
         self.spark = spark
+        self._partition_facts = partition_facts
         self._schema_of = {
             name: staging_schema if table.staging else schema for name, table in TABLES.items()
         }
@@ -55,11 +63,8 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A table's rows. It is created first if it is absent."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({TABLES[table].schema.toDDL()}) "
-            "USING PARQUET LOCATION ?",
-            [self.name_of(table), self._folder(table, table)],
-        )
+        if not self.spark.catalog.tableExists(self.name_of(table)):
+            self._create(table)
         return self.spark.table(self.name_of(table))
 
     def rejected(self, table: str) -> DataFrame | None:
@@ -78,14 +83,23 @@ class Warehouse:
         A row with text beyond its limit goes to the quarantine; text is never shortened.
         """
         rows = conform(rows, self.read(table).schema)
-        if enforce_limits and (excess := _too_long(TABLES[table].text_limits)):
-            rejected = reduce(or_, excess.values())
-            columns = F.array_compact(F.array(*[F.when(test, name) for name, test in excess.items()]))
-            rows.where(rejected).withColumn("too_long", columns).write.parquet(
-                self._folder(table, "quarantine", table), mode="append" if append else "overwrite"
-            )
-            rows = rows.where(~rejected)
-        rows.write.insertInto(self.name_of(table), overwrite=not append)
+        excess = _too_long(TABLES[table].text_limits if enforce_limits else {})
+        is_rejected = reduce(or_, excess.values(), F.lit(False))
+
+        accepted = rows.where(~is_rejected)
+        if self._is_kept_by_day(table):
+            # Unlike a repartition, a rebalance spreads a busy day over several tasks.
+            accepted = accepted.hint("rebalance", DAY)
+        writes = [partial(accepted.write.insertInto, self.name_of(table), overwrite=not append)]
+
+        quarantine = self._folder(table, "quarantine", table)
+        if excess or exists(self.spark, quarantine):
+            names = F.array(*[F.when(test, name) for name, test in excess.items()])
+            too_long = F.array_compact(names.cast("array<string>"))
+            rejected = rows.where(is_rejected).withColumn("too_long", too_long)
+            mode = "append" if append else "overwrite"
+            writes.append(partial(rejected.write.parquet, quarantine, mode))
+        side_by_side(self.spark, lambda write: write(), writes)
 
     def load(
         self,
@@ -94,7 +108,7 @@ class Warehouse:
         enforce_limits: bool = True,
         progress: Progress | None = None,
     ) -> None:
-        """Replace `tables` from the transformed zone, parents before the tables that refer to them."""
+        """Replace `tables` from the transformed zone, each after the tables that it refers to."""
 
         def load_one(name: str) -> None:
             table = TABLES[name]
@@ -123,6 +137,23 @@ class Warehouse:
         totals = [sum_or_zero(figure).alias(figure) for figure in ("loaded_rows", "rejected_rows")]
         return stack(counts).groupBy("table_name").agg(*totals)
 
+    def _create(self, table: str) -> None:
+        by_day, folder = self._is_kept_by_day(table), self._folder(table, table)
+        layout = f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({DAY})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({TABLES[table].schema.toDDL()}) "
+            f"USING PARQUET {layout if by_day else ''} LOCATION ?",
+            [self.name_of(table), folder],
+        )
+        if by_day and exists(self.spark, folder):
+            self.spark.catalog.recoverPartitions(self.name_of(table))
+
+    def _is_kept_by_day(self, table: str) -> bool:
+        if not (table.startswith("fact_") and DAY in TABLES[table].columns):
+            return False
+        stored = list_names(self.spark, self._folder(table, table))
+        return stored[0].startswith(f"{DAY}=") if stored else self._partition_facts
+
     def _folder(self, table: str, *names: str) -> str:
         return join_path(self._folders[self._schema_of[table]], *names)
 
