@@ -38,7 +38,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def time_text():
         time = instant()
-        spellings = [f"{time}"] * 6 + [time.isoformat(), f" {time} ", f"{time}.250", f"{time.date()}"]
+        spellings = [f"{time}"] * 6 + [
+            time.isoformat(),
+            f" {time} ",
+            f"{time}.250",
+            f"{time.date()}",
+        ]
         return draw.choice([*spellings, draw.choice(UNREADABLE_TIMES)])
 
     def time_nanos():
@@ -79,8 +84,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             50,
             *(customer, one_of("Ann Lee", " ann lee", "Émile", "émile", "Bo", "Cy", "")),
             one_of("m", "F", "F\n", " m", "female", "Male", "", "Prefer not to say", None),
-            one_of("1990-12-31", "1990-12-31 08:00:00", "2007-06-01", "1955-01-01", "1954-12-31", "?"),
-            one_of(*[f"{letter}@mail.example" for letter in "abcdefghijklmnopAB"], "n/a", "n/a", ""),
+            one_of(
+                "1990-12-31", "1990-12-31 08:00:00", "2007-06-01", "1955-01-01", "1954-12-31", "?"
+            ),
+            one_of(
+                *[f"{letter}@mail.example" for letter in "abcdefghijklmnopAB"], "n/a", "n/a", ""
+            ),
             *(one_of("Aston", "aston", "Zürich", too_long), time_text),
         ),
         "inventory_logs": table(

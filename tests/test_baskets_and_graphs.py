@@ -52,25 +52,40 @@ def test_frequent_itemsets_are_exact(members, contents):
 
 def test_partner_counts_are_exact(members, contents):
     counts = baskets.partner_counts(baskets.shared_baskets(members), bulk_size=5)
-    assert dict(rows_of(counts)) == Counter(item for pair in count_sets(contents, 2, 1) for item in pair)
+    assert dict(rows_of(counts)) == Counter(
+        item for pair in count_sets(contents, 2, 1) for item in pair
+    )
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
     """Its twenty billion pairs would keep this test running for hours."""
-    giant = spark.range(200_000).select(F.lit(0).cast("long").alias("basket"), F.col("id").alias("item"))
+    giant = spark.range(200_000).select(
+        F.lit(0).cast("long").alias("basket"), F.col("id").alias("item")
+    )
     small = frame(spark, [(1, 7), (1, 8), (2, 7), (2, 8), (2, -1)], "basket bigint, item bigint")
     members = giant.union(small)
     assert rows_of(baskets.frequent_pairs(members, 3)) == [(7, 8, 3)]
-    counts = baskets.partner_counts(baskets.shared_baskets(members)).groupBy("partner_count").count()
+    partners = baskets.partner_counts(baskets.shared_baskets(members))
+    counts = partners.groupBy("partner_count").count()
     assert rows_of(counts) == [(2, 1), (199_999, 199_998), (200_000, 2)]
 
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = list(range(100, 220))
     random.Random(7).shuffle(chain)
-    links = [*zip(chain, chain[1:]), *[(50, spoke) for spoke in range(10, 60)], (1, 2), (2, 1), (5, 5)]
+    links = [
+        *zip(chain, chain[1:]),
+        *[(50, spoke) for spoke in range(10, 60)],
+        (1, 2),
+        (2, 1),
+        (5, 5),
+    ]
     found = dict(rows_of(connected_components(frame(spark, links, "a bigint, b bigint"))))
-    assert found == {2: 1, **dict.fromkeys(range(11, 60), 10), **dict.fromkeys(range(101, 220), 100)}
+    assert found == {
+        2: 1,
+        **dict.fromkeys(range(11, 60), 10),
+        **dict.fromkeys(range(101, 220), 100),
+    }
 
 
 @pytest.mark.parametrize("shop", ["sample", "awkward", "empty"])
@@ -133,7 +148,9 @@ def test_markov_attribution_equals_walking_the_journeys(spark, shops, shop):
 
 def test_a_chain_too_large_to_solve_directly_gives_the_same_chances(spark):
     paths = {1: "ab", 2: "a", 3: "abc", 4: "ac", 5: "d"}
-    clicks = [(who, step, 0, 0, name) for who, path in paths.items() for step, name in enumerate(path)]
+    clicks = [
+        (who, step, 0, 0, name) for who, path in paths.items() for step, name in enumerate(path)
+    ]
     orders = [(1, 1), (2, 5), (3, 5)]
     kinds = ("bigint", "timestamp", "bigint", "bigint", "string")
     result = removal_effects(

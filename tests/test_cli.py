@@ -27,7 +27,8 @@ def test_a_job_takes_its_parameters_and_saves_its_result(spark, shops, tmp_path)
 
 
 def test_extracted_campaigns_feed_the_click_stream(spark, tmp_path):
-    export, raw_dir, job_dir = tmp_path / "campaigns.csv", str(tmp_path / "raw"), str(tmp_path / "job")
+    export = tmp_path / "campaigns.csv"
+    raw_dir, job_dir = str(tmp_path / "raw"), str(tmp_path / "job")
     export.write_text(
         "campaign_id;product_id;campaign_start_date;campaign_end_date;discount_percent\n1;42;;;5\n"
     )

@@ -21,7 +21,9 @@ def about(count: int):
 def test_reach_counts_each_customer_once(spark, shops, shop):
     reached = defaultdict(set)
     clicks = expected("distinct_clicks", shops[shop])
-    for campaign, platform, customer in rows_of(clicks, "campaign_id", "ad_platform", "customer_id"):
+    for campaign, platform, customer in rows_of(
+        clicks, "campaign_id", "ad_platform", "customer_id"
+    ):
         for cell in ((campaign, platform), (campaign, None), (None, platform), (None, None)):
             reached[cell].add(customer)
     found = {row[:2]: row[2] for row in rows_of(jobs.approx_campaign_reach(spark, shops[shop]))}
@@ -51,7 +53,9 @@ def test_active_customers_over_days_weeks_and_months(spark, shops, shop):
         active[day].add(customer)
 
     def within(last, days: int) -> int:
-        return len(set().union(*(seen for day, seen in active.items() if 0 <= (last - day).days < days)))
+        return len(
+            set().union(*(seen for day, seen in active.items() if 0 <= (last - day).days < days))
+        )
 
     assert rows_of(jobs.approx_active_customers(spark, shops[shop])) == [
         (day, *[about(within(day, days)) for days in (1, 7, 30)]) for day in active
@@ -70,14 +74,18 @@ def test_session_quantiles_hold_their_position(spark, shops, shop):
     for device, count, *estimates in found:
         ranked = list(enumerate(sorted(lengths[device]), start=1))
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in {value for at, value in ranked if abs(at - q * count) <= count / 1_000 + 1}
+            assert estimate in {
+                value for at, value in ranked if abs(at - q * count) <= count / 1_000 + 1
+            }
 
 
 def assert_hot_products(found, adds: Counter) -> None:
     totals = Counter()
     for (quarter, _), count in adds.items():
         totals[quarter] += count
-    assert {row[:2] for row in found} >= {key for key, n in adds.items() if n >= 0.01 * totals[key[0]]}
+    assert {row[:2] for row in found} >= {
+        key for key, n in adds.items() if n >= 0.01 * totals[key[0]]
+    }
     for quarter, product, estimate, total in found:
         assert total == totals[quarter]
         assert adds[quarter, product] >= 0.005 * total
@@ -96,7 +104,10 @@ def test_hot_products_are_all_found(spark, shops, shop):
 
 
 def test_hot_products_stand_out_among_more_products_than_counters(spark):
-    product = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 201 == 0, -2).otherwise(F.col("id"))
+    number = F.col("id")
+    product = F.when(number % 100 == 0, -1).when(number % 201 == 0, -2).otherwise(number)
     events = spark.range(300_000).select(product, F.lit("add"), F.timestamp_seconds(F.lit(0)))
-    found = rows_of(sketches.hot_products(events.toDF("product_id", "activity_type", "activity_time")))
+    found = rows_of(
+        sketches.hot_products(events.toDF("product_id", "activity_type", "activity_time"))
+    )
     assert [row[1:] for row in found] == [(-1, pytest.approx(3_000, abs=600), 300_000)]

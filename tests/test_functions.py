@@ -43,7 +43,17 @@ def test_iso_text_is_read_as_utc(spark):
 
 def test_unreadable_text_is_null(spark):
     # Made-up, deliberately broken times.
-    broken = [None, "", "now", "2024", "2024-01", "10:00:00", "31/12/2023", "2023-02-29", "2024-1-2"]
+    broken = [
+        None,
+        "",
+        "now",
+        "2024",
+        "2024-01",
+        "10:00:00",
+        "31/12/2023",
+        "2023-02-29",
+        "2024-1-2",
+    ]
     broken += ["2024-06-11 24:00:00", "2024-06-11 23:60:00", "0000-00-00 00:00:00", "2024-01-02x"]
     assert evaluate(spark, "string", broken, times.parse_time("x")) == dict.fromkeys(broken)
 
@@ -81,11 +91,21 @@ def test_integer_division_is_exact_over_the_whole_range(spark):
 
 def test_amounts_equal_decimal_arithmetic(spark):
     draw = random.Random(0)
-    lines = [(1, 1.005, 0.0), (1, 2.675, 0.0), (-1, 0.25, 50.0), (3, 19.99, 10.0), (10**9, 9999.99, 0.5)]
+    lines = [
+        (1, 1.005, 0.0),
+        (1, 2.675, 0.0),
+        (-1, 0.25, 50.0),
+        (3, 19.99, 10.0),
+        (10**9, 9999.99, 0.5),
+    ]
     # Too large for the integer shortcut: the price, and the product of all three.
     lines += [(3, 30_000_000.01, 12.5), (10**9, 99_999.99, 0.01)]
     lines += [
-        (draw.randint(-3, 50), draw.randint(0, 99_999) / 100, draw.choice([0, 12.5, 33.33, 50, 100 / 3]))
+        (
+            draw.randint(-3, 50),
+            draw.randint(0, 99_999) / 100,
+            draw.choice([0, 12.5, 33.33, 50, 100 / 3]),
+        )
         for _ in range(3_000)
     ]
 
@@ -101,7 +121,9 @@ def test_amounts_equal_decimal_arithmetic(spark):
 
 
 def test_sums_are_exact_and_skip_what_is_no_amount(spark):
-    amounts = frame(spark, [(0.1,)] * 1_001 + [(None,), (float("nan"),), (float("inf"),)], "x double")
+    amounts = frame(
+        spark, [(0.1,)] * 1_001 + [(None,), (float("nan"),), (float("inf"),)], "x double"
+    )
     assert rows_of(amounts.agg(money.sum_money("x"))) == [(100.1,)]
     assert rows_of(amounts.where(F.isnull("x")).agg(money.sum_money("x"))) == [(0.0,)]
 

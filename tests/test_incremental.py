@@ -119,9 +119,13 @@ def test_a_reload_replaces_its_months_and_no_others(spark, tmp_path):
 
 
 def test_a_change_set_turns_the_old_extract_into_the_new(spark, tmp_path):
-    old = frame(spark, [(1, None), (2, "a"), (2, "b"), (3, "gone"), (None, "x")], "id int, v string")
+    old = frame(
+        spark, [(1, None), (2, "a"), (2, "b"), (3, "gone"), (None, "x")], "id int, v string"
+    )
     new = frame(spark, [(1, None), (1, None), (2, "a"), (2, "b "), (4, "new")], "id int, v string")
     keys = write_change_set(old, new, "id", str(tmp_path))
     assert rows_of(keys) == [(2, "update", 2, 2), (3, "delete", 1, 0), (4, "insert", 0, 1)]
     added = spark.read.parquet(str(tmp_path / "rows")).drop("change_type")
-    assert_same(old.dropna(subset=["id"]).join(keys, "id", "left_anti").union(added), new.distinct())
+    assert_same(
+        old.dropna(subset=["id"]).join(keys, "id", "left_anti").union(added), new.distinct()
+    )

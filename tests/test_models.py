@@ -23,7 +23,9 @@ MODEL_JOBS = [name for name, job in JOBS.items() if job.__module__ == jobs.__nam
 
 
 def area_under_roc(scored) -> float:
-    positives, negatives = (np.array([p for p, y in scored if bool(y) is side]) for side in (True, False))
+    positives, negatives = (
+        np.array([p for p, y in scored if bool(y) is side]) for side in (True, False)
+    )
     return float(np.mean([(p > negatives).mean() + (p == negatives).mean() / 2 for p in positives]))
 
 
@@ -37,12 +39,17 @@ def test_sentiment_beats_the_commonest_label_and_is_stored(spark, shops, tmp_pat
     tested = rows_of(result.where("split = 'test'"), "label", "predicted")
     accuracy = np.mean([label == predicted for label, predicted in tested])
     assert accuracy >= max(Counter(label for label, _ in tested).values()) / len(tested) + 0.1
-    assert rows_of(spark.read.parquet(str(tmp_path / "quality"))) == [("accuracy", pytest.approx(accuracy))]
+    assert rows_of(spark.read.parquet(str(tmp_path / "quality"))) == [
+        ("accuracy", pytest.approx(accuracy))
+    ]
 
     # Made-up review texts.
-    texts = frame(spark, [("Excellent, wonderful!",), ("Flimsy and faulty.",)], "review_text string")
+    texts = frame(
+        spark, [("Excellent, wonderful!",), ("Flimsy and faulty.",)], "review_text string"
+    )
     stored = PipelineModel.load(str(tmp_path / "model"))
-    assert [row[1] for row in rows_of(stored.transform(texts).select("review_text", "prediction"))] == [0, 2]
+    predicted = rows_of(stored.transform(texts).select("review_text", "prediction"))
+    assert [number for _, number in predicted] == [0, 2]
 
 
 def test_sentiment_ignores_ratings_and_test_labels(spark, shops, tmp_path):
@@ -63,10 +70,14 @@ def test_sentiment_ignores_ratings_and_test_labels(spark, shops, tmp_path):
 def test_delays_are_ranked_well(spark, shops, tmp_path):
     result = jobs.delivery_delay_model(spark, shops["sample"], str(tmp_path))
     facts = ("shipment_id", "is_delayed_delivery")
-    assert rows_of(result, *facts) == rows_of(expected("completed_deliveries", shops["sample"]), *facts)
+    assert rows_of(result, *facts) == rows_of(
+        expected("completed_deliveries", shops["sample"]), *facts
+    )
     quality = area_under_roc(rows_of(result.where("split = 'test'"), "delay_probability", facts[1]))
     assert quality >= 0.75
-    assert rows_of(spark.read.parquet(str(tmp_path / "quality")), "value") == [(pytest.approx(quality),)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "quality")), "value") == [
+        (pytest.approx(quality),)
+    ]
 
 
 def test_delay_estimates_ignore_test_outcomes(spark, shops, tmp_path):
@@ -91,10 +102,14 @@ def test_repurchase_is_ranked_well_from_the_past_alone(spark, shops, tmp_path):
     assert [row[:3] for row in rows_of(result)] == [(c, n, c in returning) for c, n in past.items()]
     assert area_under_roc(rows_of(result, "repurchase_probability", "ordered_again")) >= 0.7
 
-    earlier = Shop(spark, shops["sample"]).orders().where(F.col("order_date") < start_of_day(CUTOFF))
+    earlier = Shop(spark, shops["sample"]).orders().where(
+        F.col("order_date") < start_of_day(CUTOFF)
+    )
     blind = buyers.predict_repurchase(earlier, CUTOFF, str(tmp_path))
     columns = ("customer_id", "repurchase_probability")
-    assert dict(rows_of(blind, *columns)) == pytest.approx(dict(rows_of(result, *columns)), abs=1e-9)
+    assert dict(rows_of(blind, *columns)) == pytest.approx(
+        dict(rows_of(result, *columns)), abs=1e-9
+    )
 
 
 def test_clusters_are_tight_and_all_used(spark, shops, tmp_path):
@@ -106,7 +121,8 @@ def test_clusters_are_tight_and_all_used(spark, shops, tmp_path):
     assert set(clusters) == set(range(5))
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
     assert ((points - centres[clusters]) ** 2).sum() <= 0.4 * (points**2).sum()
-    assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == clusters).mean() >= 0.95
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == clusters).mean() >= 0.95
 
     stored = PipelineModel.load(str(tmp_path / "model"))
     assert_same(stored.transform(result.drop("cluster")).select(*result.columns), result)
@@ -133,7 +149,9 @@ def test_recommendations_beat_the_bestseller_list(spark, shops):
         len(later[customer].intersection([p for p in popular if p not in owned][:10]))
         for customer, owned in past.items()
     )
-    lists = rows_of(jobs.product_recommendations(spark, shops["sample"]), "customer_id", "product_id")
+    lists = rows_of(
+        jobs.product_recommendations(spark, shops["sample"]), "customer_id", "product_id"
+    )
     assert Counter(customer for customer, _ in set(lists)) == dict.fromkeys(past, 10)
     assert not any(product in past[customer] for customer, product in lists)
     assert sum(product in later[customer] for customer, product in lists) > 1.3 * baseline
@@ -141,7 +159,9 @@ def test_recommendations_beat_the_bestseller_list(spark, shops):
 
 def test_lists_are_the_exact_top_of_all_products(spark):
     draw = random.Random(8)
-    past = {c: set(draw.sample(range(c % 3 * 8, c % 3 * 8 + 10), draw.randint(1, 6))) for c in range(60)}
+    past = {
+        c: set(draw.sample(range(c % 3 * 8, c % 3 * 8 + 10), draw.randint(1, 6))) for c in range(60)
+    }
     past |= {100: set(range(90)), 101: set(range(87))}
     rows = [(c, product, at("2024-01-01")) for c, owned in past.items() for product in owned]
     rows += [(c, 999, at("2024-07-01")) for c in (0, 1, 2, 500)]
@@ -160,7 +180,8 @@ def test_lists_are_the_exact_top_of_all_products(spark):
 
     wanted = []
     for customer, owned in past.items():
-        best = sorted((-score(owned, product), product) for product in buyers_of.keys() - owned)[:10]
+        candidates = buyers_of.keys() - owned
+        best = sorted((-score(owned, product), product) for product in candidates)[:10]
         wanted += [(customer, n, p, pytest.approx(-s)) for n, (s, p) in enumerate(best, start=1)]
     assert rows_of(recommendations.recommend(purchases, CUTOFF)) == wanted
 
@@ -170,14 +191,18 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root):
     categories = dict(rows_of(expected("product_categories", data_dir)))
     sold = Counter()
     lines = expected("order_items_enriched", data_dir)
-    for key, time, product, quantity in rows_of(lines, "date_key", "order_date", "product_id", "quantity"):
+    for key, time, product, quantity in rows_of(
+        lines, "date_key", "order_date", "product_id", "quantity"
+    ):
         if key and quantity and quantity > 0:
             sold[categories.get(product), time.date()] += quantity
 
     rows = rows_of(jobs.demand_forecast(spark, data_dir))
     assert len(rows) == 28 * len({category for category, day in sold if day < start})
     actual, forecast = (np.array([row[column] for row in rows]) for column in (2, 3))
-    naive = np.array([sold[c, start + timedelta((day - start).days % 7 - 7)] for c, day, *_ in rows])
+    naive = np.array(
+        [sold[c, start + timedelta((day - start).days % 7 - 7)] for c, day, *_ in rows]
+    )
     assert list(actual) == [sold[row[:2]] for row in rows]
     assert ((forecast - actual) ** 2).sum() < 0.8 * ((naive - actual) ** 2).sum()
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.2)
@@ -215,5 +240,7 @@ def test_planted_campaign_effects_are_recovered(spark, tmp_path):
         campaigns=[(key, product, days[a], days[b], 5) for key, (product, a, b) in runs.items()],
         ad_clicks=[(click, 7, 1, 0, "Search") for click in range(2)],
     )
-    effects = dict(rows_of(jobs.campaign_causal_effect(spark, data_dir), "campaign_id", "extra_revenue"))
+    effects = dict(
+        rows_of(jobs.campaign_causal_effect(spark, data_dir), "campaign_id", "extra_revenue")
+    )
     assert effects == pytest.approx({1: 60.0, 2: 20.0, 3: 0.0, 4: None}, abs=1e-6)

@@ -35,7 +35,10 @@ def test_one_whole_row_is_kept_per_key(spark):
     rows = [(1, None, "a"), (1, 2, None), (1, 2, "z"), (1, 3, "b"), (None, 5, "x"), (None, 6, "y")]
     table = frame(spark, rows, "key int, rank int, note string")
     assert rows_of(dedup.keep_smallest(table, ["key"], ["rank"])) == [(1, 2, "z"), (None, 5, "x")]
-    assert rows_of(dedup.keep_smallest(table, ["key"], ["note"])) == [(1, None, "a"), (None, 5, "x")]
+    assert rows_of(dedup.keep_smallest(table, ["key"], ["note"])) == [
+        (1, None, "a"),
+        (None, 5, "x"),
+    ]
     assert rows_of(dedup.keep_greatest(table, ["key"], ["rank"])) == [(1, 3, "b"), (None, 6, "y")]
 
 
@@ -72,7 +75,9 @@ def test_lookup_matches_nulls_only_on_request(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ordered_window_equals_a_walk_through_each_group(spark, keys):
     draw = random.Random(2)
-    rows = [(step, hot_key(draw), draw.choice([None, draw.randint(-9, step)])) for step in range(600)]
+    rows = [
+        (step, hot_key(draw), draw.choice([None, draw.randint(-9, step)])) for step in range(600)
+    ]
     measured = ordered.ordered_window(
         frame(spark, rows, "step int, key int, value int"),
         keys,
@@ -117,11 +122,12 @@ def test_as_of_join_equals_a_search_of_all_events(spark, forward, within):
     )
 
     def nearest(key, asked):
+        direction = -1 if forward else 1
         found = [
             (-abs(asked - happened), event, happened)
             for event_key, event, happened in events
             if None not in (key, asked, happened) and key == event_key
-            if 0 <= (asked - happened).total_seconds() * (-1 if forward else 1) <= (within or math.inf)
+            if 0 <= (asked - happened).total_seconds() * direction <= (within or math.inf)
         ]
         return max(found, default=(None,) * 3)[1:]
 
@@ -146,7 +152,8 @@ def test_totals_between_equal_a_search_of_all_events(spark):
 
     def totals(key, opens, closes):
         inside = [e for e in events if key is not None and e[0] == key and opens <= e[1] <= closes]
-        return len(inside), sum(e[2] or 0 for e in inside), min((e[1] for e in inside), default=None)
+        first = min((e[1] for e in inside), default=None)
+        return len(inside), sum(e[2] or 0 for e in inside), first
 
     assert rows_of(totalled) == [(*span, *totals(*span[1:])) for span in spans]
 
@@ -163,14 +170,18 @@ def test_exact_quantiles_are_positions_in_the_sorted_group(spark):
 
 
 def test_new_members_are_numbered_on_in_code_point_order(spark):
-    names = frame(spark, [(name,) for name in ["b", "🙂", "Ｚ", "a", "a", None, "", "B"]], "name string")
+    names = frame(
+        spark, [(name,) for name in ["b", "🙂", "Ｚ", "a", "a", None, "", "B"]], "name string"
+    )
     known = frame(spark, [("b", 41)], "name string, id int")
     added = new_members(names, "name", "id", known)
     assert rows_of(added, "id", "name") == list(enumerate(["", "B", "a", "Ｚ", "🙂"], start=42))
 
 
 def test_conform_matches_by_name_and_never_invents_an_id(spark):
-    target = StructType.fromDDL("id bigint, first string, second string, seen timestamp, note string")
+    target = StructType.fromDDL(
+        "id bigint, first string, second string, seen timestamp, note string"
+    )
     delivered = frame(
         spark,
         [("2nd", "1st", 7.0, date(2024, 3, 10), "x"), ("b", "a", 7.5, None, "y")],

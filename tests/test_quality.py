@@ -10,7 +10,11 @@ from tillhouse.quality.jobs import check_key_conflicts, daily_load_volumes, reje
 
 
 def test_the_quarantine_keeps_dropped_rows_as_they_arrived(spark, tmp_path):
-    orders = [(1, 7, "2024-01-01", "Pending"), (1, 7, "2024-01-01T00:00:00", "Pending"), (2, 7, "N/A", "")]
+    orders = [
+        (1, 7, "2024-01-01", "Pending"),
+        (1, 7, "2024-01-01T00:00:00", "Pending"),
+        (2, 7, "N/A", ""),
+    ]
     lines = [(1, 1, "2024-01-02", 1, 2.0, None)] * 2 + [(1, 1, "2024-01-01", 9, 2.0, None)]
     quarantine = str(tmp_path / "quarantine")
     data_dir = write_shop(tmp_path / "shop", orders=orders, order_items=lines)

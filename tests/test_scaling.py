@@ -24,7 +24,9 @@ def executed_plan(rows) -> str:
 def skewed(spark):
     """Key 0 holds half of the rows."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1_000)
-    return spark.range(200_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    return spark.range(200_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("value")
+    )
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings, skewed):

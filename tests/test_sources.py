@@ -18,7 +18,15 @@ from tillhouse.sources.raw import read_extracts, read_raw
 from tillhouse.sources.relational import Database, land_tables
 from tillhouse.sources.schemas import raw_columns
 
-HARD_TEXTS = [" padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash", "Größe 🙂", "#1"]
+HARD_TEXTS = [
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash",
+    "Größe 🙂",
+    "#1",
+]
 
 
 def write_csv(path, header, rows) -> None:
@@ -32,7 +40,9 @@ def test_database_tables_land_whole(spark, tmp_path):
     ids = [None, None, -5, 1, 1, 1, 50, 9 * 10**17]
     orders = [(key, 7, "", text) for key in ids for text in [*HARD_TEXTS, None, "x" * 40_000]]
     raw(spark, "orders", orders).coalesce(1).write.jdbc(url, "orders")
-    raw(spark, "returns", []).toDF(*map(str.upper, raw_columns("returns"))).write.jdbc(url, "returns")
+    raw(spark, "returns", []).toDF(*map(str.upper, raw_columns("returns"))).write.jdbc(
+        url, "returns"
+    )
 
     database = Database(url, connections=4)
     land_tables(spark, database, ["orders", "returns"], str(tmp_path))
@@ -43,7 +53,9 @@ def test_database_tables_land_whole(spark, tmp_path):
 
 def test_connection_settings_are_not_printed():
     # A made-up password.
-    assert "hunter2" not in repr(Database("jdbc:x://host?password=hunter2", {"password": "hunter2"}))
+    assert "hunter2" not in repr(
+        Database("jdbc:x://host?password=hunter2", {"password": "hunter2"})
+    )
 
 
 def test_documents_keep_every_field_but_their_id(spark, tmp_path):
@@ -70,7 +82,9 @@ def test_extended_json_numbers_and_dates_become_integers(spark, tmp_path):
     lines = [json.dumps({"click_id": n, "click_time": case[0]}) for n, case in enumerate(cases)]
     (tmp_path / "clicks.json").write_text("\n".join(lines))
     clicks = documents.read_collection(spark, str(tmp_path), "ad_clicks")
-    assert rows_of(clicks, "click_id", "click_time") == [(n, case[1]) for n, case in enumerate(cases)]
+    assert rows_of(clicks, "click_id", "click_time") == [
+        (n, case[1]) for n, case in enumerate(cases)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -86,8 +100,14 @@ def test_sheet_exports_come_back_exactly(spark, tmp_path):
     header = raw_columns("cart_activity")
     cells = [(n, 2**62, None, text, "2024-03-10 02:30:00.125") for n, text in enumerate(HARD_TEXTS)]
     write_csv(tmp_path / "sheets/2024-03/a.csv", header, cells)
-    write_csv(tmp_path / "sheets/old/b.csv", header, [(9, 1, 1, "", "1969-12-31 23:59:59.999"), [None] * 5])
-    landed = delimited.land_delimited(spark, str(tmp_path / "sheets"), "cart_activity", str(tmp_path))
+    write_csv(
+        tmp_path / "sheets/old/b.csv",
+        header,
+        [(9, 1, 1, "", "1969-12-31 23:59:59.999"), [None] * 5],
+    )
+    landed = delimited.land_delimited(
+        spark, str(tmp_path / "sheets"), "cart_activity", str(tmp_path)
+    )
     assert rows_of(landed) == [
         *[(*row[:4], nanos(row[4])) for row in cells],
         (9, 1, 1, None, -1_000_000),
@@ -114,7 +134,9 @@ def test_a_file_that_does_not_fit_is_an_error(spark, tmp_path, header, line):
 def test_both_encodings_of_nanoseconds_are_read_alike(spark, tmp_path):
     values = [1704164645123456789, 0, -1, None]
     for name, kind in {"stamped": pa.timestamp("ns"), "plain": pa.int64()}.items():
-        pq.write_table(pa.table({"click_time": pa.array(values, kind)}), tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pa.table({"click_time": pa.array(values, kind)}), tmp_path / f"{name}.parquet"
+        )
     clicks = read_extracts(spark, "ad_clicks", str(tmp_path))
     assert rows_of(clicks, "click_time") == in_order([(value,) for value in values * 2])
 

@@ -42,7 +42,10 @@ def test_orders_are_compared_after_their_time_is_read(spark):
     cleaned = sales.clean_orders(
         raw(spark, "orders", orders), sales.clean_order_items(raw(spark, "order_items", lines))
     )
-    assert rows_of(cleaned, "order_id", "total_amount", "net_amount") == [(1, 0.3, 0.3), (2, 0.0, 0.0)]
+    assert rows_of(cleaned, "order_id", "total_amount", "net_amount") == [
+        (1, 0.3, 0.3),
+        (2, 0.0, 0.0),
+    ]
 
 
 def test_only_missing_refunds_are_estimated(spark):
@@ -50,12 +53,22 @@ def test_only_missing_refunds_are_estimated(spark):
     returns = [(n, 1, 1, None, None, refund) for n, refund in enumerate([7.5, 0.0, None, NAN])]
     returns += [(4, 1, 2, None, None, None), (None, 1, 1, None, None, 1.0)]
     cleaned = sales.clean_returns(raw(spark, "returns", returns), lines)
-    assert rows_of(cleaned, "return_id", "refund_amount") == list(enumerate([7.5, 0.0, 9.6, 9.6, None]))
+    assert rows_of(cleaned, "return_id", "refund_amount") == list(
+        enumerate([7.5, 0.0, 9.6, 9.6, None])
+    )
 
 
 def test_products_are_compared_before_their_time_is_read(spark):
-    entries = [(4.25, "2024-01-01"), (4.25, "2024-01-01"), (4.25, " 2024-01-01"), (4.35, "?"), (NAN, "")]
-    products = raw(spark, "products", [(1, "Lamp", "Home", "Acme", 9.5, *entry) for entry in entries])
+    entries = [
+        (4.25, "2024-01-01"),
+        (4.25, "2024-01-01"),
+        (4.25, " 2024-01-01"),
+        (4.35, "?"),
+        (NAN, ""),
+    ]
+    products = raw(
+        spark, "products", [(1, "Lamp", "Home", "Acme", 9.5, *entry) for entry in entries]
+    )
     assert rows_of(catalogue.clean_products(products), "rating", "created_at") == [
         (4.3, at("2024-01-01")),
         (4.3, at("2024-01-01")),
@@ -64,7 +77,10 @@ def test_products_are_compared_before_their_time_is_read(spark):
 
 
 def profiles(spark, genders_and_births, as_of=date(2024, 1, 1)):
-    rows = [(n, None, gender, born, None, None, None) for n, (gender, born) in enumerate(genders_and_births)]
+    rows = [
+        (n, None, gender, born, None, None, None)
+        for n, (gender, born) in enumerate(genders_and_births)
+    ]
     return customers.clean_customers(raw(spark, "customers", rows), as_of)
 
 
@@ -85,7 +101,9 @@ def test_a_missing_gender_is_drawn_evenly_and_repeatably(spark):
 def test_ages_count_calendar_years_and_bands_include_both_ends(spark):
     bands = {17: "Other", 18: "18-28", 28: "18-28", 29: "29-38", 38: "29-38", 39: "39-48"}
     bands |= {48: "39-48", 49: "49-58", 58: "49-58", 59: "59-70", 70: "59-70", 71: "Other"}
-    cleaned = profiles(spark, [("m", f"{2024 - age}-12-31") for age in bands] + [("m", None), ("m", "?")])
+    cleaned = profiles(
+        spark, [("m", f"{2024 - age}-12-31") for age in bands] + [("m", None), ("m", "?")]
+    )
     assert dict(rows_of(cleaned, "age", "age_group")) == {**bands, 24: "18-28", None: "Other"}
 
 
@@ -101,7 +119,9 @@ def test_days_in_transit_and_the_late_flag(spark):
         (None, "2024-01-01", "2024-01-09", 8, 0),
         (None, "2024-01-05", "2024-01-01", -1, 0),
     ]
-    rows = [(n, 1, sent, arrived, None, status) for n, (status, sent, arrived, *_) in enumerate(cases)]
+    rows = [
+        (n, 1, sent, arrived, None, status) for n, (status, sent, arrived, *_) in enumerate(cases)
+    ]
     cleaned = shipments.clean_shipments(raw(spark, "shipments", rows))
     assert rows_of(cleaned, "shipment_id", "shipping_duration", "is_delayed_delivery") == [
         (n, *case[3:]) for n, case in enumerate(cases)
@@ -110,9 +130,15 @@ def test_days_in_transit_and_the_late_flag(spark):
 
 def test_a_click_appears_once_per_row_of_its_campaign(spark):
     campaigns = [(1, 10, "2024-01-01", None, 5), (1, 10, " 2024-01-01", None, 5)] * 2
-    clicks = [(1, 7, 1, 0, "Search"), (1, 7, 1, 0, "Search"), (2, 7, 9, 0, ""), (3, None, 1, 0, "Search")]
+    clicks = [
+        (1, 7, 1, 0, "Search"),
+        (1, 7, 1, 0, "Search"),
+        (2, 7, 9, 0, ""),
+        (3, None, 1, 0, "Search"),
+    ]
     cleaned = marketing.clean_ad_clicks(
-        raw(spark, "ad_clicks", clicks), marketing.clean_campaigns(raw(spark, "campaigns", campaigns))
+        raw(spark, "ad_clicks", clicks),
+        marketing.clean_campaigns(raw(spark, "campaigns", campaigns)),
     )
     assert rows_of(cleaned, "click_id", "product_id") == [(1, 10), (1, 10), (2, None)]
 

@@ -37,8 +37,13 @@ def test_long_text_is_quarantined_whole_and_columns_match_by_name(spark, tmp_pat
     rows = frame(spark, zip(genders, range(3)), "gender string, customer_id int")
     for _ in range(2):
         warehouse.fill("dim_customers", rows)
-    assert rows_of(warehouse.read("dim_customers"), "customer_id", "gender") == [(0, genders[0]), (2, None)]
-    assert rows_of(warehouse.rejected("dim_customers"), "gender", "too_long") == [(genders[1], ["gender"])]
+    assert rows_of(warehouse.read("dim_customers"), "customer_id", "gender") == [
+        (0, genders[0]),
+        (2, None),
+    ]
+    assert rows_of(warehouse.rejected("dim_customers"), "gender", "too_long") == [
+        (genders[1], ["gender"])
+    ]
 
     warehouse.fill("dim_customers", rows, append=True)
     counts = warehouse.row_counts(["dim_customers"])
@@ -79,7 +84,9 @@ def test_a_schema_that_lives_elsewhere_is_not_taken_over(spark, tmp_path):
 
 
 def test_deliveries_append_once_and_keep_their_rejects(spark, tmp_path):
-    table = DeliveredTable(spark, str(tmp_path), StructType.fromDDL("id bigint, town string"), ["id"])
+    table = DeliveredTable(
+        spark, str(tmp_path), StructType.fromDDL("id bigint, town string"), ["id"]
+    )
     drifted = frame(spark, [("Aston", 1.0), ("Bray", 2.5)], "town string, id double")
     for _ in range(2):
         differences = table.append("monday", drifted)
@@ -135,7 +142,9 @@ def test_a_resumed_refresh_equals_an_uninterrupted_one(resumed, shops):
     _, warehouse, totals, _ = resumed
     wanted = expected("control_totals", shops["awkward"])
     assert [row[1:] for row in rows_of(totals)] == [row[1:] for row in rows_of(wanted)]
-    assert_same(warehouse.read("fact_order_items"), expected("order_items_enriched", shops["awkward"]))
+    assert_same(
+        warehouse.read("fact_order_items"), expected("order_items_enriched", shops["awkward"])
+    )
 
 
 @pytest.mark.parametrize("name", ["sales_cube", "customer_overview", "check_foreign_keys"])

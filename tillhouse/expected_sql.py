@@ -27,7 +27,9 @@ def expected_sql(name: str, *more_folders: Path) -> str:
     while pending:
         current = pending.pop()
         texts[current] = files[current].read_text(encoding="utf-8")
-        uses[current] = [used for line in _USES.findall(texts[current]) for used in line.split(", ")]
+        uses[current] = [
+            used for line in _USES.findall(texts[current]) for used in line.split(", ")
+        ]
         pending += [used for used in uses[current] if used not in texts]
     parts = [f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order()]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -15,9 +15,10 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     Rows are compared by value, not by a hash, and a key may have any number of them.
     """
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    before, after = old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))
     versions = (
-        both.where(F.col(key).isNotNull())
+        before.unionByName(after)
+        .where(F.col(key).isNotNull())
         .groupBy(old.columns)
         .agg((~F.min("_is_new")).alias("_in_old"), F.max("_is_new").alias("_in_new"))
     )

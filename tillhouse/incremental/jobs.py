@@ -1,4 +1,4 @@
-"""Jobs that maintain a stored table in `output_dir`, by default a new place in the shared folder."""
+"""Jobs that maintain a table in `output_dir`, by default a new place in the shared folder."""
 
 from __future__ import annotations
 
@@ -22,7 +22,9 @@ def customer_surrogate_keys(
     return keys.read()
 
 
-def inventory_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the stock log as validity periods per product and warehouse, for lookups by time."""
     periods = stock_periods(Shop(spark, data_dir).cleaned("inventory_logs"))
     return replace_folder(periods, output_dir or run_folder(spark, "inventory_history"))

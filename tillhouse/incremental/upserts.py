@@ -42,9 +42,9 @@ class OrderTotals:
             arriving, lambda rows: keep_smallest(rows, LINE_SCREEN.key, LINE_SCREEN.prefer)
         )
         touched = arriving.select("order_id").distinct()
-        changed = order_totals(lookup(self.lines.read(partitions), touched, ["order_id"], "left_semi"))
+        their_lines = lookup(self.lines.read(partitions), touched, ["order_id"], "left_semi")
         unchanged = self.totals.read(partitions).join(touched, "order_id", "left_anti")
-        self.totals.replace(partitions, unchanged.unionByName(changed))
+        self.totals.replace(partitions, unchanged.unionByName(order_totals(their_lines)))
 
     def read(self) -> DataFrame:
         """Per order, the number of its lines and their summed amounts."""
@@ -74,5 +74,5 @@ def furthest_advanced(shipments: DataFrame) -> DataFrame:
     """Per shipment id, the row that is furthest on its way, then the one with the latest dates."""
     progress = F.array_position(F.lit([PENDING, SHIPPED, DELIVERED]), F.col("shipment_status"))
     ranked = shipments.withColumn("_progress", F.coalesce(progress, F.lit(0)))
-    order = ["_progress", "delivery_date", "shipment_date", "order_id", "carrier", "shipment_status"]
-    return keep_greatest(ranked, ["shipment_id"], order).drop("_progress")
+    ties = ["delivery_date", "shipment_date", "order_id", "carrier", "shipment_status"]
+    return keep_greatest(ranked, ["shipment_id"], ["_progress", *ties]).drop("_progress")

@@ -36,7 +36,9 @@ def predict_repurchase(
     `ordered_again` is returned only for judging the estimate.
     """
     spark = orders.sparkSession
-    snapshots = materialize(_snapshots(orders, [cutoff, cutoff - timedelta(horizon_days)], horizon_days))
+    snapshots = materialize(
+        _snapshots(orders, [cutoff, cutoff - timedelta(horizon_days)], horizon_days)
+    )
     examples = snapshots.where(F.col("snapshot") == 1).select(
         *_HABITS, F.col("ordered_again").cast("int").alias("label")
     )

@@ -14,7 +14,11 @@ from tillhouse.transform.sales import CANCELLED
 
 
 def campaign_effects(
-    campaigns: DataFrame, clicks: DataFrame, orders: DataFrame, lines: DataFrame, categories: DataFrame
+    campaigns: DataFrame,
+    clicks: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    categories: DataFrame,
 ) -> DataFrame:
     """Per campaign, its product's revenue during the run against what it would have been anyway.
 
@@ -27,24 +31,29 @@ def campaign_effects(
     category without a control. It assumes that campaigns draw no sales away from the control.
     """
     cancelled = orders.where(F.col("order_status") == CANCELLED).select("order_id")
+    priced = lines.dropna(subset=["date_key", "net_amount"])
     sales = materialize(
-        lookup(lines.dropna(subset=["date_key", "net_amount"]), cancelled, ["order_id"], "left_anti")
+        lookup(priced, cancelled, ["order_id"], "left_anti")
         .groupBy("product_id", utc_day("order_date").alias("day"))
         .agg(F.sum("net_amount").alias("revenue"), F.sum(F.col("net_amount") ** 2).alias("squares"))
     )
+    click_counts = clicks.groupBy("campaign_id").agg(F.count("*").alias("clicks"))
     runs = materialize(
         lookup(campaign_runs(campaigns), categories, ["product_id"])
-        .join(clicks.groupBy("campaign_id").agg(F.count("*").alias("clicks")), "campaign_id", "left")
+        .join(click_counts, "campaign_id", "left")
         .fillna(0, ["clicks"])
     )
+    never_promoted = lookup(sales, _products(runs), ["product_id"], "left_anti")
     control = materialize(
-        lookup(lookup(sales, _products(runs), ["product_id"], "left_anti"), categories, ["product_id"])
+        lookup(never_promoted, categories, ["product_id"])
         .groupBy("category", "day")
         .agg(F.sum("revenue").alias("control"))
     )
 
     run_days = _run_days(runs, sales)
-    promoted = run_days.groupBy("product_id", "category", "day").agg(F.sum("push").alias("all_push"))
+    promoted = run_days.groupBy("product_id", "category", "day").agg(
+        F.sum("push").alias("all_push")
+    )
     promoted = lookup(promoted, control, ["category", "day"], match_nulls=True)
     promoted = materialize(promoted.join(sales, ["product_id", "day"], "left").drop("category"))
 
@@ -84,7 +93,9 @@ def _run_days(runs: DataFrame, sales: DataFrame) -> DataFrame:
     return runs.withColumn("push", push).withColumn("day", F.explode_outer(days))
 
 
-def _quiet_days(runs: DataFrame, sales: DataFrame, control: DataFrame, promoted: DataFrame) -> DataFrame:
+def _quiet_days(
+    runs: DataFrame, sales: DataFrame, control: DataFrame, promoted: DataFrame
+) -> DataFrame:
     """Per promoted product, its own and its control's totals over the days without a campaign."""
     figures = ("revenue", "squares", "control")
 

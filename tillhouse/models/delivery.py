@@ -40,7 +40,8 @@ def predict_delays(shipments: DataFrame, test_from: date, model_dir: str) -> Dat
 
     # Equal examples are counted first, so the iterations run on a few thousand weighted rows. One
     # featureless example of each outcome keeps the fit defined when history shows only one.
-    counted = parcels.where(F.col("split") == "train").groupBy("is_delayed_delivery", *features).count()
+    examples = parcels.where(F.col("split") == "train")
+    counted = examples.groupBy("is_delayed_delivery", *features).count()
     priors = literal_frame(
         spark,
         ({"is_delayed_delivery": outcome, "count": 1} for outcome in (0, 1)),
@@ -48,7 +49,9 @@ def predict_delays(shipments: DataFrame, test_from: date, model_dir: str) -> Dat
     )
     names = list(features)
     stages = [
-        FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=1 << 14),
+        FeatureHasher(
+            inputCols=names, categoricalCols=names, outputCol="features", numFeatures=1 << 14
+        ),
         LogisticRegression(
             labelCol="is_delayed_delivery", weightCol="count", regParam=0.01, tol=1e-4
         ),
@@ -56,7 +59,9 @@ def predict_delays(shipments: DataFrame, test_from: date, model_dir: str) -> Dat
     model = classification.fit_and_store(stages, stack([counted, priors]), model_dir)
 
     probability = classification.positive_probability().alias("delay_probability")
-    scored = model.transform(parcels).select("shipment_id", "split", "is_delayed_delivery", probability)
+    scored = model.transform(parcels).select(
+        "shipment_id", "split", "is_delayed_delivery", probability
+    )
     tested = scored.where(F.col("split") == "test")
     quality = classification.area_under_roc(tested, "delay_probability", "is_delayed_delivery")
     classification.report_quality(spark, model_dir, "area_under_roc", quality)

@@ -19,7 +19,9 @@ LEVEL_HALF_LIFE = 14
 MIX_HALF_LIFE = 56
 
 
-def forecast_demand(lines: DataFrame, categories: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_demand(
+    lines: DataFrame, categories: DataFrame, start: date, days: int = 28
+) -> DataFrame:
     """Per category that sold before `start`, the forecast and actual units of the days from then.
 
     The forecast goes top-down: the shop's expected units on a day, times the category's recent

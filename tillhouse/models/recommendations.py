@@ -39,7 +39,9 @@ def recommend(purchases: DataFrame, before: date, count: int = 10) -> DataFrame:
         "basket", F.col("partner").alias("item"), "share", "uplift"
     )
     ranks = numbered_copies(customers, F.col("count") + count, "popularity_rank")
-    popular = lookup(ranks, products, ["popularity_rank"], "inner").select("basket", "item", "share")
+    popular = lookup(ranks, products, ["popularity_rank"], "inner").select(
+        "basket", "item", "share"
+    )
     scores = (
         stack([uplifted, popular, owned.withColumn("is_owned", F.lit(True))])
         .groupBy("basket", "item")
@@ -67,12 +69,13 @@ def _by_popularity(owned: DataFrame, customer_count: int) -> DataFrame:
 
 
 def _uplifts(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """How much likelier the buyers of `item` are to own `partner`, whose overall `share` it adds."""
+    """How much likelier the buyers of `item` are to own `partner`, and that one's `share`."""
     pairs = materialize(frequent_pairs(owned, MIN_SHARED_BUYERS))
     both_ways = pairs.union(pairs.select("partner", "item", "together"))
     sized = lookup(both_ways, products.select("item", "buyers"), ["item"])
     sized = lookup(sized, products.select(F.col("item").alias("partner"), "share"), ["partner"])
-    uplift = (F.col("together") - F.col("buyers") * F.col("share")) / (F.col("buyers") + IMAGINED_BUYERS)
+    by_chance = F.col("buyers") * F.col("share")
+    uplift = (F.col("together") - by_chance) / (F.col("buyers") + IMAGINED_BUYERS)
     # As decimals, uplifts sum to the same score in any order, so ties break alike on every run.
     return sized.where(uplift >= MIN_UPLIFT).select(
         "item", "partner", "share", uplift.cast("decimal(8,7)").alias("uplift")

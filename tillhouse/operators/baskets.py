@@ -85,7 +85,9 @@ def frequent_itemsets(
             .where(F.col("together") >= min_count)
         )
         levels.append(level)
-    return stack(levels).select(F.array_append("items", F.col("partner")).alias("items"), "together")
+    return stack(levels).select(
+        F.array_append("items", F.col("partner")).alias("items"), "together"
+    )
 
 
 def partner_counts(shared: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
@@ -136,18 +138,24 @@ def _meet(members: DataFrame, others: DataFrame, block_size: int) -> DataFrame:
 def _add_set_aside(met: DataFrame, aside: DataFrame, bulk: DataFrame, min_count: int) -> DataFrame:
     """Complete the counts: look for each item in the baskets that only its partner set aside."""
     for side in ("item", "partner"):
-        lists = aside.groupBy(F.col("item").alias(side)).agg(F.collect_list("basket").alias("_list"))
+        lists = aside.groupBy(F.col("item").alias(side)).agg(
+            F.collect_list("basket").alias("_list")
+        )
         met = lookup(met, lists, [side])
         met = met.withColumn(f"{side}_aside", F.coalesce("_list", F.array())).drop("_list")
 
     def search(baskets: Column, item: str) -> Column:
-        return F.transform(baskets, lambda b: F.struct(b.alias("basket"), F.col(item).alias("sought")))
+        return F.transform(
+            baskets, lambda b: F.struct(b.alias("basket"), F.col(item).alias("sought"))
+        )
 
     searches = F.concat(
         search(F.col("item_aside"), "partner"),
         search(F.array_except("partner_aside", "item_aside"), "item"),
     )
-    promising = met.where(F.col("met") + F.size("item_aside") + F.size("partner_aside") >= min_count)
+    promising = met.where(
+        F.col("met") + F.size("item_aside") + F.size("partner_aside") >= min_count
+    )
     present = bulk.select("basket", F.col("item").alias("sought"), F.lit(True).alias("found"))
     searched = promising.select("item", "partner", "met", F.inline_outer(searches))
     return (

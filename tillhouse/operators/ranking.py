@@ -23,7 +23,9 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *totals: Column) -> DataFrame:
+def ranked_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, *totals: Column
+) -> DataFrame:
     """Each group's distinct values with their `frequency` and any further aggregates in `totals`.
 
     `rows_up_to` counts the group's rows with that value or a smaller one, `group_rows` all of its

@@ -38,10 +38,11 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
         "m_score": to_cents("spend"),
     }
     values = buyers.withColumns(merits).unpivot([], list(merits), "name", "merit")
+    histogram = ranked_histogram(values, ["name"], "merit")
     worse = F.col("rows_up_to") - F.col("frequency")
     score = 1 + truncating_div(worse * TOP_SCORE, F.col("group_rows"))
     # Scores rise with merit, so the lowest merit of each, fifteen numbers in all, settles them.
-    floors = ranked_histogram(values, ["name"], "merit").groupBy("name", score).min("merit").collect()
+    floors = histogram.groupBy("name", score).min("merit").collect()
 
     scores = dict.fromkeys(merits, F.lit(1))
     for name, level, lowest in floors:

@@ -23,7 +23,8 @@ def approx_campaign_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per campaign and platform, and estimate the customers reached from them."""
-    summaries = sketches.reach_sketches(CLICK_SCREEN.complete(Shop(spark, data_dir).raw("ad_clicks")))
+    clicks = CLICK_SCREEN.complete(Shop(spark, data_dir).raw("ad_clicks"))
+    summaries = sketches.reach_sketches(clicks)
     stored = replace_folder(summaries, output_dir or run_folder(spark, "reach_sketches"))
     return sketches.reach_totals(stored)
 

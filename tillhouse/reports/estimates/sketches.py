@@ -27,7 +27,7 @@ def reach_sketches(clicks: DataFrame) -> DataFrame:
 
 
 def reach_totals(sketches: DataFrame) -> DataFrame:
-    """Customers reached per campaign, platform, both and overall; sketches of many loads may mix."""
+    """Customers reached per campaign, platform, both and overall; sketches of all loads may mix."""
     reach = F.hll_sketch_estimate(F.hll_union_agg("customers"))
     return sketches.cube("campaign_id", "ad_platform").agg(reach.alias("reach"))
 
@@ -80,7 +80,9 @@ def hot_products(cart_events: DataFrame, share: float = 0.01) -> DataFrame:
     threshold = 0.75 * share
     most_that_qualify = int(2 / share)
     counters = max(TRACKED_PRODUCTS, 20 * most_that_qualify)
-    leaders = F.call_function("approx_top_k", "product_id", F.lit(most_that_qualify), F.lit(counters))
+    leaders = F.call_function(
+        "approx_top_k", "product_id", F.lit(most_that_qualify), F.lit(counters)
+    )
     return (
         cart_events.where(F.col("activity_type") == ADD)
         .dropna(subset=["product_id", "activity_time"])

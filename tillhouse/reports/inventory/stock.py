@@ -51,7 +51,7 @@ def month_end_stock(log: DataFrame, first_month: date, last_month: date) -> Data
 
 
 def days_of_cover(log: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
-    """Per product, its stock when `as_of` begins and how long that lasts at the last 90 days' rate."""
+    """Per product, its stock when `as_of` begins and how long that lasts at the 90-day rate."""
     days = 90
     now, since = start_of_day(as_of), start_of_day(as_of - timedelta(days))
     stock = (

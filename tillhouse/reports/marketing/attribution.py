@@ -29,7 +29,9 @@ def last_click(orders: DataFrame, clicks: DataFrame, lookback: int = LOOKBACK_SE
     return credited.drop("order_date")
 
 
-def equal_credit(orders: DataFrame, clicks: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
+def equal_credit(
+    orders: DataFrame, clicks: DataFrame, lookback: int = LOOKBACK_SECONDS
+) -> DataFrame:
     """Per campaign and platform, its credit when each order is shared equally among its clicks.
 
     Clicks and orders are never paired: each order first counts its clicks, and each click then

@@ -4,7 +4,8 @@ WITH runs AS (
            (campaign_end_date::DATE - first_day + 1)::INT AS run_days
     FROM campaigns_keyed
     WHERE product_id IS NOT NULL AND run_days > 0
-    QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY first_day, run_days, product_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign_id ORDER BY first_day, run_days, product_id) = 1
 ), sold AS (
     SELECT *, floor((order_date::DATE - first_day) / run_days) AS period
     FROM runs LEFT JOIN exact_lines USING (product_id)

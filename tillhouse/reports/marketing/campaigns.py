@@ -91,7 +91,8 @@ def sales_lift(campaigns: DataFrame, lines: DataFrame) -> DataFrame:
             from_cents(F.sum(F.when(in_period, F.col("cents")))).alias(f"net_{period}"),
         ]
     lift = F.when(F.col("units_before") > 0, ratio("units_during", "units_before"))
-    return sold.groupBy("campaign_id", "product_id", "run_days").agg(*figures).withColumn("lift", lift)
+    compared = sold.groupBy("campaign_id", "product_id", "run_days").agg(*figures)
+    return compared.withColumn("lift", lift)
 
 
 def funnel(

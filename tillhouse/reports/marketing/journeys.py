@@ -70,7 +70,9 @@ def _solve_directly(moves: DataFrame, platforms: DataFrame) -> DataFrame:
         return counts[0, kept] @ np.linalg.solve(balance, counts[kept, 0]) / counts[0].sum()
 
     overall = chance(None) if names else None
-    rows = ({"ad_platform": n, "purchase_chance": overall, "chance_without": chance(n)} for n in names)
+    rows = (
+        {"ad_platform": n, "purchase_chance": overall, "chance_without": chance(n)} for n in names
+    )
     return literal_frame(platforms.sparkSession, rows, _CHANCES)
 
 
@@ -78,11 +80,8 @@ def _solve_by_steps(moves: DataFrame, platforms: DataFrame) -> DataFrame:
     """Move probability through the chain, once per removed platform, until next to none is left."""
     entries = platforms.toDF("source", "entries")
     journeys = moves.where(F.col("source").isNull()).agg(F.sum("count")).first()[0]
-    odds = materialize(
-        lookup(moves, entries, ["source"]).select(
-            "source", "target", (F.col("count") / F.coalesce("entries", F.lit(journeys))).alias("odds")
-        )
-    )
+    chance = (F.col("count") / F.coalesce("entries", F.lit(journeys))).alias("odds")
+    odds = materialize(lookup(moves, entries, ["source"]).select("source", "target", chance))
     # The scenario of the null platform removes none. Mass whose source is null has purchased.
     nothing = literal_frame(moves.sparkSession, [{}], "ad_platform string, source string")
     moving = stack([platforms.select("ad_platform"), nothing]).withColumn("mass", F.lit(1.0))
@@ -107,6 +106,7 @@ def _solve_by_steps(moves: DataFrame, platforms: DataFrame) -> DataFrame:
 
 def _has_settled(state: DataFrame) -> bool:
     is_moving = F.col("source").isNotNull()
-    moving, purchased = (sum_or_zero(F.when(test, F.col("mass"))) for test in (is_moving, ~is_moving))
-    unsettled = moving > F.greatest(purchased * 1e-5, F.lit(1e-12))
-    return state.groupBy("ad_platform").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    moving = sum_or_zero(F.when(is_moving, F.col("mass")))
+    purchased = sum_or_zero(F.when(~is_moving, F.col("mass")))
+    unsettled = (moving > F.greatest(purchased * 1e-5, F.lit(1e-12))).alias("unsettled")
+    return state.groupBy("ad_platform").agg(unsettled).where("unsettled").isEmpty()

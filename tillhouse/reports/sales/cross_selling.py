@@ -21,7 +21,8 @@ def product_pairs(order_products: DataFrame, min_orders: int = 3) -> DataFrame:
     pairs = baskets.frequent_pairs(members, min_orders).toDF("product_a", "product_b", "together")
     popularity = members.groupBy("item").count()
     for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
+        product = f"product_{side}"
+        pairs = lookup(pairs, popularity.toDF(product, f"orders_{side}"), [product])
     all_orders = members.select(F.count_distinct("basket")).scalar()
     return pairs.select(
         "product_a",

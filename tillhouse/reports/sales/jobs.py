@@ -40,7 +40,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue without gaps, with a seven-day mean, the year to date and last year's figure."""
+    """Gapless daily revenue, with a seven-day mean, the year to date and last year's figure."""
     return revenue.daily_trend(Shop(spark, data_dir).keyed("order_items"))
 
 

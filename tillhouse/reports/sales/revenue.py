@@ -36,10 +36,8 @@ def flat_sales(
 
     facts = lines.select("order_id", "product_id", "date_key", "quantity", "net_amount")
     wide = lookup(lookup(facts, product, ["product_id"]), order, ["order_id"])
-    return lookup(wide, calendar, ["date_key"]).select(
-        *facts.columns,
-        *("customer_id", "order_status", "category", "brand", "location", "age_group", "is_weekend"),
-    )
+    attributes = ["customer_id", "order_status", "category", "brand", "location", "age_group"]
+    return lookup(wide, calendar, ["date_key"]).select(*facts.columns, *attributes, "is_weekend")
 
 
 def monthly_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:
@@ -85,7 +83,9 @@ def revenue_cube(lines: DataFrame, orders: DataFrame, categories: DataFrame) ->
         F.sum("order_count").alias("order_count"),
         from_cents(F.sum("cents")).alias("net_amount"),
     )
-    return cube.select("rolled_up", *axes, "order_status", "line_count", "order_count", "net_amount")
+    return cube.select(
+        "rolled_up", *axes, "order_status", "line_count", "order_count", "net_amount"
+    )
 
 
 def daily_trend(lines: DataFrame) -> DataFrame:

@@ -25,9 +25,10 @@ def completed_deliveries(shipments: DataFrame) -> DataFrame:
 def milestones(orders: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
     """Per order, when it was first shipped, last delivered and first returned, and its stage."""
     status = F.col("shipment_status")
+    has_left = status.isin(SHIPPED, DELIVERED)
     parcels = shipments.groupBy("order_id").agg(
         F.count_distinct("shipment_id").alias("parcel_count"),
-        F.min(F.when(status.isin(SHIPPED, DELIVERED), F.col("shipment_date"))).alias("first_shipped"),
+        F.min(F.when(has_left, F.col("shipment_date"))).alias("first_shipped"),
         F.max(F.when(status == DELIVERED, F.col("delivery_date"))).alias("last_delivered"),
     )
     came_back = returns.groupBy("order_id").agg(F.min("return_date").alias("first_returned"))

@@ -5,7 +5,8 @@ WITH uses_of_terms AS (
     FROM (SELECT DISTINCT * FROM raw_reviews WHERE sentiment IS NOT NULL)
     LEFT JOIN product_categories USING (product_id)
 ), terms AS (
-    SELECT category, term, count(*) AS review_count, count(*) FILTER (is_negative) AS negative_count,
+    SELECT category, term, count(*) AS review_count,
+           count(*) FILTER (is_negative) AS negative_count,
            negative_count / review_count AS negative_share
     FROM uses_of_terms GROUP BY category, term
 )

@@ -15,7 +15,7 @@ SENTIMENTS = ("positive", "neutral", "negative")
 
 
 def review_scores(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, the ratings and sentiments of its reviews' last edits, beside the catalogue's."""
+    """Per product, the ratings and sentiments of its reviews' last edits, and its own rating."""
     edits = reviews.select("review_id", "review_date", "product_id", "rating", "sentiment")
     stars = F.when(F.col("rating").between(1, 5), F.col("rating"))
     listed = products.groupBy("product_id").agg(F.max("rating").alias("catalogue_rating"))

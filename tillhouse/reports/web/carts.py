@@ -32,5 +32,7 @@ def abandoned(cart_events: DataFrame, purchases: DataFrame, as_of: date) -> Data
             F.max("left").alias("last_left"),
         )
         .where((F.col("add_count") > 0) & ~is_true(F.col("last_left") >= F.col("last_added")))
-        .select(*pair, "last_added", "add_count", days_before(as_of, "last_added").alias("idle_days"))
+        .select(
+            *pair, "last_added", "add_count", days_before(as_of, "last_added").alias("idle_days")
+        )
     )

@@ -31,7 +31,7 @@ GROUP BY order_status
 
 
 def stage_raw_tables(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
-    """Publish every extract under its own folder of the staging `prefix` and measure the folders."""
+    """Publish every extract under its own folder of the staging `prefix` and measure them."""
     folders = stage_tables(spark, data_dir, prefix or run_folder(spark, RAW_ZONE))
     staged = side_by_side(spark, lambda table: spark.read.parquet(folders[table]), folders)
     return for_each_table(staged, table_shape)
@@ -42,7 +42,9 @@ def raw_catalog_profile(spark: SparkSession, data_dir: str, schema: str | None =
     return for_each_table(register_raw_tables(spark, data_dir, schema=schema), column_profile)
 
 
-def raw_adhoc_sql(spark: SparkSession, data_dir: str, statement: str = ORDER_FOLLOW_UP) -> DataFrame:
+def raw_adhoc_sql(
+    spark: SparkSession, data_dir: str, statement: str = ORDER_FOLLOW_UP
+) -> DataFrame:
     """Answer an SQL statement on the tables `raw_orders`, `raw_returns` and so on.
 
     The default counts, per order status, the orders that were never shipped or had a return.

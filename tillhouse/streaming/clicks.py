@@ -62,7 +62,8 @@ class HourlyClicks(ClickJob):
 
     @property
     def _counts(self) -> VersionedTable:
-        schema = "window_start timestamp, window_end timestamp, ad_platform string, click_count bigint"
+        window = "window_start timestamp, window_end timestamp"
+        schema = f"{window}, ad_platform string, click_count bigint"
         return self._table("counts", schema, self._period("window_start"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:

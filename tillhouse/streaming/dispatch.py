@@ -60,7 +60,8 @@ class UnshippedOrders(StreamingJob):
         touched = partitions_in(rows, waiting.partition)
         placed = rows.where(is_order).drop("last_in_slot", "first_in_next")
         orders = waiting.read(touched).unionByName(placed).distinct()
-        in_time = (F.col("last_in_slot") >= F.col("order_date")) | (F.col("first_in_next") <= self._due)
+        sent_after = F.col("last_in_slot") >= F.col("order_date")
+        in_time = sent_after | (F.col("first_in_next") <= self._due)
         judged = lookup(orders, dispatches.read(touched), ["order_id", "slot"])
         waiting.replace(touched, judged.where(~is_true(in_time)).select(*orders.columns), batch)
 

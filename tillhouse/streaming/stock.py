@@ -20,7 +20,7 @@ _STOCK = (
 
 @dataclass(eq=False)
 class CurrentStock(StreamingJob):
-    """Keeps the latest complete reading per product and warehouse; an older one never replaces it."""
+    """Keeps the latest complete reading per product and warehouse, whatever arrives after it."""
 
     ids_per_partition: int = field(default=IDS_PER_PARTITION, kw_only=True)
 

@@ -46,7 +46,9 @@ class CartVisits(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         period = self._period("visit_start")
-        self._pieces.merge(rows, lambda visits: join_visits(visits, self.gap_seconds, period), batch)
+        self._pieces.merge(
+            rows, lambda visits: join_visits(visits, self.gap_seconds, period), batch
+        )
 
     def read(self) -> DataFrame:
         """One row per visit; only the pieces near a partition border need to be joined."""

@@ -1,6 +1,7 @@
 """The star schema: fourteen warehouse tables and two staging tables.
 
-Keys are declared, not enforced; `tillhouse.quality` reports on them. Text limits are in code points.
+Keys are declared, not enforced; `tillhouse.quality` reports on them. Text limits count
+code points.
 """
 
 from __future__ import annotations
