@@ -40,6 +40,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(table, tmp_path):
     assert table.superseded_folders() == [f"{tmp_path}/batches/0/part=1"]
 
 
+def test_a_partition_of_many_appends_is_rewritten_as_one(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 2)
+    for state in (1, 2):
+        table.append(frame(table.spark, [(1, state)], table.schema))
+    assert rows_of(table.read()) == [(1, 0), (1, 1), (1, 2), (15, 0), (25, 0)]
+    assert table.superseded_folders() == [f"{tmp_path}/batches/{n}/part=0" for n in (0, 1)]
+
+
 def test_a_published_batch_number_is_ignored(table):
     upsert(table, [(1, 9)], batch=0)
     assert rows_of(table.read()) == [(1, 0), (15, 0), (25, 0)]

@@ -74,6 +74,15 @@ def test_shuffled_rows_and_a_crash_give_the_batch_answer(
     assert_same(job.read(), wanted)
 
 
+def test_rewriting_the_seen_clicks_does_not_count_them_again(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 1)
+    job = HourlyClicks(spark, str(tmp_path / "job"))
+    for wave in ([1, 2], [2, 3]):
+        clicks = [(click, 7, 1, nanos("2024-01-01"), "Search") for click in wave]
+        job.start(deliver(ad_clicks=clicks)).awaitTermination()
+    assert rows_of(job.read(), "click_count") == [(3,)] * 4
+
+
 def test_event_tables_hold_every_row_once(spark, shops, tmp_path, deliver):
     rows = awkward_tables(seed=1)
     tables = EventTables(spark, str(tmp_path / "job"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, at, expected, frame, raw, rows_of
 from tillhouse.shop import Shop

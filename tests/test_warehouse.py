@@ -13,7 +13,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.shop import Shop
 from tillhouse.warehouse.deliveries import DeliveredTable
-from tillhouse.warehouse.model import KEY_OWNERS, TABLES, load_waves
+from tillhouse.warehouse.model import KEY_OWNERS, TABLES
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -22,15 +22,6 @@ def own_warehouse(spark, location, **options) -> Warehouse:
     return Warehouse(spark, str(location), f"dw_{suffix}", f"staging_{suffix}", **options)
 
 
-def test_parents_load_before_the_tables_that_refer_to_them():
-    wave_of = {name: number for number, wave in enumerate(load_waves()) for name in wave}
-    assert wave_of.keys() == TABLES.keys()
-    assert sum(len(table.foreign_keys) for table in TABLES.values()) == 24
-    for name, table in TABLES.items():
-        for parent in [*map(KEY_OWNERS.get, table.foreign_keys), *table.derived_from]:
-            assert wave_of[parent] < wave_of[name]
-
-
 def test_long_text_is_quarantined_whole_and_columns_match_by_name(spark, tmp_path):
     warehouse = own_warehouse(spark, tmp_path / "a folder with blanks")
     genders = ["🙂" * 10, "Female" + " " * 5, None]
@@ -138,6 +129,14 @@ def test_a_resumed_refresh_does_every_step_once(resumed):
     assert len(finished) == len(set(finished)) == 12 + 12 + 16
 
 
+def test_parents_load_before_the_tables_that_refer_to_them(resumed):
+    *_, finished = resumed
+    assert sum(len(table.foreign_keys) for table in TABLES.values()) == 24
+    for name, table in TABLES.items():
+        for parent in [*map(KEY_OWNERS.get, table.foreign_keys), *table.derived_from]:
+            assert finished.index(f"load/{parent}") < finished.index(f"load/{name}")
+
+
 def test_a_resumed_refresh_equals_an_uninterrupted_one(resumed, shops):
     _, warehouse, totals, _ = resumed
     wanted = expected("control_totals", shops["awkward"])

@@ -20,7 +20,6 @@ from tillhouse.shop import Shop
 from tillhouse.sources.delimited import land_delimited
 from tillhouse.sources.documents import land_collections
 from tillhouse.sources.relational import Database, land_tables
-from tillhouse.sources.schemas import RAW_SCHEMAS
 from tillhouse.sources.workbooks import land_workbooks
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.streaming.base import Landing

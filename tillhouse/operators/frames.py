@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,12 @@ _COPIES_PER_TASK = 100_000
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+    # Every union analyses all that it holds, so they are nested by halves rather than in a chain.
+    frames = list(frames)
+    middle = len(frames) // 2
+    if not middle:
+        return frames[0]
+    return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
 def stack_named(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

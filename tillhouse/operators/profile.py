@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
 from tillhouse.functions.times import parse_time
-from tillhouse.operators.frames import stack_named
+from tillhouse.operators.frames import literal_frame, stack, stack_named
 
 
 def for_each_table(
@@ -19,6 +19,25 @@ def for_each_table(
     return stack_named({name: measure(rows) for name, rows in tables.items()})
 
 
+def count_rows(**figures: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `table_name`, each figure as the number of rows in the table's frame; null without one.
+
+    However many frames there are, they are counted in a single stage.
+    """
+    ones = stack(
+        rows.select(F.lit(table).alias("table_name"), F.lit(1).alias(name))
+        for name, tables in figures.items()
+        for table, rows in tables.items()
+    )
+    zeros = literal_frame(
+        ones.sparkSession,
+        ({"table_name": table, name: 0} for name, tables in figures.items() for table in tables),
+        ", ".join(["table_name string", *[f"{name} int" for name in figures]]),
+    )
+    totals = [F.sum(name).alias(name) for name in figures]
+    return stack([zeros, ones]).groupBy("table_name").agg(*totals)
+
+
 def per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """One row per `column_name` with that column's named aggregates, all from a single scan."""
     results = [

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,21 +18,33 @@ logger = logging.getLogger(__name__)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
-MAX_CONCURRENT_ACTIONS = 12
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    after: Mapping[Item, Iterable[Item]] | None = None,
 ) -> dict[Item, Result]:
     """Call `action` for all items at once, so that one table's last tasks don't idle the cluster.
 
-    All calls have ended when this returns or raises the first error.
+    An item waits for those of the items that `after` lists for it, and is left out if one of them
+    fails. All calls have ended when this returns or raises the first error.
     """
+    items = list(items)
+    needs = {item: set(items).intersection((after or {}).get(item, ())) for item in items}
+    calls: dict[Item, Future] = {}
+
+    def call(item: Item) -> Result:
+        for needed in needs[item]:
+            calls[needed].result()
+        return action(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        calls = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
-    return {item: call.result() for item, call in calls.items()}
+        for item in TopologicalSorter(needs).static_order():
+            calls[item] = pool.submit(inheritable_thread_target(spark)(call), item)
+    return {item: calls[item].result() for item in items}
 
 
 @dataclass(frozen=True)
@@ -45,9 +58,15 @@ class Progress:
     folder: str | None = None
     on_finished: Callable[[str], None] | None = None
 
-    def run(self, phase: str, action: Callable[[str], object], tables: Iterable[str]) -> None:
-        """Do `action` for those of the tables that this phase hasn't finished yet."""
-        side_by_side(self.spark, lambda table: self._once(phase, action, table), tables)
+    def run(
+        self,
+        phase: str,
+        action: Callable[[str], object],
+        tables: Iterable[str],
+        after: Mapping[str, Iterable[str]] | None = None,
+    ) -> None:
+        """Do `action`, side by side, for those of the tables that this phase hasn't finished."""
+        side_by_side(self.spark, lambda table: self._once(phase, action, table), tables, after)
 
     def _once(self, phase: str, action: Callable[[str], object], table: str) -> None:
         step = f"{phase}/{table}"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import stack_named
 from tillhouse.operators.profile import for_each_table
+from tillhouse.plans.steps import side_by_side
 from tillhouse.quality import audit, constraints, coverage, reconcile
 from tillhouse.shop import Shop
 from tillhouse.storage.parquet import replace_folder
@@ -20,16 +21,21 @@ from tillhouse.warehouse.model import TABLES
 # staging table that declares no keys, so they answer to the fact that they end up in.
 _TARGETS = {table.source: table for table in TABLES.values() if table.source in CLEAN_TABLES}
 _TARGETS["ad_clicks"] = TABLES["fact_ad_clicks"]
+_KEYS = {name: target.primary_key for name, target in _TARGETS.items() if target.primary_key}
+_LIMITS = {name: target.text_limits for name, target in _TARGETS.items() if target.text_limits}
+_TIMES = {name: table.dated_by for name, table in CLEAN_TABLES.items() if table.dated_by}
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null or repeated value of the declared primary keys."""
-    return _for_each_key(Shop(spark, data_dir).cleaned, constraints.key_violations)
+    tables = Shop(spark, data_dir).tables(_KEYS)
+    return stack_named(_apply(constraints.key_violations, tables, _KEYS))
 
 
 def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which rows that share a primary key disagree, to choose how to merge them."""
-    return _for_each_key(Shop(spark, data_dir).keyed, constraints.key_conflicts)
+    tables = Shop(spark, data_dir).tables(_KEYS, keyed=True)
+    return stack_named(_apply(constraints.key_conflicts, tables, _KEYS))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +62,15 @@ def daily_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per limited text column, the rows that the load would reject."""
-    shop = Shop(spark, data_dir)
-    return stack_named(
-        {
-            name: constraints.length_violations(shop.cleaned(name), target.text_limits)
-            for name, target in _TARGETS.items()
-            if target.text_limits
-        }
-    )
+    tables = Shop(spark, data_dir).tables(_LIMITS)
+    return stack_named(_apply(constraints.length_violations, tables, _LIMITS))
 
 
 def rejected_rows_audit(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Keep every row that cleaning drops in a quarantine, and count them by table and reason."""
-    shop = Shop(spark, data_dir)
-    raw = {table: shop.raw(table) for table in audit.SCREENED_TABLES}
+    raw = side_by_side(spark, Shop(spark, data_dir).raw, audit.SCREENED_TABLES)
     folder = quarantine_dir or run_folder(spark, "quarantine")
     return audit.cleaning_balance(raw, replace_folder(audit.dropped_rows(raw), folder))
 
@@ -89,21 +88,21 @@ def check_returns_against_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile.doubtful_returns(shop.cleaned("returns"), shop.cleaned("order_items"))
 
 
-def _for_each_key(
-    read: Callable[[str], DataFrame], check: Callable[[DataFrame, str], DataFrame]
-) -> DataFrame:
-    keys = {name: target.primary_key for name, target in _TARGETS.items() if target.primary_key}
-    return stack_named({name: check(read(name), key) for name, key in keys.items()})
+def _apply(
+    check: Callable[..., DataFrame], tables: Mapping[str, DataFrame], declared: Mapping[str, object]
+) -> dict[str, DataFrame]:
+    """Each table's result of `check`, given its rows and what is `declared` for it."""
+    return {name: check(rows, declared[name]) for name, rows in tables.items()}
 
 
 def _daily_rows(shop: Shop) -> dict[str, DataFrame]:
-    times = {name: table.dated_by for name, table in CLEAN_TABLES.items() if table.dated_by}
-    return {name: coverage.rows_per_day(shop.keyed(name), time) for name, time in times.items()}
+    return _apply(coverage.rows_per_day, shop.tables(_TIMES, keyed=True), _TIMES)
 
 
 def _relations(shop: Shop) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """The foreign key columns of every table that has any, and the keys that they refer to."""
-    tables = {name: (target, shop.keyed(name)) for name, target in _TARGETS.items()}
+    keyed = shop.tables(_TARGETS, keyed=True)
+    tables = {name: (target, keyed[name]) for name, target in _TARGETS.items()}
     stock_log = shop.cleaned("inventory_logs")
     sites = warehouse_sites(stock_log)
     stock = inventory_facts(stock_log, sites, shop.cleaned("products"))

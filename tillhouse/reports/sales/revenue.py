@@ -37,7 +37,9 @@ def flat_sales(
     facts = lines.select("order_id", "product_id", "date_key", "quantity", "net_amount")
     wide = lookup(lookup(facts, product, ["product_id"]), order, ["order_id"])
     attributes = ["customer_id", "order_status", "category", "brand", "location", "age_group"]
-    return lookup(wide, calendar, ["date_key"]).select(*facts.columns, *attributes, "is_weekend")
+    # The size of a calendar is checked when it is built or read.
+    days = F.broadcast(calendar.select("date_key", "is_weekend"))
+    return wide.join(days, "date_key", "left").select(*facts.columns, *attributes, "is_weekend")
 
 
 def monthly_sales(lines: DataFrame, categories: DataFrame) -> DataFrame:

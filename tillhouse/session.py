@@ -18,6 +18,8 @@ SETTINGS = {
     # Keep generated code across tables and stream batches instead of compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording call sites and describing every replanning in full slow down wide plans.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_smallest
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.steps import side_by_side
 from tillhouse.sources.raw import read_raw
 from tillhouse.storage.files import join_path
 from tillhouse.storage.parquet import is_complete
@@ -17,7 +19,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.transform.calendar import build_calendar, checked_calendar, with_date_key
 from tillhouse.transform.marketing import clean_clicks
 from tillhouse.transform.sales import LINE_KEY, ORDER_SCREEN, order_totals
-from tillhouse.transform.tables import CLEAN_TABLES
+from tillhouse.transform.tables import BUILDS_ON, CLEAN_TABLES
 from tillhouse.transform.zone import AS_OF, CALENDAR, TRANSFORMED_ZONE
 
 
@@ -33,7 +35,7 @@ class Shop:
         self.data_dir = data_dir
         self.as_of = as_of
         self._raw: dict[str, DataFrame] = {}
-        self._pinned: dict[str, DataFrame] = {}
+        self._cleaned: dict[str, DataFrame] = {}
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -49,16 +51,18 @@ class Shop:
 
     def cleaned(self, table: str) -> DataFrame:
         """A cleaned table without its calendar key."""
-        if table in self._pinned:
-            return self._pinned[table]
-        if (stored := self._stored(table)) is not None:
-            return stored.drop("date_key")
-        return CLEAN_TABLES[table].build(self.raw(table), self.cleaned, self.as_of)
+        if table not in self._cleaned:
+            if (stored := self._stored(table)) is not None:
+                rows = stored.drop("date_key")
+            else:
+                rows = CLEAN_TABLES[table].build(self.raw(table), self.cleaned, self.as_of)
+            self._cleaned[table] = rows
+        return self._cleaned[table]
 
     def pin(self, table: str) -> DataFrame:
-        """`cleaned`, computed only once for a query that needs the table in several places."""
-        if table not in self._pinned and self._stored(table) is None:
-            self._pinned[table] = materialize(self.cleaned(table))
+        """Compute `cleaned` once for all later uses, as a query may need it in several places."""
+        if self._stored(table) is None:
+            self._cleaned[table] = materialize(self.cleaned(table))
         return self.cleaned(table)
 
     def keyed(self, table: str) -> DataFrame:
@@ -68,6 +72,10 @@ class Shop:
         rows, time = self.cleaned(table), CLEAN_TABLES[table].dated_by
         return with_date_key(rows, time, self.calendar) if time else rows
 
+    def tables(self, names: Iterable[str], keyed: bool = False) -> dict[str, DataFrame]:
+        """Several `cleaned` or `keyed` tables by name, whose files are listed side by side."""
+        return side_by_side(self.spark, self.keyed if keyed else self.cleaned, names, BUILDS_ON)
+
     def orders(self) -> DataFrame:
         """One row per order id, with its amounts: the earliest, then by customer and status."""
         if (stored := self._stored("orders")) is not None:

@@ -20,8 +20,10 @@ from tillhouse.functions.times import SECONDS_PER_DAY, time_slot
 from tillhouse.operators.frames import empty_frame
 from tillhouse.storage.files import exists, join_path, list_names, publish_text, read_text
 
-# Partition numbers wrap around here, which bounds a manifest and every list of partitions.
+# Partition numbers wrap around here, and a partition is rewritten once it lies in this many
+# folders. Together they bound a manifest and every list of partitions or folders.
 MAX_PARTITIONS = 4096
+MAX_PIECES = 32
 IDS_PER_PARTITION = 5_000_000
 DAYS_PER_PARTITION = 30
 _PARTITION = "part"
@@ -64,7 +66,7 @@ class VersionedTable:
         )
 
     def written_by(self, batch: int) -> DataFrame:
-        """The rows that a published batch wrote."""
+        """The rows that a published batch wrote, rewritten ones included."""
         return self._scan((partition, batch) for partition in self._partitions_written(batch))
 
     def has_batch(self, batch: int) -> bool:
@@ -76,8 +78,9 @@ class VersionedTable:
         return max(self._batches(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without rewriting anything."""
-        self.replace((), rows, batch)
+        """Add rows. Only partitions that have collected `MAX_PIECES` folders are rewritten."""
+        crowded = {number for number, held in self._manifest().items() if len(held) >= MAX_PIECES}
+        self.replace(crowded, self.read(crowded).unionByName(rows) if crowded else rows, batch)
 
     def merge(
         self,

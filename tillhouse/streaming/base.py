@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.columns import ColumnOrName
@@ -78,10 +79,14 @@ class StreamingJob(ABC):
 
 
 def first_arrivals(seen: VersionedTable, rows: DataFrame, batch: int) -> DataFrame:
-    """The distinct rows, free of nulls, that no earlier batch had; they are added to `seen`."""
+    """The distinct rows, free of nulls, that no earlier batch had.
+
+    They are added to `seen`, which has their columns and the number of their `batch`.
+    """
     distinct = rows.distinct()
     history = seen.read(partitions_in(rows, seen.partition), before=batch)
     # The semi join comes first so that, for a small batch, the history is scanned, not shuffled.
     repeats = history.join(distinct, rows.columns, "left_semi")
-    seen.append(distinct.join(repeats, rows.columns, "left_anti"), batch)
-    return seen.written_by(batch)
+    new = distinct.join(repeats, rows.columns, "left_anti")
+    seen.append(new.withColumn("batch", F.lit(batch).cast("long")), batch)
+    return seen.written_by(batch).where(F.col("batch") == batch).drop("batch")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import nanos_to_time
-from tillhouse.sources.schemas import RAW_SCHEMAS
 from tillhouse.storage.versioned import VersionedTable
 from tillhouse.streaming.base import Landing, StreamingJob, first_arrivals
 from tillhouse.transform.calendar import build_calendar, with_date_key
@@ -17,6 +16,11 @@ from tillhouse.transform.marketing import CLICK_SCREEN, with_promotion
 from tillhouse.warehouse.derived import click_facts
 from tillhouse.warehouse.model import TABLES
 
+CLICKS = (
+    "click_id bigint, customer_id bigint, campaign_id bigint, click_time bigint, "
+    "ad_platform string, click_timestamp timestamp"
+)
+
 
 class ClickJob(StreamingJob):
     """A job that consumes complete clicks and remembers which it has seen."""
@@ -25,12 +29,9 @@ class ClickJob(StreamingJob):
         clicks = CLICK_SCREEN.complete(landing.stream(self.spark, "ad_clicks"))
         return clicks.withColumn("click_timestamp", nanos_to_time("click_time"))
 
-    def _click_table(self, name: str) -> VersionedTable:
-        schema = f"{RAW_SCHEMAS['ad_clicks'].toDDL()}, click_timestamp TIMESTAMP"
-        return self._table(name, schema, self._period("click_timestamp"))
-
     def _new_clicks(self, rows: DataFrame, batch: int) -> DataFrame:
-        return first_arrivals(self._click_table("seen"), rows, batch)
+        seen = self._table("seen", f"{CLICKS}, batch bigint", self._period("click_timestamp"))
+        return first_arrivals(seen, rows, batch)
 
 
 @dataclass(eq=False)

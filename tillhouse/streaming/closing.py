@@ -13,7 +13,7 @@ from tillhouse.functions.times import start_of_day, utc_day
 from tillhouse.operators.frames import stack
 from tillhouse.storage.files import exists, join_path, list_names, publish_text, read_text
 from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.clicks import ClickJob, add_up_clicks
+from tillhouse.streaming.clicks import CLICKS, ClickJob, add_up_clicks
 
 # The stream has reached the day that this share of a batch's clicks has reached or passed. The
 # latest click would not do: one clock that is years ahead would close every day for good.
@@ -34,11 +34,15 @@ class ClosedDailyClicks(ClickJob):
         schema = "click_day date, ad_platform string, click_count bigint"
         return self._table("counts", schema, self._period(start_of_day("click_day")))
 
+    @property
+    def _quarantine(self) -> VersionedTable:
+        return self._table("quarantine", CLICKS, self._period("click_timestamp"))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         clicks = self._new_clicks(rows, batch)
         open_from = self.first_open_day(before=batch)
         is_late = F.col("click_timestamp") < start_of_day(open_from)
-        self._click_table("quarantine").append(clicks.where(is_late), batch)
+        self._quarantine.append(clicks.where(is_late), batch)
         self._counts.merge(_one_each(clicks.where(~is_late), "click_count"), add_up_clicks, batch)
 
         marker = join_path(self.folder, "open_from", str(batch))
@@ -58,7 +62,7 @@ class ClosedDailyClicks(ClickJob):
 
     def quarantined(self) -> DataFrame:
         """The clicks that came after their day was closed."""
-        return self._click_table("quarantine").read()
+        return self._quarantine.read()
 
     def read(self) -> DataFrame:
         """Per day and platform, the counted and the quarantined clicks, and whether it's closed."""

@@ -50,12 +50,12 @@ class ClickToCart(StreamingJob):
         return events.withColumn("at", nanos_to_time("at"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        log = self._table("events", _EVENTS, self._period("at"))
+        log = self._table("events", f"{_EVENTS}, batch bigint", self._period("at"))
         new = first_arrivals(log, rows, batch)
         reach = [self._period(plus_seconds("at", sign * MATCH_SECONDS)) for sign in (-1, 1)]
         old = _in_slots(log.read(partitions_in(new, *reach), before=batch), "at", 0)
         stirred = _in_slots(new, "at", -1, 0, 1).select("customer_id", "slot").distinct()
-        nearby = lookup(old, stirred, ["customer_id", "slot"], "left_semi").drop("slot")
+        nearby = lookup(old, stirred, ["customer_id", "slot"], "left_semi").drop("slot", "batch")
 
         events = stack([new.withColumn("is_new", F.lit(True)), nearby])
         self._matches.append(_new_matches(events, promoted_products(self.campaigns())), batch)

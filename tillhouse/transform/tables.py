@@ -56,3 +56,5 @@ CLEAN_TABLES = {
     "cart_activity": CleanTable(activity.clean_cart_activity, dated_by="activity_time"),
     "reviews": CleanTable(activity.clean_reviews),
 }
+
+BUILDS_ON = {name: [table.builds_on] for name, table in CLEAN_TABLES.items() if table.builds_on}

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.profile import count_rows
 from tillhouse.plans.steps import Progress, side_by_side
 from tillhouse.sources.raw import read_raw
 from tillhouse.storage.files import join_path, qualified
 from tillhouse.storage.parquet import is_complete, replace_folder
 from tillhouse.transform.calendar import build_calendar, read_calendar, with_date_key
-from tillhouse.transform.tables import CLEAN_TABLES
+from tillhouse.transform.tables import BUILDS_ON, CLEAN_TABLES
 
 TRANSFORMED_ZONE = "transformed"
 CALENDAR = "dim_date"
@@ -24,16 +23,19 @@ CALENDAR = "dim_date"
 AS_OF = date(2025, 1, 1)
 
 
-@dataclass(frozen=True)
 class TransformedZone:
     """The cleaned tables under `folder`; `calendar_dir` names a calendar that is kept elsewhere."""
 
-    spark: SparkSession
-    folder: str
-    calendar_dir: str | None = None
+    def __init__(self, spark: SparkSession, folder: str, calendar_dir: str | None = None) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.calendar_dir = calendar_dir
+        self._just_stored: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
         """A stored table."""
+        if table in self._just_stored:
+            return self._just_stored[table]
         if table == CALENDAR:
             return self.calendar()
         return self.spark.read.parquet(join_path(self.folder, table))
@@ -50,7 +52,8 @@ class TransformedZone:
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's folder and return what is stored."""
-        return replace_folder(rows, join_path(self.folder, table))
+        self._just_stored[table] = replace_folder(rows, join_path(self.folder, table))
+        return self._just_stored[table]
 
     def rebuild(
         self,
@@ -73,22 +76,15 @@ class TransformedZone:
                 rows = with_date_key(rows, recipe.dated_by, calendar)
             self.store(table, rows)
 
-        parents = {table: CLEAN_TABLES[table].builds_on for table in tables}
-        progress = progress or Progress(self.spark)
-        progress.run("transform", clean, {parent or table for table, parent in parents.items()})
-        progress.run("transform", clean, [table for table, parent in parents.items() if parent])
+        needed = {name for table in tables for name in (table, *BUILDS_ON.get(table, ()))}
+        (progress or Progress(self.spark)).run("transform", clean, sorted(needed), after=BUILDS_ON)
 
     def summary(self, raw_dir: str) -> DataFrame:
         """Per table, the rows read and stored, and the stored rows that the calendar lacks."""
-
-        def counts(table: str) -> DataFrame:
-            measures = [F.count("*").alias("rows_out")]
-            if CLEAN_TABLES[table].dated_by:
-                measures.append(F.count_if(F.isnull("date_key")).alias("rows_without_date_key"))
-            read = read_raw(self.spark, raw_dir, table).agg(F.count("*").alias("rows_in"))
-            stored = self.read(table).agg(*measures)
-            return stack([read, stored]).withColumn("table_name", F.lit(table))
-
-        figures = stack(side_by_side(self.spark, counts, CLEAN_TABLES).values())
-        names = ("rows_in", "rows_out", "rows_without_date_key")
-        return figures.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in names])
+        stored = {table: self.read(table) for table in CLEAN_TABLES}
+        dated = [name for name, table in CLEAN_TABLES.items() if table.dated_by]
+        return count_rows(
+            rows_in=side_by_side(self.spark, partial(read_raw, self.spark, raw_dir), stored),
+            rows_out=stored,
+            rows_without_date_key={name: stored[name].where("date_key IS NULL") for name in dated},
+        )

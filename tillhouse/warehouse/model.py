@@ -6,9 +6,8 @@ code points.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from graphlib import TopologicalSorter
 
 from pyspark.sql import types as T
 
@@ -273,17 +272,8 @@ TABLES = {
 
 KEY_OWNERS = {table.primary_key: name for name, table in TABLES.items() if table.primary_key}
 
-
-def load_waves(names: Iterable[str] = TABLES) -> list[list[str]]:
-    """The tables in groups, each group after those that its tables refer to or derive from."""
-    wanted = set(names)
-    order = TopologicalSorter()
-    for name in wanted:
-        parents = {KEY_OWNERS[key] for key in TABLES[name].foreign_keys}
-        order.add(name, *wanted.intersection(parents.union(TABLES[name].derived_from)))
-    order.prepare()
-    waves = []
-    while order.is_active():
-        waves.append(sorted(order.get_ready()))
-        order.done(*waves[-1])
-    return waves
+# The tables that each table refers to or is derived from, and which are therefore loaded first.
+PARENTS = {
+    name: {*(KEY_OWNERS[key] for key in table.foreign_keys), *table.derived_from}
+    for name, table in TABLES.items()
+}

@@ -10,15 +10,15 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import is_true, sum_or_zero
+from tillhouse.functions.columns import is_true
 from tillhouse.operators.conform import conform
-from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.operators.profile import count_rows
 from tillhouse.plans.steps import Progress, side_by_side
 from tillhouse.storage.files import exists, join_path, list_names, qualified
 from tillhouse.storage.scratch import run_folder
 from tillhouse.transform.zone import TransformedZone
 from tillhouse.warehouse.derived import DERIVATIONS
-from tillhouse.warehouse.model import TABLES, load_waves
+from tillhouse.warehouse.model import PARENTS, TABLES
 
 DAY = "date_key"
 
@@ -118,24 +118,16 @@ class Warehouse:
                 rows = DERIVATIONS[name](*map(self.read, table.derived_from))
                 self.fill(name, rows, enforce_limits=False)
 
-        for wave in load_waves(tables):
-            (progress or Progress(self.spark)).run("load", load_one, wave)
+        (progress or Progress(self.spark)).run("load", load_one, tables, after=PARENTS)
 
     def row_counts(self, tables: Iterable[str] = TABLES) -> DataFrame:
         """Per table, the rows found in it and in its quarantine."""
-        names = {table: self.name_of(table) for table in tables}
-        labels = [{"table_name": name} for name in names.values()]
-        schema = "table_name string, loaded_rows bigint, rejected_rows bigint"
-        counts = [literal_frame(self.spark, labels, schema)]
-        for table, name in names.items():
-            found = {"loaded_rows": self.read(table), "rejected_rows": self.rejected(table)}
-            counts += [
-                rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(figure))
-                for figure, rows in found.items()
-                if rows is not None
-            ]
-        totals = [sum_or_zero(figure).alias(figure) for figure in ("loaded_rows", "rejected_rows")]
-        return stack(counts).groupBy("table_name").agg(*totals)
+        loaded, rejected = {}, {}
+        for table in tables:
+            loaded[self.name_of(table)] = self.read(table)
+            if (rows := self.rejected(table)) is not None:
+                rejected[self.name_of(table)] = rows
+        return count_rows(loaded_rows=loaded, rejected_rows=rejected).fillna(0)
 
     def _create(self, table: str) -> None:
         by_day, folder = self._is_kept_by_day(table), self._folder(table, table)
