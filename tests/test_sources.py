@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pytest
 from tests.helpers import assert_same, in_order, nanos, raw, rows_of
 from tillhouse.sources import delimited, documents, jobs
 from tillhouse.sources.catalog import register_raw_tables
-from tillhouse.sources.raw import read_extracts, read_raw
+from tillhouse.sources.raw import read_declared, read_raw
 from tillhouse.sources.relational import Database, land_tables
 from tillhouse.sources.schemas import raw_columns
 
@@ -137,10 +137,33 @@ def test_both_encodings_of_nanoseconds_are_read_alike(spark, tmp_path):
         pq.write_table(
             pa.table({"click_time": pa.array(values, kind)}), tmp_path / f"{name}.parquet"
         )
-    clicks = read_extracts(spark, "ad_clicks", str(tmp_path))
+    clicks = read_declared(spark, "ad_clicks", str(tmp_path))
     assert rows_of(clicks, "click_time") == in_order([(value,) for value in values * 2])
 
 
+@pytest.mark.parametrize("kind", [pa.timestamp("us"), pa.timestamp("ms", "UTC"), pa.date32()])
+def test_coarser_times_are_not_mistaken_for_nanoseconds(spark, tmp_path, kind):
+    times = pa.array([datetime(2024, 3, 10)]).cast(kind)
+    columns = {"click_id": [7.0], "click_time": times}
+    pq.write_table(pa.table(columns), tmp_path / "ad_clicks.parquet")
+    clicks = read_raw(spark, str(tmp_path), "ad_clicks")
+    assert rows_of(clicks, "click_time") == [(nanos("2024-03-10"),)]
+    assert rows_of(clicks, "click_id", "ad_platform") == [(7, None)]
+
+
+def test_nanosecond_timestamps_may_stand_where_text_is_declared(spark, tmp_path):
+    updated = pa.array([nanos("2024-03-10 02:30:00.5")], pa.timestamp("ns"))
+    columns = {
+        "product_id": [1],
+        "warehouse": ["A"],
+        "stock_quantity": [2],
+        "last_updated": updated,
+    }
+    pq.write_table(pa.table(columns), tmp_path / "inventory_logs.parquet")
+    log = read_raw(spark, str(tmp_path), "inventory_logs")
+    assert rows_of(log) == [(1, "A", 2, "2024-03-10 02:30:00.5")]
+
+
 @pytest.mark.parametrize("detectable", [True, False])
 def test_nanosecond_files_keep_their_own_columns_where_spark_can_detect_them(
     spark, settings, tmp_path, detectable

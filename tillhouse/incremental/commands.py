@@ -10,7 +10,7 @@ from tillhouse.incremental.changes import write_change_set
 from tillhouse.incremental.dimensions import SiteDimension
 from tillhouse.incremental.monthly import session_table
 from tillhouse.incremental.upserts import CurrentShipments, OrderTotals
-from tillhouse.sources.raw import read_extracts
+from tillhouse.sources.raw import read_extract
 from tillhouse.sources.schemas import raw_columns
 from tillhouse.transform.activity import clean_web_sessions
 from tillhouse.transform.calendar import build_calendar, with_date_key
@@ -20,21 +20,21 @@ from tillhouse.transform.shipments import clean_shipments
 def merge_order_lines(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
     """Merge raw order lines into the stored lines and the totals of their orders."""
     totals = OrderTotals(spark, folder)
-    totals.merge(read_extracts(spark, "order_items", delivery))
+    totals.merge(read_extract(spark, "order_items", delivery))
     return totals.read()
 
 
 def merge_shipments(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
     """Merge raw shipment updates into the table of each shipment's current state."""
     current = CurrentShipments(spark, folder)
-    current.merge(clean_shipments(read_extracts(spark, "shipments", delivery)))
+    current.merge(clean_shipments(read_extract(spark, "shipments", delivery)))
     return current.read()
 
 
 def extend_sites(spark: SparkSession, delivery: str, folder: str, load_number: int) -> DataFrame:
     """Add the new sites of a raw stock log to the warehouse dimension, keeping all known ids."""
     sites = SiteDimension(spark, folder)
-    sites.extend(read_extracts(spark, "inventory_logs", delivery), load_number)
+    sites.extend(read_extract(spark, "inventory_logs", delivery), load_number)
     return sites.read()
 
 
@@ -42,7 +42,7 @@ def reload_sessions(
     spark: SparkSession, delivery: str, folder: str, load_number: int, months: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the given months (yyyy-MM) of the stored sessions; without any, the whole table."""
-    sessions = clean_web_sessions(read_extracts(spark, "web_sessions", delivery))
+    sessions = clean_web_sessions(read_extract(spark, "web_sessions", delivery))
     keyed = with_date_key(sessions, "session_start", build_calendar(spark))
     table = session_table(spark, folder)
     if months:
@@ -54,5 +54,5 @@ def reload_sessions(
 
 def capture_changes(spark: SparkSession, table: str, old: str, new: str, folder: str) -> DataFrame:
     """Store what differs between two full extracts of a raw table, by its first id column."""
-    before, after = (read_extracts(spark, table, path) for path in (old, new))
+    before, after = (read_extract(spark, table, path) for path in (old, new))
     return write_change_set(before, after, raw_columns(table)[0], folder)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import numbered_copies
+from tillhouse.operators.joins import lookup
 
 _COPIES = "_copies"
 
@@ -36,8 +37,9 @@ def surplus_copies(rows: DataFrame) -> DataFrame:
 
 def surplus_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """The rows that `keep_smallest` leaves out, each as often as it is left out."""
-    counted = _count_copies(rows)
-    kept = keep_smallest(rows, keys, order_by).withColumn(_COPIES, F.lit(-1))
+    repeated = _count_copies(rows.select(*keys)).where(F.col(_COPIES) > 1)
+    counted = _count_copies(lookup(rows, repeated, keys, "left_semi", match_nulls=True))
+    kept = keep_smallest(counted, keys, order_by).withColumn(_COPIES, F.lit(-1))
     balance = counted.unionByName(kept).groupBy(rows.columns).agg(F.sum(_COPIES).alias(_COPIES))
     return _repeat(balance)
 

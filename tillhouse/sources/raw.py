@@ -5,9 +5,11 @@ from __future__ import annotations
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from tillhouse.operators.conform import compare_schemas, conform
-from tillhouse.sources.schemas import EPOCH_NANOS, RAW_SCHEMAS, raw_columns
+from tillhouse.functions.times import nanos_to_time, time_to_nanos, utc_text
+from tillhouse.operators.conform import compare_schemas, conform, conversions
+from tillhouse.sources.schemas import EPOCH_NANOS, RAW_SCHEMAS, TIME_TEXT, raw_columns
 from tillhouse.storage.files import exists, join_path
 
 RAW_ZONE = "raw"
@@ -28,20 +30,33 @@ def raw_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table of `data_dir` with its declared columns and types."""
-    return read_extracts(spark, table, raw_path(spark, data_dir, table))
+    return read_extract(spark, table, raw_path(spark, data_dir, table))
 
 
-def read_extracts(spark: SparkSession, table: str, *paths: str) -> DataFrame:
-    """Parquet extracts of one raw table as one frame with the declared columns and types.
+def read_extract(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A Parquet extract of a raw table with the declared columns and types.
 
-    Tables with nanosecond times are scanned with their declared schema. Spark then reads Parquet's
-    nanosecond timestamps as plain integers, so their files may mix both encodings. The others are
-    converted after the scan, because dataframe tools store an integer column that holds nulls as
-    doubles, and databases deliver real dates where other sources deliver text.
+    Other types are converted after the scan: dataframe tools store an integer column that holds
+    nulls as doubles, and sources differ in how they deliver times. A missing column is an error,
+    except in the tables with nanosecond times, whose sources leave out what no row has.
     """
-    if raw_columns(table, EPOCH_NANOS):
-        return spark.read.schema(RAW_SCHEMAS[table]).parquet(*paths)
-    return as_declared(spark.read.parquet(*paths), table)
+    has_nanos = bool(raw_columns(table, EPOCH_NANOS))
+    stored = read_as_stored(spark, table, path)
+    differences = compare_schemas(stored.schema, RAW_SCHEMAS[table])
+    if differences.missing and not has_nanos:
+        raise ValueError(f"the extract of {table} lacks {', '.join(differences.missing)}")
+    if has_nanos and not differences.retyped:
+        return read_declared(spark, table, path)
+    return stored if stored.schema == RAW_SCHEMAS[table] else as_declared(stored, table)
+
+
+def read_declared(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    """Parquet files scanned with a raw table's declared schema.
+
+    Spark then reads Parquet's nanosecond timestamps as plain integers, so the files may mix both
+    encodings. It would do the same with microseconds; `read_extract` converts those.
+    """
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(*paths)
 
 
 def read_as_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -55,15 +70,23 @@ def read_as_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
     except (AnalysisException, Py4JJavaError) as error:
         if "PARQUET_TYPE_ILLEGAL" not in str(error):
             raise
-        return read_extracts(spark, table, path)
+        return read_declared(spark, table, path)
 
 
 def as_declared(rows: DataFrame, table: str) -> DataFrame:
-    """The rows with a raw table's declared columns and types. A missing column is an error."""
-    schema = RAW_SCHEMAS[table]
-    if missing := compare_schemas(rows.schema, schema).missing:
-        raise ValueError(f"the extract of {table} lacks {', '.join(missing)}")
-    return rows if rows.schema == schema else conform(rows, schema)
+    """The rows with a raw table's declared columns and types, each time in its declared form."""
+    stored = {name.lower(): kind for name, kind in rows.dtypes}
+    times = [
+        StructField(name, TimestampType())
+        for name in raw_columns(table, EPOCH_NANOS)
+        if stored.get(name) in ("date", "timestamp", "timestamp_ntz")
+    ]
+    instants = conversions(rows, StructType(times))
+    reformed = {name: time_to_nanos(instant) for name, instant in instants.items()}
+    for name in raw_columns(table, TIME_TEXT):
+        if stored.get(name) == "bigint":
+            reformed[name] = utc_text(nanos_to_time(name))
+    return conform(rows.withColumns(reformed), RAW_SCHEMAS[table])
 
 
 def _find(spark: SparkSession, data_dir: str, table: str) -> str | None:

@@ -58,6 +58,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they are there."""
+    file_system, target = _resolve(spark, folder)
+    file_system.mkdirs(target)
+
+
 def new_disposable_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder under `parent` that goes away when the application ends."""
     folder = join_path(parent, uuid4().hex)

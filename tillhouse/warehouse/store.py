@@ -14,7 +14,7 @@ from tillhouse.functions.columns import is_true
 from tillhouse.operators.conform import conform
 from tillhouse.operators.profile import count_rows
 from tillhouse.plans.steps import Progress, side_by_side
-from tillhouse.storage.files import exists, join_path, list_names, qualified
+from tillhouse.storage.files import exists, join_path, list_names, make_folder, qualified
 from tillhouse.storage.scratch import run_folder
 from tillhouse.transform.zone import TransformedZone
 from tillhouse.warehouse.derived import DERIVATIONS
@@ -131,13 +131,14 @@ class Warehouse:
 
     def _create(self, table: str) -> None:
         by_day, folder = self._is_kept_by_day(table), self._folder(table, table)
+        make_folder(self.spark, folder)
         layout = f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({DAY})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({TABLES[table].schema.toDDL()}) "
             f"USING PARQUET {layout if by_day else ''} LOCATION ?",
             [self.name_of(table), folder],
         )
-        if by_day and exists(self.spark, folder):
+        if by_day:
             self.spark.catalog.recoverPartitions(self.name_of(table))
 
     def _is_kept_by_day(self, table: str) -> bool:
