@@ -6,7 +6,7 @@ from uuid import uuid4
 
 import pytest
 
-from tests.helpers import nanos, rows_of, write_raw
+from tests.helpers import at, nanos, raw, rows_of, write_raw
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
 from tillhouse.streaming.clicks import ClickFacts
@@ -72,6 +72,22 @@ def test_only_the_named_months_of_sessions_are_reloaded(spark, tmp_path):
     assert rows_of(sessions, "date_key", "load_number") == [(20240101, 1), (20240201, 2)]
 
 
+def test_a_delivery_without_an_id_is_not_added(spark, tmp_path):
+    orders = [(order, 7, "2024-01-01", "Pending") for order in (1, None)]
+    stored = update(spark, tmp_path, "deliveries", "orders", orders, "fact_orders", "monday")
+    assert rows_of(stored, "order_id", "order_date", "net_amount") == [(1, at("2024-01-01"), None)]
+
+
+def test_a_database_extract_can_be_fingerprinted(spark, tmp_path):
+    url, result = f"jdbc:derby:memory:shop{uuid4().hex};create=true", str(tmp_path / "result")
+    orders = [(1, 7, "", status) for status in ("Größe ", "Größe ", "", None)]
+    raw(spark, "orders", orders).coalesce(1).write.jdbc(url, "orders")
+    options = ["--fingerprint", "--save-to", result]
+    main(["extract", "database", url, str(tmp_path / "raw"), "orders", *options])
+    statuses = spark.read.parquet(result).where("column_name = 'order_status'")
+    assert rows_of(statuses) == [("orders", "order_status", 4, 1, 2, 12)]
+
+
 def test_two_extracts_give_a_change_set(spark, tmp_path):
     for status in ("Pending", "Shipped"):
         write_raw(tmp_path / status, "orders", [(1, 7, "2024-01-01", status)])

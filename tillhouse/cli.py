@@ -6,7 +6,7 @@ import inspect
 import logging
 import os
 from argparse import ArgumentParser, BooleanOptionalAction
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import commands as updates
 from tillhouse.jobs import JOBS
+from tillhouse.operators.profile import column_fingerprint, count_rows, for_each_table
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.session import build_session
 from tillhouse.shop import Shop
@@ -31,11 +32,14 @@ from tillhouse.streaming.events import EventTables
 from tillhouse.streaming.stock import CurrentStock
 from tillhouse.streaming.visits import CartVisits
 
+SHOWN_ROWS = 70
+
 UPDATES = {
     "order_totals": updates.merge_order_lines,
     "shipments": updates.merge_shipments,
     "sites": updates.extend_sites,
     "sessions": updates.reload_sessions,
+    "deliveries": updates.append_delivery,
     "changes": updates.capture_changes,
 }
 
@@ -66,10 +70,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    command, save_to = options.pop("command"), options.pop("save_to", None)
+    command, save_to = options.pop("command"), options.pop("save_to")
     result = command(SparkSession.getActiveSession() or build_session(), **options)
-    if isinstance(result, DataFrame):
-        (replace_folder(result, save_to) if save_to else result).show(truncate=40)
+    if isinstance(result, Mapping):
+        result = count_rows(row_count=result)
+    (replace_folder(result, save_to) if save_to else result).show(SHOWN_ROWS, truncate=40)
 
 
 def build_parser() -> ArgumentParser:
@@ -89,11 +94,12 @@ def build_parser() -> ArgumentParser:
     _add(commands, "refresh", refresh_warehouse)
 
     jobs = group("run", "Run one batch job on a folder of raw tables or on a lake.", "JOB")
+    for name, job in JOBS.items():
+        _add(jobs, name, job)
+
     tables = group("update", "Work one delivery into a stored table.", "TABLE")
-    for members, functions in ((jobs, JOBS), (tables, UPDATES)):
-        for name, function in functions.items():
-            member = _add(members, name, function)
-            member.add_argument("--save-to", help="replace this folder with the result")
+    for name, update in UPDATES.items():
+        _add(tables, name, update)
 
     streams = group("stream", "Keep a table current as raw files land.", "JOB")
     for name, job in STREAMS.items():
@@ -112,6 +118,7 @@ def _add(
     summary = description.splitlines()[0].replace("%", "%%")
     parser = commands.add_parser(name, help=summary, description=description)
     parser.set_defaults(command=command or function)
+    parser.add_argument("--save-to", help="replace this folder with the result that is shown")
     for parameter in inspect.signature(function).parameters.values():
         kind = _ARGUMENT_KINDS.get(parameter.annotation)
         if kind is None:
@@ -132,28 +139,35 @@ def _extract_database(
     user: str | None = None,
     password_variable: str | None = None,
     connections: int = 8,
-) -> None:
+    fingerprint: bool = False,
+) -> DataFrame:
     """Copy whole tables from the database at a JDBC URL to `<raw_dir>/<table>`.
 
-    The password is read from the environment variable that --password-variable names.
+    The password is read from the environment variable that --password-variable names. With
+    --fingerprint, every landed column is measured, for a comparison with the source.
     """
     login = {"user": user, "password": password_variable and os.environ[password_variable]}
     options = {key: value for key, value in login.items() if value is not None}
-    land_tables(spark, Database(url, options, connections), tables, raw_dir)
+    landed = land_tables(spark, Database(url, options, connections), tables, raw_dir)
+    if fingerprint:
+        return for_each_table(landed, column_fingerprint)
+    return count_rows(row_count=landed)
 
 
 def _run_stream(
-    job: Callable,
+    kind: type,
     spark: SparkSession,
     landing_dir: str,
     interval: str | None,
     data_dir: str | None = None,
     **settings,
-) -> None:
+) -> DataFrame:
     if data_dir:
         settings["campaigns"] = lambda: Shop(spark, data_dir).cleaned("campaigns")
-    started = job(spark, **settings).start(Landing(landing_dir, interval))
-    queries = started if isinstance(started, list) else [started]
+    job = kind(spark, **settings)
+    started = job.start(Landing(landing_dir, interval))
+    queries = started if kind is EventTables else [started]
     # Polled in turn, so that the failure of any query ends the command.
     while queries:
         queries = [query for query in queries if not query.awaitTermination(1)]
+    return job.daily_summary() if kind is EventTables else job.read()

@@ -15,6 +15,8 @@ from tillhouse.sources.schemas import raw_columns
 from tillhouse.transform.activity import clean_web_sessions
 from tillhouse.transform.calendar import build_calendar, with_date_key
 from tillhouse.transform.shipments import clean_shipments
+from tillhouse.warehouse.deliveries import DeliveredTable
+from tillhouse.warehouse.model import TABLES
 
 
 def merge_order_lines(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
@@ -52,6 +54,20 @@ def reload_sessions(
     return table.read()
 
 
+def append_delivery(
+    spark: SparkSession, delivery: str, folder: str, table: str, name: str
+) -> DataFrame:
+    """Add a named delivery with drifted columns to a folder shaped like a warehouse table.
+
+    Columns match by name, and rows without the table's primary key go to a quarantine.
+    """
+    target = TABLES[table]
+    required = [target.primary_key] if target.primary_key else []
+    stored = DeliveredTable(spark, folder, target.schema, required)
+    stored.append(name, spark.read.parquet(delivery))
+    return stored.read()
+
+
 def capture_changes(spark: SparkSession, table: str, old: str, new: str, folder: str) -> DataFrame:
     """Store what differs between two full extracts of a raw table, by its first id column."""
     before, after = (read_extract(spark, table, path) for path in (old, new))

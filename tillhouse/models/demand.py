@@ -27,11 +27,15 @@ def forecast_demand(
     The forecast goes top-down: the shop's expected units on a day, times the category's recent
     share. A category with a short or thin history thus borrows the pattern of the whole shop.
     """
-    sold = lines.where(F.col("date_key").isNotNull() & (F.col("quantity") > 0))
+    sold = (
+        lines.where(F.col("date_key").isNotNull() & (F.col("quantity") > 0))
+        .groupBy("product_id", days_before(start, "order_date").alias("age"))
+        .agg(F.sum("quantity").alias("units"))
+    )
     daily = materialize(
         lookup(sold, categories, ["product_id"])
-        .groupBy("category", days_before(start, "order_date").alias("age"))
-        .agg(F.sum("quantity").alias("units"))
+        .groupBy("category", "age")
+        .agg(F.sum("units").alias("units"))
     )
     history = daily.where(F.col("age") > 0)
     # One number per calendar day, whatever the size of the shop.

@@ -37,10 +37,11 @@ def surplus_copies(rows: DataFrame) -> DataFrame:
 
 def surplus_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """The rows that `keep_smallest` leaves out, each as often as it is left out."""
-    repeated = _count_copies(rows.select(*keys)).where(F.col(_COPIES) > 1)
-    counted = _count_copies(lookup(rows, repeated, keys, "left_semi", match_nulls=True))
-    kept = keep_smallest(counted, keys, order_by).withColumn(_COPIES, F.lit(-1))
-    balance = counted.unionByName(kept).groupBy(rows.columns).agg(F.sum(_COPIES).alias(_COPIES))
+    counted = _count_copies(rows)
+    repeated = counted.groupBy(*keys).agg(F.sum(_COPIES).alias("_rows")).where(F.col("_rows") > 1)
+    rivals = lookup(counted, repeated, keys, "left_semi", match_nulls=True)
+    kept = keep_smallest(rivals, keys, order_by).withColumn(_COPIES, F.lit(-1))
+    balance = rivals.unionByName(kept).groupBy(rows.columns).agg(F.sum(_COPIES).alias(_COPIES))
     return _repeat(balance)
 
 

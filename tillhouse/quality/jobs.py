@@ -34,7 +34,9 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which rows that share a primary key disagree, to choose how to merge them."""
-    tables = Shop(spark, data_dir).tables(_KEYS, keyed=True)
+    shop = Shop(spark, data_dir)
+    shop.pin("order_items")
+    tables = shop.tables(_KEYS, keyed=True)
     return stack_named(_apply(constraints.key_conflicts, tables, _KEYS))
 
 

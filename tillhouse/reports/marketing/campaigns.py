@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ratio, sum_or_zero
+from tillhouse.functions.columns import ratio
 from tillhouse.functions.money import from_cents, sum_cents
-from tillhouse.functions.times import plus_seconds, start_of_day, utc_day, utc_month
+from tillhouse.functions.times import plus_seconds, start_of_day, utc_day
 from tillhouse.operators.dedup import keep_smallest
 from tillhouse.operators.frames import stack, stack_named
 from tillhouse.operators.joins import lookup
@@ -37,32 +37,23 @@ def campaign_runs(campaigns: DataFrame) -> DataFrame:
 
 def monthly_clicks(clicks: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per month, campaign and platform: clicks, customers, and clicks while the campaign ran."""
-    group = ["month_start", "campaign_id", "ad_platform"]
-    clicks = clicks.withColumn("month_start", utc_month("click_timestamp"))
-    daily = clicks.groupBy(*group, utc_day("click_timestamp").alias("day")).count()
-    starts = campaigns.groupBy("campaign_id", utc_day("campaign_start_date").alias("day")).agg(
-        F.max(utc_day("campaign_end_date")).alias("last_day")
+    # A campaign keeps one span per start day, however often it is repeated.
+    spans = (
+        campaigns.groupBy("campaign_id", utc_day("campaign_start_date").alias("first"))
+        .agg(F.max(utc_day("campaign_end_date")).alias("last"))
+        .groupBy("campaign_id")
+        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-
-    # Both sides are down to days, so a window's size doesn't depend on a campaign's popularity.
-    campaign = Window.partitionBy("campaign_id")
-    dated_end = F.when(F.col("day").isNotNull(), F.col("last_day"))
-    is_start = F.col("count").isNull()
-    timeline = stack([daily, starts]).withColumns(
-        {
-            "running": F.max(dated_end).over(campaign.orderBy("day")) >= F.col("day"),
-            "known": F.max(is_start).over(campaign),
-        }
-    )
-    reach = clicks.groupBy(*group).agg(F.count_distinct("customer_id").alias("customers"))
+    in_run = F.exists("spans", lambda span: F.col("day").between(span["first"], span["last"]))
     return (
-        stack([timeline.where(~is_start), reach])
-        .groupBy(*group)
+        lookup(clicks.withColumn("day", utc_day("click_timestamp")), spans, ["campaign_id"])
+        .withColumns({"in_run": in_run, "is_known": F.col("spans").isNotNull()})
+        .groupBy(F.trunc("day", "month").alias("month_start"), "campaign_id", "ad_platform")
         .agg(
-            F.sum("count").alias("click_count"),
-            F.sum("customers").alias("customer_count"),
-            F.max("known").alias("known_campaign"),
-            sum_or_zero(F.when(F.col("running"), F.col("count"))).alias("clicks_in_run"),
+            F.count("*").alias("click_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.max("is_known").alias("known_campaign"),
+            F.count_if("in_run").alias("clicks_in_run"),
         )
     )
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
@@ -45,10 +46,11 @@ class CartVisits(StreamingJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        period = self._period("visit_start")
-        self._pieces.merge(
-            rows, lambda visits: join_visits(visits, self.gap_seconds, period), batch
-        )
+        def join_within_periods(visits: DataFrame) -> DataFrame:
+            placed = visits.withColumn("period", self._period("visit_start"))
+            return join_visits(placed, self.gap_seconds, "period").drop("period")
+
+        self._pieces.merge(rows, join_within_periods, batch)
 
     def read(self) -> DataFrame:
         """One row per visit; only the pieces near a partition border need to be joined."""
@@ -59,26 +61,26 @@ class CartVisits(StreamingJob):
         return pieces.where(earliest == latest).unionByName(at_border)
 
 
-def join_visits(visits: DataFrame, gap_seconds: int, *apart_by: Column) -> DataFrame:
+def join_visits(visits: DataFrame, gap_seconds: int, *apart_by: str) -> DataFrame:
     """Join a customer's visits that overlap or lie at most `gap_seconds` apart.
 
-    Visits that differ in an `apart_by` expression of their start stay separate.
+    Visits that differ in an `apart_by` column stay separate.
     """
+    keys = ["customer_id", *apart_by]
     # Visits that start in one gap-long slot always belong together. Joining those first is a plain
     # aggregate, and leaves the window one row per slot, however busy the customer is.
-    slots = _unite(visits, time_slot("visit_start", gap_seconds), *apart_by)
-    in_order = Window.partitionBy("customer_id", *apart_by).orderBy("visit_start")
+    slots = _unite(visits.withColumn("_visit", time_slot("visit_start", gap_seconds)), keys)
+    in_order = Window.partitionBy(*keys).orderBy("visit_start")
     ended = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = slots.withColumn(
-        "_is_first", is_true(seconds_between(ended, "visit_start") > gap_seconds)
-    ).withColumn("_visit", F.count_if("_is_first").over(in_order))
-    return _unite(numbered, F.col("_visit"), *apart_by)
+    marked = slots.withColumn("_is_first", seconds_between(ended, "visit_start") > gap_seconds)
+    return _unite(marked.withColumn("_visit", F.count_if("_is_first").over(in_order)), keys)
 
 
-def _unite(visits: DataFrame, *groups: Column) -> DataFrame:
-    united = visits.groupBy("customer_id", *groups).agg(
+def _unite(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make one visit of those that share the keys and their `_visit` number."""
+    united = visits.groupBy(*keys, "_visit").agg(
         F.min("visit_start").alias("visit_start"),
         F.max("visit_end").alias("visit_end"),
         *[F.sum(name).alias(name) for name in _COUNTS],
     )
-    return united.select("customer_id", "visit_start", "visit_end", *_COUNTS)
+    return united.drop("_visit")
