@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import assert_same, at, expected, frame, raw, rows_of
+from tests.helpers import assert_same, at, expected, frame, raw, rows_of, write_raw
 from tillhouse.shop import Shop
 from tillhouse.transform import calendar, catalogue, customers, jobs, marketing, sales, shipments
 
@@ -166,3 +166,11 @@ def test_a_second_run_leaves_the_same_rows(spark, shops, tmp_path):
     for _ in range(2):
         summary = jobs.transform_all_tables(spark, shops["awkward"], str(tmp_path))
     assert_same(summary, expected("transform_all_tables", shops["awkward"]))
+
+
+def test_a_cleaned_table_never_replaces_its_own_input(spark, tmp_path):
+    staged = tmp_path / "inventory_logs/0.parquet"
+    write_raw(staged, "inventory_logs", [(1, "North", 5, "2024-01-01")])
+    with pytest.raises(ValueError, match="its own input"):
+        jobs.inventory_clean(spark, str(tmp_path), f"file:{tmp_path}/")
+    assert staged.exists()

@@ -86,6 +86,9 @@ def test_deliveries_append_once_and_keep_their_rejects(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "Aston"), (1, None)]
     ((delivery, content),) = rows_of(table.rejected())
     assert (delivery, json.loads(content)) == ("monday", {"town": "Bray", "id": 2.5})
+    for name in ("", "..", "_hidden", "a/../.."):
+        with pytest.raises(ValueError, match="can't name"):
+            table.append(name, drifted)
 
 
 class Stopped(Exception):

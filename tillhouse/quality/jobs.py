@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import stack_named
 from tillhouse.operators.profile import for_each_table
 from tillhouse.plans.steps import side_by_side
-from tillhouse.quality import audit, constraints, coverage, reconcile
+from tillhouse.quality import audit, constraints, coverage, labels, reconcile
 from tillhouse.shop import Shop
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.storage.scratch import run_folder
@@ -68,6 +68,12 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named(_apply(constraints.length_violations, tables, _LIMITS))
 
 
+def check_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw labels, such as categories and carriers, that are rarer spellings of another one."""
+    raw = side_by_side(spark, Shop(spark, data_dir).raw, labels.LABEL_COLUMNS)
+    return labels.variants(stack_named(_apply(labels.spellings, raw, labels.LABEL_COLUMNS)))
+
+
 def rejected_rows_audit(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,9 @@ from tillhouse.functions.text import fold_label
 from tillhouse.functions.times import utc_day, utc_month
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import ordered_window, running_sum
 from tillhouse.storage.scratch import materialize
+from tillhouse.transform.sales import CANCELLED
 from tillhouse.transform.shipments import DELIVERED, SHIPPED
 
 
@@ -48,6 +50,31 @@ def milestones(orders: DataFrame, shipments: DataFrame, returns: DataFrame) -> D
     )
 
 
+def daily_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per day on which orders were placed or first dispatched, those still waiting at its end.
+
+    Cancelled orders never wait, and a dispatch dated before its order counts on the order's day.
+    """
+    dispatches = (
+        shipments.where(F.col("shipment_status").isin(SHIPPED, DELIVERED))
+        .groupBy("order_id")
+        .agg(F.min(utc_day("shipment_date")).alias("sent"))
+    )
+    placed_on = utc_day("order_date")
+    left_on = F.when(F.col("sent").isNotNull(), F.greatest("sent", placed_on))
+    days = (
+        orders.where(F.col("order_status") != CANCELLED)
+        .join(dispatches, "order_id", "left")
+        .select(placed_on.alias("placed"), left_on.alias("dispatched"))
+        .unpivot([], ["placed", "dispatched"], "step", "backlog_day")
+        .dropna()
+        .groupBy("backlog_day")
+        .agg(*[F.count_if(F.col("step") == step).alias(step) for step in ("placed", "dispatched")])
+    )
+    waiting = running_sum(F.col("placed") - F.col("dispatched"))
+    return ordered_window(days, [], ["backlog_day"], waiting=waiting)
+
+
 def carrier_months(shipments: DataFrame) -> DataFrame:
     """Per carrier and month of dispatch: deliveries, late ones and days in transit."""
     # The percentile keeps one counter per distinct duration, and durations are whole days.

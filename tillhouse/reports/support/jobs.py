@@ -19,6 +19,12 @@ def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.milestones(shop.order_headers(), shop.cleaned("shipments"), returns)
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders were placed, dispatched and left waiting on each day."""
+    shop = Shop(spark, data_dir)
+    return fulfilment.daily_backlog(shop.order_headers(), shop.cleaned("shipments"))
+
+
 def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers compared month by month on days in transit and late deliveries."""
     return fulfilment.carrier_months(Shop(spark, data_dir).cleaned("shipments"))
@@ -36,6 +42,12 @@ def product_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_scores(shop.raw("reviews"), shop.cleaned("products"))
 
 
+def verified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reviews come from customers who had ordered the product before."""
+    shop = Shop(spark, data_dir)
+    return reviews.with_purchase_check(shop.cleaned("reviews"), shop.purchases())
+
+
 def review_complaint_terms(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The words that most mark negative reviews in each product category."""
     shop = Shop(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ratio
+from tillhouse.functions.columns import is_true, ratio
 from tillhouse.functions.text import fold_label, words
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import lookup
@@ -32,6 +32,16 @@ def review_scores(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def with_purchase_check(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each cleaned review's last edit, and whether its author had ordered the product by then."""
+    author = ["customer_id", "product_id"]
+    edits = reviews.select("review_id", *author, "review_date", "rating")
+    last_edits = keep_greatest(edits.dropna(subset=["review_id"]), ["review_id"], ["review_date"])
+    bought = purchases.groupBy(*author).agg(F.min("order_date").alias("first_ordered"))
+    is_verified = is_true(F.col("first_ordered") <= F.col("review_date"))
+    return lookup(last_edits, bought, author).withColumn("is_verified", is_verified)
+
+
 def complaint_terms(
     reviews: DataFrame, categories: DataFrame, count: int = 20, min_negative: int = 3
 ) -> DataFrame:

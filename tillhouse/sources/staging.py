@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tillhouse.plans.steps import Progress
 from tillhouse.sources.raw import raw_path, read_as_stored
 from tillhouse.sources.schemas import RAW_SCHEMAS
-from tillhouse.storage.files import join_path, qualified
+from tillhouse.storage.files import is_same_place, join_path
 from tillhouse.storage.parquet import replace_folder
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def stage_tables(
     def stage(table: str) -> None:
         source = raw_path(spark, extracts_dir, table)
         # Replacing a folder with itself would destroy it.
-        if qualified(spark, source) != qualified(spark, folders[table]):
+        if not is_same_place(spark, source, folders[table]):
             replace_folder(read_as_stored(spark, table, source), folders[table])
         logger.info("staged %s at %s", table, folders[table])
 

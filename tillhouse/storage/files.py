@@ -13,11 +13,16 @@ def join_path(folder: str, *names: str) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, so that two spellings of one place compare equal."""
+    """The path as a full URI."""
     file_system, target = _resolve(spark, path)
     return file_system.makeQualified(target).toString()
 
 
+def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are spellings of one place."""
+    return qualified(spark, first) == qualified(spark, second)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = _resolve(spark, path)

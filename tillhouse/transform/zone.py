@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.profile import count_rows
 from tillhouse.plans.steps import Progress, side_by_side
-from tillhouse.sources.raw import read_raw
-from tillhouse.storage.files import join_path, qualified
+from tillhouse.sources.raw import raw_path, read_extract, read_raw
+from tillhouse.storage.files import is_same_place, join_path
 from tillhouse.storage.parquet import is_complete, replace_folder
 from tillhouse.transform.calendar import build_calendar, read_calendar, with_date_key
 from tillhouse.transform.tables import BUILDS_ON, CLEAN_TABLES
@@ -44,7 +44,7 @@ class TransformedZone:
         """The zone's calendar: a copy of the named one, else its own, else a generated one."""
         own = join_path(self.folder, CALENDAR)
         source = self.calendar_dir or own
-        if qualified(self.spark, source) != qualified(self.spark, own):
+        if not is_same_place(self.spark, source, own):
             return self.store(CALENDAR, read_calendar(self.spark, source))
         if self.calendar_dir or is_complete(self.spark, own):
             return read_calendar(self.spark, own)
@@ -71,7 +71,10 @@ class TransformedZone:
 
         def clean(table: str) -> None:
             recipe = CLEAN_TABLES[table]
-            rows = recipe.build(read_raw(self.spark, raw_dir, table), self.read, as_of)
+            source = raw_path(self.spark, raw_dir, table)
+            if is_same_place(self.spark, source, join_path(self.folder, table)):
+                raise ValueError(f"the cleaned table would replace its own input, {source}")
+            rows = recipe.build(read_extract(self.spark, table, source), self.read, as_of)
             if recipe.dated_by:
                 rows = with_date_key(rows, recipe.dated_by, calendar)
             self.store(table, rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ class DeliveredTable:
 
         A delivery that is loaded again under the same name replaces itself.
         """
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+            raise ValueError(f"{name!r} can't name the folder of a delivery")
         differences = compare_schemas(delivery.schema, self.schema)
         logger.info("delivery %s: %s", name, differences)
         values = conversions(delivery, self.schema)
