@@ -42,7 +42,7 @@ class MonthlyTable:
                 raise ValueError(f"{month!r} is not a month of the form yyyy-MM")
         chosen = self._labelled(rows, load_number).where(F.col("month").isin(*months))
         self._write(chosen, "dynamic")
-        # A dynamic overwrite passes over months that no longer have any rows.
+        # A dynamic overwrite passes over those of the given months that no longer have any rows.
         filled = {month for (month,) in chosen.select("month").distinct().collect()}
         for month in set(months) - filled:
             emptied = chosen.drop("month").limit(0)

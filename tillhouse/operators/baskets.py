@@ -138,6 +138,7 @@ def _meet(members: DataFrame, others: DataFrame, block_size: int) -> DataFrame:
 def _add_set_aside(met: DataFrame, aside: DataFrame, bulk: DataFrame, min_count: int) -> DataFrame:
     """Complete the counts: look for each item in the baskets that only its partner set aside."""
     for side in ("item", "partner"):
+        # A list holds `MAX_SET_ASIDE` baskets at most.
         lists = aside.groupBy(F.col("item").alias(side)).agg(
             F.collect_list("basket").alias("_list")
         )
