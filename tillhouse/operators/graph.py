@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
@@ -34,10 +32,9 @@ def basket_page_rank(
 ) -> DataFrame:
     """Each `item`'s PageRank `score`, two items being linked once per basket that holds both.
 
-    `shared` comes from `shared_baskets` and should be stored. Links run both ways, which makes the
-    PageRank equation symmetric, so conjugate gradients solve it in far fewer steps than the usual
-    iteration. The form of Chronopoulos and Gear (1989) needs one pass and one sum per step. It
-    ends once the residual proves every score to be within the relative `tolerance`.
+    `shared` comes from `shared_baskets` and should be stored. Chebyshev weights cut the iteration
+    to some twenty steps, whatever the size of the graph. It ends once the residual proves every
+    score to be within the relative `tolerance`.
     """
     items = materialize(
         shared.groupBy("item").agg(
@@ -48,69 +45,51 @@ def basket_page_rank(
     if not count:
         return items.select("item", F.lit(0.0).alias("score"))
 
-    # Scores are kept at a mean of 1. They start in proportion to the weights, which flowing along
-    # the links leaves unchanged, so their residual is known.
-    start = F.col("weight") / mean_weight
-    state = items.withColumns({"score": start, "residual": (1 - damping) * (1 - start)})
-    state = state.withColumns({"direction": F.lit(0.0), "effect": F.lit(0.0)})
-    residual = F.col("residual")
-    response = residual - damping * F.col("inflow")
-    last_size, stride = math.inf, 1.0
-    for _ in range(MAX_RANK_STEPS):
-        state = materialize(_with_inflow(state, shared, residual))
-        size, curvature, error = state.agg(
-            F.sum(residual * residual / F.col("weight")),
-            F.sum(residual * response / F.col("weight")),
-            _error_bound(damping, mean_weight),
-        ).first()
-        if error <= tolerance:
-            return state.select("item", ((F.col("score") + residual) / count).alias("score"))
-        memory = size / last_size
-        last_size, stride = size, size / (curvature - memory * size / stride)
-        direction = residual + memory * F.col("direction")
-        effect = response + memory * F.col("effect")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "effect": effect,
-                "score": F.col("score") + stride * direction,
-                "residual": residual - stride * effect,
-            }
-        ).drop("inflow")
+    # Scores are kept at a mean of 1. A share by weight is already close to the solution.
+    guess = (1 - damping) + damping * F.col("weight") / mean_weight
+    state = items.withColumns({"score": guess, "earlier": guess})
+    boost = 1.0
+    for step in range(MAX_RANK_STEPS):
+        state = materialize(_with_target(state, shared, damping))
+        if _error_bound(state, damping, mean_weight) <= tolerance:
+            return state.select("item", (F.col("target") / count).alias("score"))
+        score = F.col("earlier") + boost * (F.col("target") - F.col("earlier"))
+        state = state.withColumns({"score": score, "earlier": F.col("score")}).drop("target")
+        boost = 1 / (1 - damping**2 * (boost / 4 if step else 1 / 2))
     raise RuntimeError(f"the ranks did not settle within {MAX_RANK_STEPS} steps")
 
 
-def _with_inflow(items: DataFrame, shared: DataFrame, amount: Column) -> DataFrame:
-    """Add the `inflow` that each item gets when all spread their `amount` over their links.
+def _with_target(state: DataFrame, shared: DataFrame, damping: float) -> DataFrame:
+    """Add `target`, the score after one plain PageRank step.
 
-    The links are never built. The amounts flow into the baskets and back, less each item's own
-    share, which is linear in the rows however large a basket is.
+    The links are never built. Rank flows from the items into their baskets and back, less each
+    item's own share, which is linear in the rows however large a basket is.
     """
-    share = amount / F.col("weight")
+    share = F.col("score") / F.col("weight")
     members = shared.select("basket", "item")
     pools = (
-        lookup(members, items.select("item", share.alias("share")), ["item"], "inner")
+        lookup(members, state.select("item", share.alias("share")), ["item"], "inner")
         .groupBy("basket")
         .agg(F.sum("share").alias("inflow"))
     )
     received = lookup(members, pools, ["basket"], "inner").drop("basket")
-    own = items.withColumn("inflow", -F.col("baskets") * share)
-    kept = [F.max(name).alias(name) for name in items.columns if name != "item"]
-    return stack([own, received]).groupBy("item").agg(*kept, F.sum("inflow").alias("inflow"))
+    own = state.withColumn("inflow", -F.col("baskets") * share)
+    kept = [F.max(name).alias(name) for name in state.columns if name != "item"]
+    target = (1 - damping) + damping * F.sum("inflow")
+    return stack([own, received]).groupBy("item").agg(*kept, target.alias("target"))
 
 
-def _error_bound(damping: float, mean_weight: float) -> Column:
-    """Aggregates to an upper bound on the relative error of any `score` plus its `residual`.
+def _error_bound(state: DataFrame, damping: float, mean_weight: float) -> float:
+    """An upper bound on the relative error of any score.
 
-    What remains of the residual after that addition is its damped inflow. Solving the PageRank
-    equation turns a residual of (1 - damping) times 1 into the scores, and one of (1 - damping)
-    times the weights into the weights. A residual below e times the sum of the two therefore
-    leaves an error below e times (score + weight).
+    Solving the PageRank equation turns a residual of (1 - damping) times 1 into the scores, and
+    one of (1 - damping) times the weights into the weights. A residual below e times the sum of
+    the two therefore leaves an error below e times (score + weight).
     """
     weight = F.col("weight") / mean_weight
-    remaining = damping * F.abs("inflow") / ((1 - damping) * (1 + weight))
-    stretch = 1 + weight / F.greatest(F.col("score") + F.col("residual"), F.lit(1 - damping))
-    return F.max(remaining) * F.max(stretch)
+    residual = F.abs(F.col("target") - F.col("score")) / ((1 - damping) * (1 + weight))
+    stretch = 1 + weight / F.greatest("target", F.lit(1 - damping))
+    return state.agg(F.max(residual) * F.max(stretch)).first()[0]
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
