@@ -170,11 +170,13 @@ def test_lists_are_the_exact_top_of_all_products(spark):
 
     def score(owned: set, product: int) -> float:
         share = len(buyers_of[product]) / len(past)
+        overlaps = [
+            (len(buyers_of[own] & buyers_of[product]), len(buyers_of[own])) for own in owned
+        ]
         uplifts = [
-            (len(buyers_of[own] & buyers_of[product]) - len(buyers_of[own]) * share)
-            / (len(buyers_of[own]) + recommendations.IMAGINED_BUYERS)
-            for own in owned
-            if len(buyers_of[own] & buyers_of[product]) >= recommendations.MIN_SHARED_BUYERS
+            (both - total * share - math.sqrt(both)) / (total + recommendations.IMAGINED_BUYERS)
+            for both, total in overlaps
+            if both >= recommendations.MIN_SHARED_BUYERS
         ]
         return share + math.fsum(round(u, 7) for u in uplifts if u >= recommendations.MIN_UPLIFT)
 

@@ -74,7 +74,8 @@ def _uplifts(owned: DataFrame, products: DataFrame) -> DataFrame:
     both_ways = pairs.union(pairs.select("partner", "item", "together"))
     sized = lookup(both_ways, products.select("item", "buyers"), ["item"])
     sized = lookup(sized, products.select(F.col("item").alias("partner"), "share"), ["partner"])
-    by_chance = F.col("buyers") * F.col("share")
+    # Chance explains what the partner's popularity predicts, and one standard error on top.
+    by_chance = F.col("buyers") * F.col("share") + F.sqrt("together")
     uplift = (F.col("together") - by_chance) / (F.col("buyers") + IMAGINED_BUYERS)
     # As decimals, uplifts sum to the same score in any order, so ties break alike on every run.
     return sized.where(uplift >= MIN_UPLIFT).select(
