@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Workspace, materialize
 
 MAX_RANK_STEPS = 200
 
@@ -21,10 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "component")
+    with Workspace() as workspace:
+        edges = workspace.store("edges", edges.where(F.col("high") != F.col("low")).distinct())
+        while not _only_stars(edges):
+            edges = workspace.store("edges", _large_star(edges))
+            edges = workspace.store("edges", _small_star(edges))
+        return materialize(edges.toDF("node", "component"))
 
 
 def basket_page_rank(

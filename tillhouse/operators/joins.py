@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(
     facts: DataFrame,
@@ -35,3 +37,12 @@ def lookup(
     ]
     matches.append(F.hash(*twins) == F.hash(*twins.values()))
     return facts.join(dimension.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for a broadcast, if a count shows that it is small.
+
+    Spark's own threshold ignores the other side of the join. This is for joins in which the other
+    side is very costly to shuffle; a larger table is left to the usual shuffle join.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -94,14 +94,10 @@ def ordered_window(
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
     local = sliced.withColumns({name: m.within(in_slice) for name, m in measures.items()})
 
-    # A single file is a single slice, which has nothing to carry.
-    carry = dict.fromkeys(measures, F.lit(None))
-    if len(sliced.inputFiles()) > 1:
-        # At most two rows per shuffle partition, however large the table is.
-        carries = F.broadcast(_carries(sliced, keys, order_by, measures))
-        local = lookup(local, carries, [_SLICE, *keys], match_nulls=True)
-        carry = {name: F.col("_carry")[name] for name in measures}
-    combined = {name: m.combine(F.col(name), carry[name]) for name, m in measures.items()}
+    # At most two rows per shuffle partition, however large the table is.
+    carries = F.broadcast(_carries(sliced, keys, order_by, measures))
+    local = lookup(local, carries, [_SLICE, *keys], match_nulls=True)
+    combined = {name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
     return local.withColumns(combined).drop(_SLICE, _EVERYTHING, "_carry")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -78,6 +80,18 @@ def new_disposable_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder under `parent` and remove it when the block ends."""
+    folder = new_disposable_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, target = _resolve(spark, folder)
+        file_system.delete(target, True)
+        file_system.cancelDeleteOnExit(target)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.storage.files import exists, join_path
 
 
-def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
+def replace_folder(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Replace a Parquet folder with `rows` and return the stored table.
 
     Every task writes its own files; the output is never funnelled into a single file.
     """
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.files import join_path, new_disposable_folder
+from tillhouse.storage.files import join_path, new_disposable_folder, temporary_folder
 from tillhouse.storage.parquet import replace_folder
 
 
@@ -35,5 +36,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     the copy is columnar and has a known size, which the joins that follow are planned with.
     """
     spark = rows.sparkSession
-    folder = new_disposable_folder(spark, join_path(shared_folder(spark), "tillhouse", "scratch"))
-    return replace_folder(rows, folder)
+    return replace_folder(rows, new_disposable_folder(spark, _scratch_folder(spark)))
+
+
+class Workspace(ExitStack):
+    """Intermediate tables in the shared folder that are removed when the `with` block ends.
+
+    Whatever is to outlive the block has to be written elsewhere first, as `materialize` does.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._copies: dict[str, ExitStack] = {}
+
+    def store(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Like `materialize`. The last table of that name is removed once the new one is whole."""
+        spark, copy = rows.sparkSession, self.enter_context(ExitStack())
+        folder = copy.enter_context(temporary_folder(spark, _scratch_folder(spark)))
+        stored = replace_folder(rows, folder, **options)
+        if name in self._copies:
+            self._copies[name].close()
+        self._copies[name] = copy
+        return stored
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return join_path(shared_folder(spark), "tillhouse", "scratch")
