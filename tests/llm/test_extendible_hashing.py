@@ -54,7 +54,8 @@ def test_the_directory_is_the_one_that_single_inserts_build(spark, tmp_path):
 def copies():
     """Documents of which a third have one text, and others differ in blanks or case alone."""
     random = Random(2)
-    texts = [prose(random, 10) for _ in range(80)] + ["a b", "a  b", "A b", "é", "é", "", None]
+    texts = [prose(random, 10) for _ in range(80)]
+    texts += ["a b", "a  b", "A b", "\u00e9", "e\u0301", "", None]
     rows = [(n, "the same" if n % 3 == 0 else random.choice(texts)) for n in range(-20, 600)]
     return [*rows, (700, "long " * 400_000), (701, "long " * 400_000), (702, "long " * 399_999)]
 

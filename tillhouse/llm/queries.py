@@ -6,16 +6,36 @@ The tables are `<name>.parquet`: `documents` (doc_id, text, lang, source), `labe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import find_copies
+from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.language import LanguageModel
+from tillhouse.llm.mixing import Mix, cyclic_weights
+from tillhouse.llm.neighbours import VectorIndex
+from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import ShardedCorpus
+from tillhouse.llm.tokens import Vocabulary
+from tillhouse.llm.toxicity import THRESHOLD, ToxicityModel
+from tillhouse.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import join_path
 from tillhouse.storage.scratch import run_folder
 
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+SOURCE_WEIGHTS = (5, 2, 1)
+VOCABULARY_FILE = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in a folder."""
@@ -44,3 +64,85 @@ def hash_shards(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     corpus.write(read_table(spark, data_dir, "documents"))
     stored = corpus.read().select("document.doc_id", "n_bytes", "shard")
     return lookup(stored, corpus.manifest(), ["shard"])
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, or else by how its URL resembles the ruled ones."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates at a Jaccard similarity of 0.8 on 5-word runs."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its spans by language. A quarter is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (_fold(4) == 2).alias("held_out")
+    found = LanguageModel.fit(docs.where(~held_out)).identify().alias("found")
+    return docs.select("doc_id", held_out, found).select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.size("found.spans").alias("n_spans"),
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and its offending spans. A fifth is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    found = toxicity_model(spark, data_dir).judge().alias("found")
+    return docs.select("doc_id", found).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("found.spans").alias("n_spans"),
+    )
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces in which all documents lie in sequences of 2048 tokens."""
+    return piece_digests(packed(read_table(spark, data_dir, "documents")))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten nearest among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that the mix of `planned_mix` takes from it."""
+    return planned_mix(read_table(spark, data_dir, "documents")).taken()
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from a folder's labelled documents, but for the fifth that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def planned_mix(docs: DataFrame) -> Mix:
+    """One and a half times the words of `docs` by `SOURCE_WEIGHTS`, no source more than twice."""
+    return Mix.plan(docs, cyclic_weights(SOURCE_WEIGHTS), share=1.5, max_repeats=2)
+
+
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`docs` packed with the `VOCABULARY_FILE` of a folder, by default that of TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return pack_documents(docs, Vocabulary(path, end_id=1, by_word=True))
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_offset"
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
