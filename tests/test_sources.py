@@ -10,8 +10,9 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, in_order, nanos, raw, rows_of
+from tests.helpers import assert_same, in_order, nanos, raw, rows_of, write_shop
 from tillhouse.sources import delimited, documents, jobs
 from tillhouse.sources.catalog import register_raw_tables
 from tillhouse.sources.raw import read_declared, read_raw
@@ -51,6 +52,15 @@ def test_database_tables_land_whole(spark, tmp_path):
     assert read_raw(spark, str(tmp_path), "returns").isEmpty()
 
 
+def test_an_outlying_id_does_not_unbalance_the_connections(spark):
+    url = f"jdbc:derby:memory:shop{uuid4().hex};create=true"
+    orders = [(key, 7, None, None) for key in [*range(2000), 10**15, -(2**63), None]]
+    raw(spark, "orders", orders).coalesce(1).write.jdbc(url, "orders")
+    rows = Database(url, connections=4).read(spark, "orders", "order_id")
+    sizes = [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == len(orders) and 400 < min(sizes) <= max(sizes) < 600
+
+
 def test_connection_settings_are_not_printed():
     # A made-up password.
     assert "hunter2" not in repr(
@@ -165,17 +175,51 @@ def test_nanosecond_timestamps_may_stand_where_text_is_declared(spark, tmp_path)
 
 
 @pytest.mark.parametrize("detectable", [True, False])
-def test_nanosecond_files_keep_their_own_columns_where_spark_can_detect_them(
-    spark, settings, tmp_path, detectable
-):
+def test_nanosecond_files_keep_their_own_columns(spark, settings, tmp_path, detectable):
     settings({"spark.sql.legacy.parquet.nanosAsLong": str(detectable)})
     columns = {"click_time": pa.array([-1], pa.timestamp("ns")), "keyword": ["lamp"]}
     pq.write_table(pa.table(columns), tmp_path / "ad_clicks.parquet")
     clicks = register_raw_tables(spark, str(tmp_path))["raw_ad_clicks"]
-    assert clicks.columns == (list(columns) if detectable else raw_columns("ad_clicks"))
+    assert clicks.columns == list(columns)
     assert rows_of(clicks, "click_time") == [(-1,)]
 
 
+@pytest.mark.parametrize("detectable", [True, False])
+@pytest.mark.parametrize("units", [("ns", "us"), ("us", "ns")])
+def test_files_with_different_time_units_are_refused(spark, settings, tmp_path, units, detectable):
+    settings({"spark.sql.legacy.parquet.nanosAsLong": str(detectable)})
+    (tmp_path / "ad_clicks").mkdir()
+    for number, unit in enumerate(units):
+        times = pa.array([datetime(2024, 5, 1)], pa.timestamp(unit))
+        pq.write_table(pa.table({"click_time": times}), tmp_path / f"ad_clicks/{number}.parquet")
+    with pytest.raises(ValueError, match="disagree on a column's type"):
+        read_raw(spark, str(tmp_path), "ad_clicks")
+
+
+def test_text_may_stand_for_nanoseconds_if_it_is_a_time(spark, tmp_path):
+    def read(**columns):
+        pq.write_table(pa.table(columns), tmp_path / "ad_clicks.parquet")
+        return rows_of(read_raw(spark, str(tmp_path), "ad_clicks"), "click_time")
+
+    times = ["-5", "2024-05-01T10:00:00", None]
+    assert read(click_time=times) == [(-5,), (nanos("2024-05-01 10:00"),), (None,)]
+    with pytest.raises(Exception, match="click_time is not a time"):
+        read(click_time=["yesterday"])
+    with pytest.raises(ValueError, match="lacks click_time"):
+        read(clicked_at=[1])
+
+
+def test_staging_keeps_a_column_that_only_a_later_file_has(spark, tmp_path):
+    extracts = write_shop(tmp_path / "extracts")
+    orders = tmp_path / "extracts/raw_orders.parquet"
+    orders.unlink()
+    orders.mkdir()
+    pq.write_table(pa.table({"order_id": [1]}), orders / "a.parquet")
+    pq.write_table(pa.table({"order_id": [2], "coupon": ["TEN"]}), orders / "b.parquet")
+    jobs.stage_raw_tables(spark, extracts, str(tmp_path / "staged"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "staged/orders"))) == [(1, None), (2, "TEN")]
+
+
 def test_extracts_with_other_types_are_converted(spark, tmp_path):
     columns = {"order_id": [1.0], "customer_id": [2], "order_date": [date(2024, 1, 2)]}
     pq.write_table(pa.table(columns), tmp_path / "orders.parquet")

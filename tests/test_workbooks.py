@@ -64,7 +64,7 @@ def test_all_sheets_of_all_workbooks_count_in_either_date_system(spark, tmp_path
     forward = [texts(*names), numbers(1, 5, 45292.5) + texts("soon") + numbers(10)]
     backward = [texts("note", *reversed(names)), texts("x") + numbers(10, 45293, 45292, 5, 2)]
     write_workbook(tmp_path / "a.xlsx", forward, [], backward)
-    write_workbook(tmp_path / "old/b.xlsx", forward, settings='<workbookPr date1904="1"/>')
+    write_workbook(tmp_path / "old/B.XLSX", forward, settings='<workbookPr date1904="1"/>')
     assert rows_of(read_workbooks(spark, str(tmp_path), "campaigns")) == [
         (1, 5, "2024-01-01 12:00:00", "soon", 10),
         (1, 5, "2028-01-02 12:00:00", "soon", 10),
@@ -77,7 +77,8 @@ def test_all_sheets_of_all_workbooks_count_in_either_date_system(spark, tmp_path
     [
         ([texts("activity_id"), numbers(1)], "lacks customer_id"),
         ([CART_HEADER, numbers(7.5)], "activity_id is not an integer: 7.5"),
-        ([CART_HEADER, '<c t="e"><v>#N/A</v></c>'], "activity_id is not an integer: #N/A"),
+        ([CART_HEADER, '<c t="e"><v>#N/A</v></c>'], "column 1 holds the error #N/A"),
+        ([CART_HEADER, numbers(1, 2, 3) + '<c t="e"><v>#N/A</v></c>'], "4 holds the error #N/A"),
         ([CART_HEADER, numbers(1, 2, 3) + texts("add", "noon")], "activity_time is not a time"),
     ],
 )

@@ -25,7 +25,7 @@ def register_raw_tables(
 
     def register(table: str) -> DataFrame:
         path = raw_path(spark, data_dir, table)
-        rows = read_as_stored(spark, table, path)
+        rows = read_as_stored(spark, path)
         if schema is None:
             rows.createOrReplaceTempView(f"raw_{table}")
         else:

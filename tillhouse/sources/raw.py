@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from tillhouse.functions.times import nanos_to_time, time_to_nanos, utc_text
+from tillhouse.functions.columns import converted_or_fail
+from tillhouse.functions.times import nanos_to_time, parse_time, time_to_nanos, utc_text
 from tillhouse.operators.conform import compare_schemas, conform, conversions
 from tillhouse.sources.schemas import EPOCH_NANOS, RAW_SCHEMAS, TIME_TEXT, raw_columns
 from tillhouse.storage.files import exists, join_path
 
 RAW_ZONE = "raw"
 _LAYOUTS = ("raw_{table}.parquet", "{table}.parquet", "{table}", RAW_ZONE + "/{table}")
+_NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
@@ -37,15 +40,17 @@ def read_extract(spark: SparkSession, table: str, path: str) -> DataFrame:
     """A Parquet extract of a raw table with the declared columns and types.
 
     Other types are converted after the scan: dataframe tools store an integer column that holds
-    nulls as doubles, and sources differ in how they deliver times. A missing column is an error,
-    except in the tables with nanosecond times, whose sources leave out what no row has.
+    nulls as doubles, and sources differ in how they deliver times. A missing column is an error.
+    Only the sources of the tables with nanosecond times leave out what no row has; there, the first
+    time must be present, and so must all times if an unknown column may be one of them misnamed.
     """
-    has_nanos = bool(raw_columns(table, EPOCH_NANOS))
-    stored = read_as_stored(spark, table, path)
+    times = raw_columns(table, EPOCH_NANOS)
+    stored = read_as_stored(spark, path)
     differences = compare_schemas(stored.schema, RAW_SCHEMAS[table])
-    if differences.missing and not has_nanos:
-        raise ValueError(f"the extract of {table} lacks {', '.join(differences.missing)}")
-    if has_nanos and not differences.retyped:
+    required = (times if differences.extra else times[:1]) or raw_columns(table)
+    if missing := [name for name in required if name in differences.missing]:
+        raise ValueError(f"the extract of {table} lacks {', '.join(missing)}")
+    if times and not differences.retyped:
         return read_declared(spark, table, path)
     return stored if stored.schema == RAW_SCHEMAS[table] else as_declared(stored, table)
 
@@ -59,22 +64,30 @@ def read_declared(spark: SparkSession, table: str, *paths: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(*paths)
 
 
-def read_as_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """A Parquet extract with the columns and types that its files have.
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet extract with every column that any of its files has, nanoseconds as integers.
 
-    Spark detects nanosecond timestamps only with `spark.sql.legacy.parquet.nanosAsLong`. In a
-    session without that setting, such files get their table's declared schema.
+    Tasks read the footers of all files. Files that disagree on a column's type are refused, since
+    a scan would silently take one unit of time for another.
     """
     try:
-        return spark.read.parquet(path)
-    except (AnalysisException, Py4JJavaError) as error:
-        if "PARQUET_TYPE_ILLEGAL" not in str(error):
+        return spark.read.parquet(path, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            raise ValueError(f"the files of {path} disagree on a column's type") from error
+        if "PARQUET_TYPE_ILLEGAL" not in str(error) or _detects_nanos(spark):
             raise
-        return read_declared(spark, table, path)
+    # Only detecting nanoseconds takes this setting, so the caller's session needn't be changed.
+    detecting = spark.newSession()
+    detecting.conf.set(_NANOS_AS_LONG, "true")
+    return spark.read.schema(read_as_stored(detecting, path).schema).parquet(path)
 
 
 def as_declared(rows: DataFrame, table: str) -> DataFrame:
-    """The rows with a raw table's declared columns and types, each time in its declared form."""
+    """The rows with a raw table's declared columns and types, each time in its declared form.
+
+    Text where nanoseconds are declared must be such a number or an ISO time, or it is an error.
+    """
     stored = {name.lower(): kind for name, kind in rows.dtypes}
     times = [
         StructField(name, TimestampType())
@@ -83,12 +96,27 @@ def as_declared(rows: DataFrame, table: str) -> DataFrame:
     ]
     instants = conversions(rows, StructType(times))
     reformed = {name: time_to_nanos(instant) for name, instant in instants.items()}
+    for name in raw_columns(table, EPOCH_NANOS):
+        if stored.get(name) == "string":
+            nanos = F.coalesce(F.col(name).try_cast("long"), time_to_nanos(parse_time(name)))
+            reformed[name] = converted_or_fail(name, nanos, EPOCH_NANOS)
     for name in raw_columns(table, TIME_TEXT):
         if stored.get(name) == "bigint":
             reformed[name] = utc_text(nanos_to_time(name))
     return conform(rows.withColumns(reformed), RAW_SCHEMAS[table])
 
 
+def event_time(table: str) -> Column:
+    """When the event that a raw row records took place: its first time, or a customer's signup."""
+    if nanos := raw_columns(table, EPOCH_NANOS):
+        return nanos_to_time(nanos[0])
+    return parse_time("signup_date" if table == "customers" else raw_columns(table, TIME_TEXT)[0])
+
+
+def _detects_nanos(spark: SparkSession) -> bool:
+    return spark.conf.get(_NANOS_AS_LONG).lower() == "true"
+
+
 def _find(spark: SparkSession, data_dir: str, table: str) -> str | None:
     paths = (join_path(data_dir, layout.format(table=table)) for layout in _LAYOUTS)
     return next((path for path in paths if exists(spark, path)), None)

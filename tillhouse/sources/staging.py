@@ -28,7 +28,7 @@ def stage_tables(
         source = raw_path(spark, extracts_dir, table)
         # Replacing a folder with itself would destroy it.
         if not is_same_place(spark, source, folders[table]):
-            replace_folder(read_as_stored(spark, table, source), folders[table])
+            replace_folder(read_as_stored(spark, source), folders[table])
         logger.info("staged %s at %s", table, folders[table])
 
     (progress or Progress(spark)).run("stage", stage, folders)

@@ -29,6 +29,7 @@ from tillhouse.storage.parquet import replace_folder
 EPOCH_DAY_1900 = 25_569
 EPOCH_DAY_1904 = 24_107
 ROWS_PER_BATCH = 10_000
+_NAMES = "*.[xX][lL][sS][xX]"
 
 # The unpacking travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +40,8 @@ def read_workbooks(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Each sheet starts with a header that names the table's columns, in any order. Blank rows are
     skipped and an empty cell is null. Times are UTC, as date cells exact to the millisecond or as
-    ISO text. A missing column or a value that doesn't fit is an error, never a silent loss.
+    ISO text. A missing column, an error cell or a value that doesn't fit is an error, never a
+    silent loss.
     """
     names = raw_columns(table)
     cell_columns = [*names, "epoch_day"]
@@ -51,7 +53,7 @@ def read_workbooks(spark: SparkSession, path: str, table: str) -> DataFrame:
             columns = [pa.array(cells, pa.string()) for cells in zip(*portion)]
             yield pa.record_batch(columns, cell_columns)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=_NAMES, recursiveFileLookup=True)
     cells = files.select("path", "content").mapInArrow(
         unpack, ", ".join(f"{name} string" for name in cell_columns)
     )
@@ -111,6 +113,8 @@ def _cells(row: Element, shared: Sequence[str]) -> dict[int, str]:
         position = sum((int(letter, 36) - 9) * 26**at for at, letter in enumerate(letters[::-1]))
         column = position or column + 1
         value = cell.findtext("{*}v") or _text(cell)
+        if cell.get("t") == "e":
+            raise ValueError(f"a cell in column {column} holds the error {value}")
         if text := shared[int(value)] if value and cell.get("t") == "s" else value:
             filled[column] = text
     return filled
