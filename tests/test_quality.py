@@ -6,7 +6,14 @@ import json
 from datetime import date, timedelta
 
 from tests.helpers import nanos, rows_of, write_shop
-from tillhouse.quality.jobs import check_key_conflicts, daily_load_volumes, rejected_rows_audit
+from tillhouse.quality.jobs import (
+    check_key_conflicts,
+    check_label_variants,
+    daily_load_volumes,
+    rejected_rows_audit,
+)
+
+AS_OF = date(2024, 3, 1)
 
 
 def test_the_quarantine_keeps_dropped_rows_as_they_arrived(spark, tmp_path):
@@ -34,13 +41,13 @@ def test_the_quarantine_keeps_dropped_rows_as_they_arrived(spark, tmp_path):
 
 
 def test_a_lost_and_a_doubled_day_stand_out_and_do_not_distort_later_weeks(spark, tmp_path):
-    faults = {40: 0, 41: 61, 42: 14}
+    faults = {40: 0, 41: 60, 42: 14}
     events = [
         (number, 7, 1, "add", nanos(str(date(2024, 1, 1) + timedelta(day))))
         for day in range(60)
         for number in range(faults.get(day, 30))
     ]
-    volumes = daily_load_volumes(spark, write_shop(tmp_path, cart_activity=events))
+    volumes = daily_load_volumes(spark, write_shop(tmp_path, cart_activity=events), AS_OF)
     assert rows_of(volumes.where("verdict != 'usual'"), "date_key", "usual_rows", "verdict") == [
         (20240210, 30, "empty"),
         (20240211, 30, "high"),
@@ -48,6 +55,26 @@ def test_a_lost_and_a_doubled_day_stand_out_and_do_not_distort_later_weeks(spark
     ]
 
 
+def test_a_redelivered_day_and_a_stopped_feed_stand_out(spark, tmp_path):
+    orders = [
+        (100 * day + number, 7, str(date(2024, 1, 1) + timedelta(day)), "Pending")
+        for day in [*range(58), 45]
+        for number in range(30)
+    ]
+    volumes = daily_load_volumes(spark, write_shop(tmp_path, orders=orders), AS_OF)
+    assert rows_of(volumes.where("verdict != 'usual'"), "date_key", "verdict") == [
+        (20240215, "high"),
+        (20240228, "empty"),
+        (20240229, "empty"),
+    ]
+
+
+def test_a_stray_spelling_of_a_gender_is_reported(spark, tmp_path):
+    customers = [(1, None, gender, None, None, None, None) for gender in ("Male", "Male", "MALE")]
+    variants = check_label_variants(spark, write_shop(tmp_path, customers=customers))
+    assert rows_of(variants) == [("customers", "gender", "MALE", 1, "Male", 2)]
+
+
 def test_null_conflicts_with_a_value_but_not_with_null(spark, tmp_path):
     events = [(1, None, None, "", 0), (1, None, 5, None, 0), (2, 1, 1, "add", 0)]
     conflicts = check_key_conflicts(spark, write_shop(tmp_path, cart_activity=events))

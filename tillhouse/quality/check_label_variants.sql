@@ -2,6 +2,9 @@ WITH labels(table_name, column_name, spelling) AS (
     SELECT 'orders', 'order_status', order_status FROM raw_orders
     UNION ALL SELECT 'products', 'category', category FROM raw_products
     UNION ALL SELECT 'products', 'brand', brand FROM raw_products
+    UNION ALL SELECT 'returns', 'reason', reason FROM raw_returns
+    UNION ALL SELECT 'reviews', 'sentiment', sentiment FROM raw_reviews
+    UNION ALL SELECT 'customers', 'gender', gender FROM raw_customers
     UNION ALL SELECT 'customers', 'location', location FROM raw_customers
     UNION ALL SELECT 'inventory_logs', 'warehouse', warehouse FROM raw_inventory_logs
     UNION ALL SELECT 'shipments', 'carrier', carrier FROM raw_shipments

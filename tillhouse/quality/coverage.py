@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillhouse.operators.frames import every_day
 # A day is compared with the same weekday of this many earlier weeks. It is unusual if it is off
 # by more than this factor, and if the usual number of rows is too large for that to be chance.
 COMPARED_WEEKS = 5
-UNUSUAL_FACTOR = 2
+UNUSUAL_FACTOR = 1.5
 MIN_USUAL_ROWS = 20
 
 
@@ -36,14 +38,25 @@ def calendar_coverage(daily: DataFrame) -> DataFrame:
     )
 
 
-def load_volumes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per `table_name` of `rows_per_day`, every day from its first to its last, with a verdict.
+def load_volumes(arrivals: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
+    """From the `table_name` and `time` of each row, every table's rows per day with a verdict.
+
+    A table's days run from its first to its last in the calendar, and at least to the eve of
+    `as_of`, so a feed that has stopped shows as empty days.
 
     `usual_rows` is the median of the same weekday in the weeks before, so one outage or sale
     doesn't distort the following weeks. The verdict is `empty`, `low`, `high` or `usual`, and null
     while the history is too short or too thin to tell.
     """
-    dated = daily.where(F.col("date_key").isNotNull()).drop("date_key")
+    names = F.broadcast(calendar.select(F.col("date").alias("day"), "date_key", "day_name"))
+    counted = arrivals.groupBy("table_name", utc_day("time").alias("day")).count()
+    eve = F.struct(F.date_sub(F.lit(as_of.isoformat()), 1).alias("day"), F.lit(0).alias("count"))
+    dated = (
+        counted.join(names, "day", "left_semi")
+        .select("table_name", F.inline(F.array(F.struct("day", "count"), eve)))
+        .groupBy("table_name", "day")
+        .agg(F.sum("count").alias("row_count"))
+    )
     days = every_day(dated, ["table_name"], "day", "row_count")
 
     # A window holds one row per calendar day at most.
@@ -59,7 +72,6 @@ def load_volumes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
         .when(rows > usual * UNUSUAL_FACTOR, "high")
         .otherwise("usual")
     )
-    names = calendar.select(F.col("date").alias("day"), "date_key", "day_name")
     return compared.join(names, "day").select(
         "table_name",
         "date_key",

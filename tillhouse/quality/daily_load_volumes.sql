@@ -1,8 +1,9 @@
--- uses: dated_rows, dim_date
+-- uses: raw_event_times, dim_date
 WITH counted AS (
-    SELECT table_name, date_key, count(*) AS n FROM dated_rows GROUP BY ALL
+    SELECT table_name, date_key, count(*) AS n
+    FROM raw_event_times JOIN dim_date ON date = event_time::DATE GROUP BY ALL
 ), spans AS (
-    SELECT table_name, min(date_key) AS first_key, max(date_key) AS last_key
+    SELECT table_name, min(date_key) AS first_key, greatest(max(date_key), 20241231) AS last_key
     FROM counted GROUP BY ALL
 ), days AS (
     SELECT table_name, date_key, day_name, coalesce(n, 0) AS row_count
@@ -12,8 +13,8 @@ WITH counted AS (
 SELECT *, if(count(*) OVER weeks = 5, median(row_count) OVER weeks, NULL)::BIGINT AS usual_rows,
        CASE WHEN coalesce(usual_rows, 0) < 20 THEN NULL
             WHEN row_count = 0 THEN 'empty'
-            WHEN row_count < usual_rows / 2 THEN 'low'
-            WHEN row_count > usual_rows * 2 THEN 'high'
+            WHEN row_count * 1.5 < usual_rows THEN 'low'
+            WHEN row_count > usual_rows * 1.5 THEN 'high'
             ELSE 'usual' END AS verdict
 FROM days
 WINDOW weeks AS (

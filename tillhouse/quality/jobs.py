@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,11 @@ from tillhouse.operators.profile import for_each_table
 from tillhouse.plans.steps import side_by_side
 from tillhouse.quality import audit, constraints, coverage, labels, reconcile
 from tillhouse.shop import Shop
+from tillhouse.sources.raw import event_time
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.storage.scratch import run_folder
 from tillhouse.transform.tables import CLEAN_TABLES
+from tillhouse.transform.zone import AS_OF
 from tillhouse.warehouse.derived import inventory_facts, warehouse_sites
 from tillhouse.warehouse.model import TABLES
 
@@ -53,13 +56,19 @@ def check_orphan_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why rows lack a calendar key: they have no time, or the calendar lacks their day."""
-    return for_each_table(_daily_rows(Shop(spark, data_dir)), coverage.calendar_coverage)
+    daily = _apply(coverage.rows_per_day, Shop(spark, data_dir).tables(_TIMES, keyed=True), _TIMES)
+    return for_each_table(daily, coverage.calendar_coverage)
 
 
-def daily_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's rows per calendar day against its usual number, to spot lost or double loads."""
+def daily_load_volumes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each table's rows per calendar day against its usual number, to spot lost or double loads.
+
+    Raw rows are counted, because cleaning would remove the copies of a double load.
+    """
     shop = Shop(spark, data_dir)
-    return coverage.load_volumes(stack_named(_daily_rows(shop)), shop.calendar)
+    raw = side_by_side(spark, shop.raw, CLEAN_TABLES)
+    arrivals = {name: rows.select(event_time(name).alias("time")) for name, rows in raw.items()}
+    return coverage.load_volumes(stack_named(arrivals), shop.calendar, as_of)
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +112,6 @@ def _apply(
     return {name: check(rows, declared[name]) for name, rows in tables.items()}
 
 
-def _daily_rows(shop: Shop) -> dict[str, DataFrame]:
-    return _apply(coverage.rows_per_day, shop.tables(_TIMES, keyed=True), _TIMES)
-
-
 def _relations(shop: Shop) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """The foreign key columns of every table that has any, and the keys that they refer to."""
     keyed = shop.tables(_TARGETS, keyed=True)

@@ -15,9 +15,11 @@ from tillhouse.storage.scratch import materialize
 LABEL_COLUMNS = {
     "orders": ("order_status",),
     "products": ("category", "brand"),
-    "customers": ("location",),
+    "customers": ("gender", "location"),
     "inventory_logs": ("warehouse",),
     "shipments": ("carrier", "shipment_status"),
+    "returns": ("reason",),
+    "reviews": ("sentiment",),
     "ad_clicks": ("ad_platform",),
     "web_sessions": ("device_type", "browser"),
     "cart_activity": ("activity_type",),
