@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,6 +55,11 @@ def test_a_published_batch_number_is_ignored(table):
     assert rows_of(table.read()) == [(1, 0), (15, 0), (25, 0)]
 
 
+def test_another_partition_width_is_refused(table):
+    with pytest.raises(ValueError, match="10 ids of id, not with partitions of 1 ids"):
+        upsert(replace(table, partition=by_id_range("id", 1)), [(15, 1)])
+
+
 def test_a_failed_write_leaves_the_previous_table_readable(table):
     failing = table.read().withColumn("state", F.raise_error(F.lit("lost")).cast("int"))
     with pytest.raises(Exception, match="lost"):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import ordered_window, row_position
 from tillhouse.reports.sales.jobs import top_products_per_category
 from tillhouse.shop import Shop
-from tillhouse.storage.scratch import materialize, shared_folder
+from tillhouse.storage.scratch import Workspace, materialize, shared_folder
 
 
 def executed_plan(rows) -> str:
@@ -79,3 +81,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_workspace_keeps_only_its_current_tables(spark):
+    def files(rows):
+        return [Path(urlparse(name).path) for name in rows.inputFiles()]
+
+    with Workspace() as workspace:
+        first = workspace.store("numbers", spark.range(3))
+        second = workspace.store("numbers", first.union(first))
+        assert second.count() == 6 and not any(map(Path.exists, files(first)))
+    assert not any(map(Path.exists, files(second)))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
-from tests.helpers import assert_same, at, expected, nanos, rows_of, write_raw
+from tests.helpers import assert_same, at, expected, nanos, raw, rows_of, write_raw
 from tillhouse.shop import Shop
-from tillhouse.storage import versioned
+from tillhouse.storage import changelog
 from tillhouse.streaming.base import Landing
 from tillhouse.streaming.clicks import ClickFacts, HourlyClicks
 from tillhouse.streaming.closing import ClosedDailyClicks
@@ -50,14 +51,14 @@ def test_shuffled_rows_and_a_crash_give_the_batch_answer(
     spark, shops, tmp_path, deliver, monkeypatch, statement
 ):
     kind, tables = STREAMS[statement]
-    options = {"days_per_partition": 1}
+    options = {"state_partitions": 2}
     if kind in (ClickFacts, ClickToCart):
         options["campaigns"] = lambda: Shop(spark, shops["awkward"]).cleaned("campaigns")
     job = kind(spark, str(tmp_path / "job"), **options)
     rows = awkward_tables(seed=1)
     job.start(deliver(**{table: rows[table][::2] for table in tables})).awaitTermination()
 
-    publish = versioned.publish_text
+    publish = changelog.publish_text
 
     def crash_after_the_first_table(*arguments):
         publish(*arguments)
@@ -65,7 +66,7 @@ def test_shuffled_rows_and_a_crash_give_the_batch_answer(
 
     landing = deliver(**{table: rows[table][1::2] for table in tables})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(versioned, "publish_text", crash_after_the_first_table)
+        patch.setattr(changelog, "publish_text", crash_after_the_first_table)
         job.start(landing).awaitTermination()
     job.start(landing).awaitTermination()
 
@@ -74,13 +75,67 @@ def test_shuffled_rows_and_a_crash_give_the_batch_answer(
     assert_same(job.read(), wanted)
 
 
-def test_rewriting_the_seen_clicks_does_not_count_them_again(spark, tmp_path, deliver, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PIECES", 1)
-    job = HourlyClicks(spark, str(tmp_path / "job"))
-    for wave in ([1, 2], [2, 3]):
-        clicks = [(click, 7, 1, nanos("2024-01-01"), "Search") for click in wave]
-        job.start(deliver(ad_clicks=clicks)).awaitTermination()
-    assert rows_of(job.read(), "click_count") == [(3,)] * 4
+def test_compaction_keeps_the_counts_and_copies_count_once(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(changelog, "MIN_COMPACTED_FOLDERS", 3)
+    job = HourlyClicks(spark, str(tmp_path / "job"), state_partitions=1)
+    for wave in ([1, 2], [2, 3], [4], [1, 5]):
+        landing = deliver(ad_clicks=[(n, 7, 1, nanos("2024-01-01"), "Search") for n in wave])
+    job.start(replace(landing, files_per_batch=1)).awaitTermination()
+    assert rows_of(job.read(), "click_count") == [(5,)] * 4
+    assert len(job.log.superseded_folders()) == 3
+
+
+def test_a_setting_that_shapes_the_state_cannot_be_changed(spark, tmp_path, deliver):
+    landing, folder = deliver(cart_activity=[]), str(tmp_path / "job")
+    CartVisits(spark, folder, state_partitions=1).start(landing).awaitTermination()
+    with pytest.raises(ValueError, match="gap_seconds=1800"):
+        CartVisits(spark, folder, gap_seconds=60).start(landing)
+
+
+def busy_shop(numbers: range) -> dict[str, list[tuple]]:
+    """One row per number in every streamed table, spread over the same four months."""
+    times = {n: datetime(2024, 1, 1) + timedelta(minutes=n * 7919 % 172_800) for n in numbers}
+    return {
+        "ad_clicks": [(n, n, 1, nanos(str(time)), "Search") for n, time in times.items()],
+        "cart_activity": [(n, n, 1, "add", nanos(str(time))) for n, time in times.items()],
+        "inventory_logs": [(n, "North", 1, str(time)) for n, time in times.items()],
+        "orders": [(n, n, str(time), "Pending") for n, time in times.items()],
+        "shipments": [(n, -n, str(time), None, None, "Shipped") for n, time in times.items()],
+    }
+
+
+@pytest.mark.parametrize("statement", STREAMS)
+def test_a_batch_costs_the_same_on_ten_times_the_history(spark, tmp_path, statement):
+    kind, tables = STREAMS[statement]
+    campaigns = raw(spark, "campaigns", [(1, 1, None, None, 5)])
+    options = {"campaigns": lambda: campaigns} if kind in (ClickFacts, ClickToCart) else {}
+
+    def bytes_moved() -> int:
+        counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(counter.getBytesRead() + counter.getBytesWritten() for counter in counters)
+
+    def cost(history: int) -> int:
+        folder = tmp_path / str(history)
+
+        def land(name: str, numbers: range, tables: list[str]) -> None:
+            for table in tables:
+                write_raw(folder / "landing" / table / ".draft", table, busy_shop(numbers)[table])
+                (folder / "landing" / table / ".draft").rename(folder / "landing" / table / name)
+
+        land("history.parquet", range(history), tables)
+        job = kind(spark, str(folder / "job"), state_partitions=1, **options)
+        query, costs = job.start(Landing(str(folder / "landing"), "0 seconds")), []
+        query.processAllAvailable()
+        # The cheaper of two batches, as the state store's own upkeep may fall into one of them.
+        for first in (history, history + 100):
+            before = bytes_moved()
+            land(f"{first}.parquet", range(first, first + 100), tables[:1])
+            query.processAllAvailable()
+            costs.append(bytes_moved() - before)
+        query.stop()
+        return min(costs)
+
+    assert 0 < cost(20_000) < 1.5 * cost(2_000)
 
 
 def test_event_tables_hold_every_row_once(spark, shops, tmp_path, deliver):
@@ -96,7 +151,7 @@ def test_event_tables_hold_every_row_once(spark, shops, tmp_path, deliver):
 
 
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path, deliver):
-    job = CartVisits(spark, str(tmp_path / "job"), days_per_partition=1)
+    job = CartVisits(spark, str(tmp_path / "job"))
     waves = [["2024-01-01 23:20", "2024-01-02 00:20"], ["2024-01-01 23:50"]]
     for visits, times in zip((2, 1), waves):
         events = [(1, 7, 1, "add", nanos(time)) for time in times]
@@ -118,21 +173,37 @@ def test_an_alert_is_raised_when_due_and_cleared_by_a_late_row(spark, tmp_path,
     assert rows_of(job.read(), "order_id") == [(2,)]
 
 
+def clicks_on(*days: str, first_id: int = 0) -> list[tuple]:
+    return [(first_id + n, 7, 1, nanos(day), "Search") for n, day in enumerate(days)]
+
+
 def test_closed_days_never_change_and_no_click_is_lost(spark, tmp_path, deliver):
-    job = ClosedDailyClicks(spark, str(tmp_path / "job"), delay_days=2)
-    waves = [
-        {1: "2024-01-01", 2: "2024-01-08", 3: "2024-01-10", 4: "2200-01-01"},
-        {1: "2024-01-01", 5: "2024-01-01", 6: "2024-01-07 23:59", 7: "2024-01-08"},
-    ]
-    for wave in waves:
-        clicks = [(click, 7, 1, nanos(time), "Search") for click, time in wave.items()]
-        job.start(deliver(ad_clicks=clicks)).awaitTermination()
+    job = ClosedDailyClicks(spark, str(tmp_path / "job"), state_partitions=1, delay_days=2)
+    first = clicks_on("2024-01-01", "2024-01-08", *["2024-01-09", "2024-01-10"] * 2, "2200-01-01")
+    second = clicks_on("2024-01-01", "2024-01-07 23:59", "2024-01-08", first_id=20)
+    for wave in (first, [first[0], *second]):
+        job.start(deliver(ad_clicks=wave)).awaitTermination()
         assert job.first_open_day() == date(2024, 1, 8)
-    assert rows_of(job.quarantined(), "click_id") == [(5,), (6,)]
+    assert rows_of(job.quarantined(), "click_id") == [(20,), (21,)]
     assert rows_of(job.read(), "click_day", "click_count", "late_clicks", "is_closed") == [
         (date(2024, 1, 1), 1, 1, True),
         (date(2024, 1, 7), 0, 1, True),
         (date(2024, 1, 8), 2, 0, False),
-        (date(2024, 1, 10), 1, 0, False),
+        (date(2024, 1, 9), 2, 0, False),
+        (date(2024, 1, 10), 2, 0, False),
         (date(2200, 1, 1), 1, 0, False),
     ]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_days_close_alike_in_any_batches_and_wrong_clocks_close_none(
+    spark, tmp_path, deliver, files_per_batch
+):
+    # The days lie far ahead, since the day on which the job runs must not matter.
+    for day in range(1, 5):
+        deliver(ad_clicks=clicks_on(*[f"2100-01-0{day}"] * 30))
+    deliver(ad_clicks=clicks_on("2101-06-01"))
+    landing = deliver(ad_clicks=clicks_on("2100-01-05", *["2200-01-01"] * 20))
+    job = ClosedDailyClicks(spark, str(tmp_path / "job"), state_partitions=1, delay_days=2)
+    job.start(replace(landing, files_per_batch=files_per_batch)).awaitTermination()
+    assert job.first_open_day() == date(2100, 1, 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,9 @@ from tillhouse.sources.raw import RAW_ZONE
 from tillhouse.sources.staging import stage_tables
 from tillhouse.storage.files import join_path
 from tillhouse.transform.zone import AS_OF, TRANSFORMED_ZONE, TransformedZone
-from tillhouse.warehouse.model import TABLES
+from tillhouse.warehouse.model import AMOUNTS, STAR
 from tillhouse.warehouse.store import Warehouse
 
-# The amount that is totalled for each fact, to compare one refresh with another.
-CONTROL_AMOUNTS = {
-    "fact_orders": "net_amount",
-    "fact_order_items": "net_amount",
-    "fact_returns": "refund_amount",
-}
-
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -51,21 +44,28 @@ def refresh_warehouse(
     zone = TransformedZone(spark, join_path(lake_dir, TRANSFORMED_ZONE), calendar_dir)
 
     stage_tables(spark, extracts_dir, raw_dir, progress)
-    zone.rebuild(raw_dir, zone.calendar(), as_of=as_of, progress=progress)
+    zone.rebuild(raw_dir, as_of=as_of, progress=progress)
     warehouse.load(zone, progress=progress)
     return control_totals(warehouse)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per table of the star, its stored rows and, for the facts that carry money, their total."""
+    return table_totals(warehouse.read, warehouse.name_of, AMOUNTS)
+
+
+def table_totals(
+    read: Callable[[str], DataFrame], name_of: Callable[[str], str], amounts: Mapping[str, str]
+) -> DataFrame:
+    """Per table of the star, its `row_count` and the `amount` in the column named in `amounts`."""
 
     def measure(table: str) -> DataFrame:
-        column = CONTROL_AMOUNTS.get(table)
-        amount = sum_money(column) if column else F.lit(None).cast("double")
-        return warehouse.read(table).agg(
-            F.lit(warehouse.name_of(table)).alias("table_name"),
+        column = amounts.get(table)
+        amount = sum_money(F.col(column).cast("double")) if column else F.lit(None).cast("double")
+        return read(table).agg(
+            F.lit(name_of(table)).alias("table_name"),
             F.count("*").alias("row_count"),
             amount.alias("amount"),
         )
 
-    return stack(measure(name) for name, table in TABLES.items() if not table.staging)
+    return stack(map(measure, STAR))

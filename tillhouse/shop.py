@@ -13,35 +13,34 @@ from tillhouse.operators.dedup import keep_smallest
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.steps import side_by_side
 from tillhouse.sources.raw import read_raw
-from tillhouse.storage.files import join_path
-from tillhouse.storage.parquet import is_complete
 from tillhouse.storage.scratch import materialize
-from tillhouse.transform.calendar import build_calendar, checked_calendar, with_date_key
+from tillhouse.transform.calendar import build_calendar, with_date_key
 from tillhouse.transform.marketing import clean_clicks
 from tillhouse.transform.sales import LINE_KEY, ORDER_SCREEN, order_totals
 from tillhouse.transform.tables import BUILDS_ON, CLEAN_TABLES
-from tillhouse.transform.zone import AS_OF, CALENDAR, TRANSFORMED_ZONE
+from tillhouse.transform.zone import AS_OF, TransformedZone
 
 
 class Shop:
     """Lazy frames over `data_dir`.
 
     `data_dir` is a folder of raw tables, which are then cleaned as part of each query, or a lake
-    written by the refresh, whose stored cleaned tables are read instead.
+    written by the refresh, whose stored cleaned tables are read instead. If one of these is missing
+    or being replaced, that is an error, so a report never mixes two loads.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
+        self._zone = TransformedZone.of_lake(spark, data_dir)
         self._raw: dict[str, DataFrame] = {}
         self._cleaned: dict[str, DataFrame] = {}
 
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar dimension: the one that a lake's tables were keyed with, if it is stored."""
-        stored = self._stored(CALENDAR)
-        return build_calendar(self.spark) if stored is None else checked_calendar(stored)
+        return self._zone.calendar if self._zone else build_calendar(self.spark)
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was extracted."""
@@ -107,8 +106,7 @@ class Shop:
         return products.groupBy("product_id").agg(F.min("category").alias("category"))
 
     def _stored(self, table: str) -> DataFrame | None:
-        folder = join_path(self.data_dir, TRANSFORMED_ZONE, table)
-        return self.spark.read.parquet(folder) if is_complete(self.spark, folder) else None
+        return self._zone.read(table) if self._zone else None
 
 
 def _one_per_order(orders: DataFrame) -> DataFrame:

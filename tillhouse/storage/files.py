@@ -40,6 +40,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds; 0 if it is missing."""
+    file_system, target = _resolve(spark, path)
+    is_there = file_system.exists(target)
+    return file_system.getFileStatus(target).getModificationTime() if is_there else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, target = _resolve(spark, path)
@@ -65,6 +78,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
+    """Record the settings that a folder's content depends on, and refuse any others later."""
+    path = join_path(folder, "settings")
+    if not exists(spark, path):
+        publish_text(spark, path, settings)
+    elif (stored := read_text(spark, path)) != settings:
+        raise ValueError(f"{folder} was written with {stored}, not with {settings}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they are there."""
     file_system, target = _resolve(spark, folder)
@@ -92,6 +114,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(target)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like `temporary_folder`, but after a failure the folder stays for the next run to read."""
+    folder = join_path(parent, uuid4().hex)
+    file_system, target = _resolve(spark, folder)
+    file_system.mkdirs(target)
+    yield folder
+    file_system.delete(target, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from contextlib import ExitStack
 from uuid import uuid4
 
@@ -59,6 +60,16 @@ class Workspace(ExitStack):
         self._copies[name] = copy
         return stored
 
+    def store_bucketed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store `rows` so that joins on exactly these keys never shuffle them again."""
+        spark, table = rows.sparkSession, f"tillhouse_scratch_{uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        folder = self.enter_context(temporary_folder(spark, _scratch_folder(spark)))
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(table, "parquet", path=folder)
+        self.callback(spark.sql, "DROP TABLE IDENTIFIER(?)", [table])
+        return spark.table(table)
+
 
 def _scratch_folder(spark: SparkSession) -> str:
     return join_path(shared_folder(spark), "tillhouse", "scratch")

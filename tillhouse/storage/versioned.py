@@ -11,14 +11,22 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, floor_div
+from tillhouse.functions.columns import floor_div
 from tillhouse.functions.times import SECONDS_PER_DAY, time_slot
 from tillhouse.operators.frames import empty_frame
-from tillhouse.storage.files import exists, join_path, list_names, publish_text, read_text
+from tillhouse.storage.files import (
+    exists,
+    join_path,
+    list_names,
+    pin_settings,
+    publish_text,
+    read_text,
+)
 
 # Partition numbers wrap around here, and a partition is rewritten once it lies in this many
 # folders. Together they bound a manifest and every list of partitions or folders.
@@ -29,20 +37,21 @@ DAYS_PER_PARTITION = 30
 _PARTITION = "part"
 
 
-def by_id_range(identifier: ColumnOrName, width: int = IDS_PER_PARTITION) -> Column:
-    """Partition by runs of `width` consecutive ids, so that a batch of new ids touches few."""
-    return _wrap(floor_div(identifier, width))
+class Partitioning(NamedTuple):
+    """Each row's partition `number`, and a `description` that a table is held to once written."""
 
+    number: Column
+    description: str
 
-def by_period(time: ColumnOrName, days: int = DAYS_PER_PARTITION) -> Column:
-    """Partition by periods of `days` UTC days."""
-    return _wrap(time_slot(time, days * SECONDS_PER_DAY))
 
+def by_id_range(identifier: str, width: int = IDS_PER_PARTITION) -> Partitioning:
+    """Partition by runs of `width` consecutive ids, so that a batch of new ids touches few."""
+    return Partitioning(_wrap(floor_div(identifier, width)), f"{width} ids of {identifier}")
 
-def partitions_in(rows: DataFrame, *partitions: Column) -> set[int]:
-    """The values that the partition expressions take on `rows`: at most `MAX_PARTITIONS`."""
-    numbers = rows.select(F.explode(F.array(*partitions))).distinct()
-    return {number for (number,) in numbers.collect()}
+
+def by_period(time: str, days: int = DAYS_PER_PARTITION) -> Partitioning:
+    """Partition by periods of `days` UTC days."""
+    return Partitioning(_wrap(time_slot(time, days * SECONDS_PER_DAY)), f"{days} days of {time}")
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,7 +61,7 @@ class VersionedTable:
     spark: SparkSession
     folder: str
     schema: str
-    partition: Column
+    partition: Partitioning
 
     def read(
         self, partitions: Collection[int] | None = None, before: int | None = None
@@ -65,9 +74,9 @@ class VersionedTable:
             for batch in batches
         )
 
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that a published batch wrote, rewritten ones included."""
-        return self._scan((partition, batch) for partition in self._partitions_written(batch))
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that `rows` fall in: at most `MAX_PARTITIONS`."""
+        return {number for (number,) in rows.select(self.partition.number).distinct().collect()}
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is published."""
@@ -92,7 +101,7 @@ class VersionedTable:
 
         Returns those partitions. `rows` is read twice, so it should be stored or cheap to compute.
         """
-        touched = partitions_in(rows, self.partition)
+        touched = self.partitions_of(rows)
         self.replace(touched, combine(self.read(touched).unionByName(rows)), batch)
         return touched
 
@@ -103,7 +112,8 @@ class VersionedTable:
         batch = self.next_batch() if batch is None else batch
         if self.has_batch(batch):
             return
-        placed = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        pin_settings(self.spark, self.folder, f"partitions of {self.partition.description}")
+        placed = rows.withColumn(_PARTITION, self.partition.number).hint("rebalance", _PARTITION)
         placed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
             self._batch_folder(batch), partitionBy=_PARTITION
         )

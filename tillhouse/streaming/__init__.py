@@ -1,7 +1,7 @@
 """Jobs that keep tables current as raw Parquet files land.
 
-Rows arrive up to months late, and a few clocks are years off, so a watermark would either drop
-real rows or never advance, and a state store without one would grow for ever. These jobs keep
-their state in Parquet tables instead, partitioned so that a batch reads only the part it concerns.
-Each change is published under the batch's number, which makes a replayed batch harmless.
+Their keyed state lies in Spark's RocksDB state store, so a batch looks up only its own keys, and
+only the keys that changed are appended to the stored result. Rows arrive up to months late, and a
+few clocks are years off, so there is no watermark: no row is dropped, and the state keeps growing
+on disk. Each change is published under the batch's number, which makes a replayed batch harmless.
 """

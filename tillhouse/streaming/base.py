@@ -1,18 +1,29 @@
-"""What the streaming jobs share: reading landed files, running batches and skipping copies."""
+"""What the streaming jobs share: reading landed files, keeping state and storing changes."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.functions.columns import ColumnOrName
 from tillhouse.sources.schemas import RAW_SCHEMAS
-from tillhouse.storage.files import join_path
-from tillhouse.storage.versioned import DAYS_PER_PARTITION, VersionedTable, by_period, partitions_in
+from tillhouse.storage.changelog import ChangeLog, Merge
+from tillhouse.storage.files import join_path, pin_settings
+
+# State on disk instead of on the heap, of which a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -44,49 +55,63 @@ class Landing:
 
 @dataclass(eq=False)
 class StreamingJob(ABC):
-    """A job whose checkpoint and tables lie in `folder`.
+    """A job whose checkpoint, state and tables lie in `folder`.
 
-    `days_per_partition` must stay the same for a folder. Shorter periods make a batch read less
-    and write more files; at terabytes a month, use a day.
+    The state is split into `state_partitions`, by default one per core, when the job first starts,
+    and stays so. The attributes named in `pinned` shape the state; other values are refused later.
     """
 
     spark: SparkSession
     folder: str
-    days_per_partition: int = DAYS_PER_PARTITION
+    state_partitions: int = 0
+
+    output_mode: ClassVar[str] = "update"
+    pinned: ClassVar[tuple[str, ...]] = ()
 
+    @property
     @abstractmethod
-    def arrivals(self, landing: Landing) -> DataFrame:
-        """The stream that the job consumes."""
+    def log(self) -> ChangeLog:
+        """The stored table."""
 
     @abstractmethod
+    def changes(self, landing: Landing) -> DataFrame:
+        """The stream of new or changed rows."""
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Work one numbered batch of `arrivals` into the stored tables."""
+        """Store one numbered batch of `changes`."""
+        self.log.append(rows, batch)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last batch."""
+        return self.log.read()
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start the job, or resume it where it stopped."""
-        writer = self.arrivals(landing).writeStream.foreachBatch(self.apply)
-        return landing.start(writer, join_path(self.folder, "checkpoint"))
-
-    def _table(self, name: str, schema: str, partition: Column) -> VersionedTable:
-        return VersionedTable(self.spark, join_path(self.folder, name), schema, partition)
-
-    def _period(self, time: ColumnOrName) -> Column:
-        return by_period(time, self.days_per_partition)
-
-
-def first_arrivals(seen: VersionedTable, rows: DataFrame, batch: int) -> DataFrame:
-    """The distinct rows, free of nulls, that no earlier batch had.
-
-    They are added to `seen`, which has their columns and the number of their `batch`.
-    """
-    distinct = rows.distinct()
-    history = seen.read(partitions_in(rows, seen.partition), before=batch)
-    # The semi join comes first so that, for a small batch, the history is scanned, not shuffled.
-    repeats = history.join(distinct, rows.columns, "left_semi")
-    new = distinct.join(repeats, rows.columns, "left_anti")
-    seen.append(new.withColumn("batch", F.lit(batch).cast("long")), batch)
-    return seen.written_by(batch).where(F.col("batch") == batch).drop("batch")
+        values = ", ".join(f"{name}={getattr(self, name)}" for name in self.pinned)
+        pin_settings(self.spark, self.folder, f"{type(self).__name__}({values})")
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        writer = self.changes(landing).writeStream.outputMode(self.output_mode)
+        checkpoint = join_path(self.folder, "checkpoint")
+        with _while_starting(self.spark, settings):
+            return landing.start(writer.foreachBatch(self.apply), checkpoint)
+
+    def _log(self, name: str, schema: str, merge: Merge | None = None) -> ChangeLog:
+        return ChangeLog(self.spark, join_path(self.folder, name), schema, merge)
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are only changed for that."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -5,86 +5,60 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import nanos_to_time
-from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.base import Landing, StreamingJob, first_arrivals
-from tillhouse.transform.calendar import build_calendar, with_date_key
-from tillhouse.transform.marketing import CLICK_SCREEN, with_promotion
+from tillhouse.storage.changelog import ChangeLog, latest_per
+from tillhouse.streaming.base import Landing, StreamingJob
+from tillhouse.transform.calendar import read_calendar, with_date_key
+from tillhouse.transform.marketing import clean_clicks, with_promotion
 from tillhouse.warehouse.derived import click_facts
 from tillhouse.warehouse.model import TABLES
 
-CLICKS = (
-    "click_id bigint, customer_id bigint, campaign_id bigint, click_time bigint, "
-    "ad_platform string, click_timestamp timestamp"
-)
 
-
-class ClickJob(StreamingJob):
-    """A job that consumes complete clicks and remembers which it has seen."""
-
-    def arrivals(self, landing: Landing) -> DataFrame:
-        clicks = CLICK_SCREEN.complete(landing.stream(self.spark, "ad_clicks"))
-        return clicks.withColumn("click_timestamp", nanos_to_time("click_time"))
-
-    def _new_clicks(self, rows: DataFrame, batch: int) -> DataFrame:
-        seen = self._table("seen", f"{CLICKS}, batch bigint", self._period("click_timestamp"))
-        return first_arrivals(seen, rows, batch)
+def new_clicks(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The stream of complete clicks, each when it arrives for the first time."""
+    return clean_clicks(landing.stream(spark, "ad_clicks"))
 
 
 @dataclass(eq=False)
-class ClickFacts(ClickJob):
+class ClickFacts(StreamingJob):
     """Appends attributed clicks to the click fact.
 
-    `campaigns` returns the cleaned campaigns. It is called for every batch, so a running job picks
-    up new ones.
+    `campaigns` returns the cleaned campaigns. They and the calendar in `calendar_dir` are read for
+    every batch, so a running job picks up new campaigns and days.
     """
 
     campaigns: Callable[[], DataFrame] = field(kw_only=True)
+    calendar_dir: str | None = field(default=None, kw_only=True)
+
+    output_mode = "append"
 
     @property
-    def _facts(self) -> VersionedTable:
-        schema = TABLES["fact_ad_clicks"].schema.toDDL()
-        return self._table("facts", schema, self._period("click_timestamp"))
+    def log(self) -> ChangeLog:
+        return self._log("facts", TABLES["fact_ad_clicks"].schema.toDDL())
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        clicks = with_promotion(self._new_clicks(rows, batch), self.campaigns())
-        keyed = with_date_key(clicks, "click_timestamp", build_calendar(self.spark))
-        self._facts.append(click_facts(keyed), batch)
+    def changes(self, landing: Landing) -> DataFrame:
+        return new_clicks(self.spark, landing)
 
-    def read(self) -> DataFrame:
-        return self._facts.read()
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        calendar = read_calendar(self.spark, self.calendar_dir)
+        keyed = with_date_key(with_promotion(rows, self.campaigns()), "click_timestamp", calendar)
+        self.log.append(click_facts(keyed), batch)
 
 
-class HourlyClicks(ClickJob):
+class HourlyClicks(StreamingJob):
     """Counts clicks per platform in one-hour windows that start every quarter hour."""
 
     @property
-    def _counts(self) -> VersionedTable:
+    def log(self) -> ChangeLog:
         window = "window_start timestamp, window_end timestamp"
         schema = f"{window}, ad_platform string, click_count bigint"
-        return self._table("counts", schema, self._period("window_start"))
+        return self._log("counts", schema, latest_per("window_start", "ad_platform"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        windowed = (
-            self._new_clicks(rows, batch)
-            .withColumn("hour", F.window("click_timestamp", "1 hour", "15 minutes"))
-            .select(
-                F.col("hour.start").alias("window_start"),
-                F.col("hour.end").alias("window_end"),
-                "ad_platform",
-                F.lit(1).alias("click_count"),
-            )
+    def changes(self, landing: Landing) -> DataFrame:
+        hour = F.window("click_timestamp", "1 hour", "15 minutes")
+        counts = new_clicks(self.spark, landing).groupBy(hour, "ad_platform").count()
+        return counts.select("window.*", "ad_platform", "count").toDF(
+            "window_start", "window_end", "ad_platform", "click_count"
         )
-        self._counts.merge(windowed, add_up_clicks, batch)
-
-    def read(self) -> DataFrame:
-        return self._counts.read()
-
-
-def add_up_clicks(counts: DataFrame) -> DataFrame:
-    """Sum `click_count` over rows that are otherwise equal."""
-    keys = counts.drop("click_count").columns
-    return counts.groupBy(keys).agg(F.sum("click_count").alias("click_count"))

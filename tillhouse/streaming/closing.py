@@ -10,44 +10,58 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
 from tillhouse.functions.times import start_of_day, utc_day
-from tillhouse.operators.frames import stack
+from tillhouse.storage.changelog import ChangeLog
 from tillhouse.storage.files import exists, join_path, list_names, publish_text, read_text
-from tillhouse.storage.versioned import VersionedTable
-from tillhouse.streaming.clicks import CLICKS, ClickJob, add_up_clicks
+from tillhouse.storage.scratch import Workspace
+from tillhouse.streaming.base import Landing, StreamingJob
+from tillhouse.streaming.clicks import new_clicks
 
-# The stream has reached the day that this share of a batch's clicks has reached or passed. The
-# latest click would not do: one clock that is years ahead would close every day for good.
-CLOCK_SHARE = 0.1
+# A day is under way once it has this many clicks, and this share of a typical day's.
+MIN_DAY_CLICKS = 2
+MIN_DAY_SHARE = 0.02
+
+_CLICKS = (
+    "click_id bigint, customer_id bigint, campaign_id bigint, click_time bigint, "
+    "ad_platform string, click_timestamp timestamp"
+)
 
 
 @dataclass(eq=False)
-class ClosedDailyClicks(ClickJob):
+class ClosedDailyClicks(StreamingJob):
     """Counts clicks per day and platform, and closes a day `delay_days` after the stream left it.
 
     A click for a closed day doesn't change the count. It is kept in a quarantine for backfill.
+    The stream's clock is the `day_reached` by all clicks so far, so it depends neither on the size
+    of the batches nor on the day on which the job runs.
     """
 
     delay_days: int = field(default=2, kw_only=True)
 
-    @property
-    def _counts(self) -> VersionedTable:
-        schema = "click_day date, ad_platform string, click_count bigint"
-        return self._table("counts", schema, self._period(start_of_day("click_day")))
+    output_mode = "append"
 
     @property
-    def _quarantine(self) -> VersionedTable:
-        return self._table("quarantine", CLICKS, self._period("click_timestamp"))
+    def log(self) -> ChangeLog:
+        schema = "click_day date, ad_platform string, click_count bigint, late_clicks bigint"
+        return self._log("counts", schema, _added_up)
+
+    def changes(self, landing: Landing) -> DataFrame:
+        return new_clicks(self.spark, landing)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        clicks = self._new_clicks(rows, batch)
         open_from = self.first_open_day(before=batch)
         is_late = F.col("click_timestamp") < start_of_day(open_from)
-        self._quarantine.append(clicks.where(is_late), batch)
-        self._counts.merge(_one_each(clicks.where(~is_late), "click_count"), add_up_clicks, batch)
+        with Workspace() as workspace:
+            clicks = workspace.store("clicks", rows)
+            self._log("quarantine", _CLICKS).append(clicks.where(is_late), batch)
+            days = clicks.groupBy(utc_day("click_timestamp").alias("click_day"), "ad_platform")
+            counts = days.agg(
+                F.count_if(~is_late).alias("click_count"), F.count_if(is_late).alias("late_clicks")
+            )
+            self.log.append(counts, batch)
 
         marker = join_path(self.folder, "open_from", str(batch))
         if not exists(self.spark, marker):
-            if reached := _day_reached(clicks):
+            if reached := day_reached(self.log.read()):
                 open_from = max(open_from, reached - timedelta(self.delay_days))
             publish_text(self.spark, marker, open_from.isoformat())
 
@@ -62,24 +76,27 @@ class ClosedDailyClicks(ClickJob):
 
     def quarantined(self) -> DataFrame:
         """The clicks that came after their day was closed."""
-        return self._quarantine.read()
+        return self._log("quarantine", _CLICKS).read()
 
     def read(self) -> DataFrame:
         """Per day and platform, the counted and the quarantined clicks, and whether it's closed."""
         is_closed = start_of_day("click_day") < start_of_day(self.first_open_day())
-        return (
-            stack([self._counts.read(), _one_each(self.quarantined(), "late_clicks")])
-            .groupBy("click_day", "ad_platform")
-            .agg(*[sum_or_zero(name).alias(name) for name in ("click_count", "late_clicks")])
-            .withColumn("is_closed", is_closed)
-        )
+        return self.log.read().withColumn("is_closed", is_closed)
 
 
-def _one_each(clicks: DataFrame, count: str) -> DataFrame:
-    day = utc_day("click_timestamp").alias("click_day")
-    return clicks.select(day, "ad_platform", F.lit(1).alias(count))
+def day_reached(counts: DataFrame) -> date | None:
+    """The latest `click_day` that is under way and follows a day that is too.
+
+    Wrong clocks don't get there: scattered ones are too few for any day, and those that are stuck
+    fill a single day.
+    """
+    days = counts.groupBy("click_day").agg(F.sum("click_count").alias("clicks"))
+    typical = days.select(F.percentile("clicks", 0.5, F.col("clicks"))).scalar()
+    busy = days.where(F.col("clicks") >= F.greatest(F.lit(MIN_DAY_CLICKS), MIN_DAY_SHARE * typical))
+    following = busy.select(F.date_add("click_day", 1).alias("click_day"))
+    return busy.select("click_day").intersect(following).agg(F.max("click_day")).first()[0]
 
 
-def _day_reached(clicks: DataFrame) -> date | None:
-    possible = clicks.where(F.col("click_timestamp") <= F.current_timestamp())
-    return possible.agg(F.percentile_approx(utc_day("click_timestamp"), 1 - CLOCK_SHARE)).first()[0]
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = [sum_or_zero(name).alias(name) for name in ("click_count", "late_clicks")]
+    return counts.groupBy("click_day", "ad_platform").agg(*totals, F.max("batch").alias("batch"))

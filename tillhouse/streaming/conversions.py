@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import SECONDS_PER_HOUR, nanos_to_time, plus_seconds, time_slot
-from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
 from tillhouse.reports.marketing.campaigns import promoted_products
-from tillhouse.storage.versioned import VersionedTable, partitions_in
-from tillhouse.streaming.base import Landing, StreamingJob, first_arrivals
+from tillhouse.storage.changelog import ChangeLog
+from tillhouse.storage.scratch import materialize
+from tillhouse.streaming.base import Landing, StreamingJob
 from tillhouse.transform.activity import ADD
 
 MATCH_SECONDS = SECONDS_PER_HOUR
+GUEST_ACCOUNT = 1
 
-# Clicks and adds share one log. The subject is a click's campaign or an add's product.
-_EVENTS = "is_click boolean, event_id bigint, customer_id bigint, subject bigint, at timestamp"
 _MATCHES = (
     "click_id bigint, activity_id bigint, customer_id bigint, campaign_id bigint, "
     "product_id bigint, clicked_at timestamp, added_at timestamp"
@@ -30,61 +28,48 @@ _MATCHES = (
 class ClickToCart(StreamingJob):
     """Appends each click with each add of the promoted product by its customer within the hour.
 
-    Either side may arrive first or late. `campaigns` returns the campaigns for each batch.
+    Either side may arrive first or late. `campaigns` returns the campaigns when the job starts.
+
+    The hour is part of the join key, so only events that are close in time are compared. The
+    `shared_account` stands for many people, so its clicks are salted over `salts` keys as well.
     """
 
     campaigns: Callable[[], DataFrame] = field(kw_only=True)
+    shared_account: int = field(default=GUEST_ACCOUNT, kw_only=True)
+    salts: int = field(default=8, kw_only=True)
 
-    @property
-    def _matches(self) -> VersionedTable:
-        return self._table("matches", _MATCHES, self._period("clicked_at"))
+    output_mode = "append"
+    pinned = ("shared_account", "salts")
 
-    def arrivals(self, landing: Landing) -> DataFrame:
-        clicks = landing.stream(self.spark, "ad_clicks").dropna()
-        cart = landing.stream(self.spark, "cart_activity").dropna()
-        clicks = clicks.select(F.lit(True), "click_id", "customer_id", "campaign_id", "click_time")
-        adds = cart.where(F.col("activity_type") == ADD).select(
-            F.lit(False), "activity_id", "customer_id", "product_id", "activity_time"
+    @property
+    def log(self) -> ChangeLog:
+        return self._log("matches", _MATCHES)
+
+    def changes(self, landing: Landing) -> DataFrame:
+        salts = F.when(F.col("customer_id") == self.shared_account, self.salts).otherwise(1)
+        slot = time_slot("clicked_at", MATCH_SECONDS)
+        # A copy, so that a refresh of the campaigns can't take their files from the running job.
+        products = materialize(promoted_products(self.campaigns()).dropna())
+        clicks = (
+            landing.stream(self.spark, "ad_clicks")
+            .dropna()
+            .join(products, "campaign_id")
+            .withColumn("clicked_at", nanos_to_time("click_time"))
+            .drop("click_time", "ad_platform")
+            .distinct()
+            .withColumn("salt", F.pmod(F.hash("click_id", "clicked_at"), salts))
+            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
         )
-        events = clicks.union(adds).toDF("is_click", "event_id", "customer_id", "subject", "at")
-        return events.withColumn("at", nanos_to_time("at"))
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        log = self._table("events", f"{_EVENTS}, batch bigint", self._period("at"))
-        new = first_arrivals(log, rows, batch)
-        reach = [self._period(plus_seconds("at", sign * MATCH_SECONDS)) for sign in (-1, 1)]
-        old = _in_slots(log.read(partitions_in(new, *reach), before=batch), "at", 0)
-        stirred = _in_slots(new, "at", -1, 0, 1).select("customer_id", "slot").distinct()
-        nearby = lookup(old, stirred, ["customer_id", "slot"], "left_semi").drop("slot", "batch")
-
-        events = stack([new.withColumn("is_new", F.lit(True)), nearby])
-        self._matches.append(_new_matches(events, promoted_products(self.campaigns())), batch)
-
-    def read(self) -> DataFrame:
-        return self._matches.read()
-
-
-def _new_matches(events: DataFrame, products: DataFrame) -> DataFrame:
-    """The matches with a side that `is_new`, so that each is found in exactly one batch.
-
-    The hour is part of the join key, so only events that are close in time are compared.
-    """
-    clicks = events.where("is_click").drop("is_click")
-    clicks = clicks.toDF("click_id", "customer_id", "campaign_id", "clicked_at", "new_click")
-    adds = events.where("NOT is_click").drop("is_click")
-    adds = adds.toDF("activity_id", "customer_id", "product_id", "added_at", "new_add")
-    near = lookup(
-        _in_slots(lookup(clicks, products, ["campaign_id"], "inner"), "clicked_at", 0, 1),
-        _in_slots(adds, "added_at", 0),
-        ["customer_id", "product_id", "slot"],
-        "inner",
-    )
-    deadline = plus_seconds("clicked_at", MATCH_SECONDS)
-    in_time = near.where(F.col("added_at").between(F.col("clicked_at"), deadline))
-    return in_time.where("new_click OR new_add").drop("slot", "new_click", "new_add")
-
-
-def _in_slots(events: DataFrame, time: str, *offsets: int) -> DataFrame:
-    """Each event once per offset, with the `slot` that lies that many hours after its own."""
-    own = time_slot(time, MATCH_SECONDS)
-    return events.withColumn("slot", F.explode(F.array(*[own + offset for offset in offsets])))
+        adds = (
+            landing.stream(self.spark, "cart_activity")
+            .dropna()
+            .where(F.col("activity_type") == ADD)
+            .withColumn("added_at", nanos_to_time("activity_time"))
+            .drop("activity_time", "activity_type")
+            .distinct()
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            .withColumn("slot", time_slot("added_at", MATCH_SECONDS))
+        )
+        near = clicks.join(adds, ["customer_id", "product_id", "slot", "salt"]).drop("slot", "salt")
+        deadline = plus_seconds("clicked_at", MATCH_SECONDS)
+        return near.where(F.col("added_at").between(F.col("clicked_at"), deadline))

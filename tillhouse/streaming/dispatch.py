@@ -12,13 +12,19 @@ from tillhouse.functions.columns import is_true
 from tillhouse.functions.times import SECONDS_PER_HOUR, parse_time, plus_seconds, time_slot
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.versioned import VersionedTable, partitions_in
+from tillhouse.storage.changelog import ChangeLog, latest_per
+from tillhouse.storage.files import join_path
+from tillhouse.storage.parquet import replace_folder
 from tillhouse.streaming.base import Landing, StreamingJob
 from tillhouse.transform.sales import CANCELLED, ORDER_SCREEN
 from tillhouse.transform.shipments import DELIVERED, SHIPPED
 
-_WAITING = "order_id bigint, slot bigint, customer_id bigint, order_date timestamp"
-_DISPATCHES = "order_id bigint, slot bigint, last_in_slot timestamp, first_in_next timestamp"
+# An order has the first four columns; a summary of dispatches lacks the customer and the date.
+_KEY = ("order_id", "slot", "customer_id", "order_date")
+_ROWS = (
+    "order_id bigint, slot bigint, customer_id bigint, order_date timestamp, "
+    "last_in_slot timestamp, first_in_next timestamp"
+)
 
 
 @dataclass(eq=False)
@@ -34,7 +40,13 @@ class UnshippedOrders(StreamingJob):
 
     allowed_hours: int = field(default=72, kw_only=True)
 
-    def arrivals(self, landing: Landing) -> DataFrame:
+    pinned = ("allowed_hours",)
+
+    @property
+    def log(self) -> ChangeLog:
+        return self._log("orders", _ROWS, self._without_cleared_orders)
+
+    def changes(self, landing: Landing) -> DataFrame:
         orders = ORDER_SCREEN.complete(landing.stream(self.spark, "orders"))
         orders = orders.where(F.col("order_status") != CANCELLED).drop("order_status")
         dispatches = (
@@ -50,29 +62,24 @@ class UnshippedOrders(StreamingJob):
                 F.when(F.col("back") == 1, F.col("sent")).alias("first_in_next"),
             )
         )
-        return stack([orders.withColumn("slot", self._slot("order_date")), dispatches])
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        dispatches, waiting = self._by_slot("dispatches", _DISPATCHES), self._waiting
-        is_order = F.col("order_date").isNotNull()
-        dispatches.merge(rows.where(~is_order).drop("customer_id", "order_date"), _outermost, batch)
-
-        touched = partitions_in(rows, waiting.partition)
-        placed = rows.where(is_order).drop("last_in_slot", "first_in_next")
-        orders = waiting.read(touched).unionByName(placed).distinct()
-        sent_after = F.col("last_in_slot") >= F.col("order_date")
-        in_time = sent_after | (F.col("first_in_next") <= self._due)
-        judged = lookup(orders, dispatches.read(touched), ["order_id", "slot"])
-        waiting.replace(touched, judged.where(~is_true(in_time)).select(*orders.columns), batch)
+        return (
+            stack([orders.withColumn("slot", self._slot("order_date")), dispatches])
+            .groupBy(*_KEY)
+            .agg(
+                F.max("last_in_slot").alias("last_in_slot"),
+                F.min("first_in_next").alias("first_in_next"),
+            )
+        )
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The orders whose `due_at` lies before `now`; without it, every deadline has passed."""
-        alerts = self._waiting.read().drop("slot").withColumn("due_at", self._due)
+        waiting = self.log.read().where(F.col("order_date").isNotNull())
+        alerts = waiting.select("order_id", "customer_id", "order_date", self._due.alias("due_at"))
         return alerts.where(F.col("due_at") < F.lit(now)) if now else alerts
 
-    @property
-    def _waiting(self) -> VersionedTable:
-        return self._by_slot("waiting", _WAITING)
+    def publish(self, now: datetime | None = None) -> DataFrame:
+        """Replace the plain Parquet folder `alerts`, which support works from, with `read`."""
+        return replace_folder(self.read(now), join_path(self.folder, "alerts"))
 
     @property
     def _due(self) -> Column:
@@ -81,12 +88,12 @@ class UnshippedOrders(StreamingJob):
     def _slot(self, time: str) -> Column:
         return time_slot(time, self.allowed_hours * SECONDS_PER_HOUR)
 
-    def _by_slot(self, name: str, schema: str) -> VersionedTable:
-        begins = F.timestamp_seconds(F.col("slot") * self.allowed_hours * SECONDS_PER_HOUR)
-        return self._table(name, schema, self._period(begins))
-
-
-def _outermost(dispatches: DataFrame) -> DataFrame:
-    return dispatches.groupBy("order_id", "slot").agg(
-        F.max("last_in_slot").alias("last_in_slot"), F.min("first_in_next").alias("first_in_next")
-    )
+    def _without_cleared_orders(self, rows: DataFrame) -> DataFrame:
+        """The latest summaries, and the orders that none of them shows to be sent in time."""
+        latest, is_order = latest_per(*_KEY), F.col("order_date").isNotNull()
+        orders, summaries = latest(rows.where(is_order)), latest(rows.where(~is_order))
+        times = F.struct("last_in_slot", "first_in_next").alias("sent")
+        judged = lookup(orders, summaries.select("order_id", "slot", times), ["order_id", "slot"])
+        sent_after = F.col("sent.last_in_slot") >= F.col("order_date")
+        in_time = is_true(sent_after | (F.col("sent.first_in_next") <= self._due))
+        return judged.where(~in_time).drop("sent").union(summaries)

@@ -12,7 +12,7 @@ from tillhouse.functions.times import utc_day
 from tillhouse.operators.frames import stack_named
 from tillhouse.storage.files import join_path
 from tillhouse.streaming.base import Landing
-from tillhouse.transform.calendar import build_calendar, with_date_key
+from tillhouse.transform.calendar import read_calendar, with_date_key
 from tillhouse.transform.tables import CLEAN_TABLES
 from tillhouse.warehouse.model import TABLES
 
@@ -27,11 +27,13 @@ EVENT_TIMES = {
 class EventTables:
     """The three tables that need no state, appended to under `folder` by Spark's file sink.
 
-    They come to hold exactly the rows that the batch transform makes, each row once.
+    They come to hold exactly the rows that the batch transform makes, each row once. The calendar
+    in `calendar_dir`, or else the default one, is read when the queries start.
     """
 
     spark: SparkSession
     folder: str
+    calendar_dir: str | None = None
 
     def start(self, landing: Landing) -> list[StreamingQuery]:
         """Start one query per table, or resume them where they stopped."""
@@ -62,6 +64,7 @@ class EventTables:
         recipe = CLEAN_TABLES[table]
         rows = recipe.clean(landing.stream(self.spark, table))
         if recipe.dated_by:
-            rows = with_date_key(rows, recipe.dated_by, build_calendar(self.spark))
+            calendar = read_calendar(self.spark, self.calendar_dir)
+            rows = with_date_key(rows, recipe.dated_by, calendar)
         writer = rows.writeStream.format("parquet").option("path", join_path(self.folder, table))
         return landing.start(writer, join_path(self.folder, "checkpoints", table))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.reports.inventory.stock import latest_readings
-from tillhouse.storage.versioned import IDS_PER_PARTITION, VersionedTable, by_id_range
+from tillhouse.reports.inventory.stock import SHELF, latest_readings
+from tillhouse.storage.changelog import ChangeLog, latest_per
 from tillhouse.streaming.base import Landing, StreamingJob
 from tillhouse.transform.catalogue import clean_inventory
 
@@ -18,22 +16,13 @@ _STOCK = (
 )
 
 
-@dataclass(eq=False)
 class CurrentStock(StreamingJob):
     """Keeps the latest complete reading per product and warehouse, whatever arrives after it."""
 
-    ids_per_partition: int = field(default=IDS_PER_PARTITION, kw_only=True)
-
     @property
-    def _stock(self) -> VersionedTable:
-        return self._table("stock", _STOCK, by_id_range("product_id", self.ids_per_partition))
+    def log(self) -> ChangeLog:
+        return self._log("stock", _STOCK, latest_per(*SHELF))
 
-    def arrivals(self, landing: Landing) -> DataFrame:
+    def changes(self, landing: Landing) -> DataFrame:
         readings = clean_inventory(landing.stream(self.spark, "inventory_logs")).dropna()
-        return readings.withColumn("out_of_stock", F.col("stock_quantity") <= 0)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self._stock.merge(rows, latest_readings, batch)
-
-    def read(self) -> DataFrame:
-        return self._stock.read()
+        return latest_readings(readings).withColumn("out_of_stock", F.col("stock_quantity") <= 0)

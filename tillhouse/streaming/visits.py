@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import is_true
-from tillhouse.functions.times import plus_seconds, seconds_between, time_slot
-from tillhouse.storage.versioned import VersionedTable
+from tillhouse.functions.times import seconds_between, time_slot
+from tillhouse.storage.changelog import ChangeLog, latest_per
 from tillhouse.streaming.base import Landing, StreamingJob
 from tillhouse.transform.activity import ADD, CHECKOUT, clean_cart_activity
 
@@ -21,66 +19,49 @@ _COUNTS = ("event_count", "add_count", "checkout_count")
 class CartVisits(StreamingJob):
     """Keeps each customer's visits, which end after more than `gap_seconds` of silence.
 
-    A late event counts and may join two visits. Visits have no length limit, so they are stored
-    cut at the partition borders: a batch then only concerns the periods of its own events.
+    Time is cut into slots as long as the gap. A customer's events in one slot always belong to one
+    visit, so an event changes a single stored row however late it is and however long its visit.
+    The slots are joined into visits on reading.
     """
 
     gap_seconds: int = field(default=1_800, kw_only=True)
 
+    pinned = ("gap_seconds",)
+
     @property
-    def _pieces(self) -> VersionedTable:
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        schema = f"customer_id bigint, visit_start timestamp, visit_end timestamp, {counts}"
-        return self._table("visits", schema, self._period("visit_start"))
+    def log(self) -> ChangeLog:
+        span = "customer_id bigint, slot bigint, visit_start timestamp, visit_end timestamp"
+        schema = ", ".join([span, *(f"{name} bigint" for name in _COUNTS)])
+        return self._log("slots", schema, latest_per("customer_id", "slot"))
 
-    def arrivals(self, landing: Landing) -> DataFrame:
-        """Every event as a visit of its own."""
+    def changes(self, landing: Landing) -> DataFrame:
         events = clean_cart_activity(landing.stream(self.spark, "cart_activity"))
-        return events.dropna(subset=["customer_id", "activity_time"]).select(
-            "customer_id",
-            F.col("activity_time").alias("visit_start"),
-            F.col("activity_time").alias("visit_end"),
-            F.lit(1).alias("event_count"),
-            is_true(F.col("activity_type") == ADD).cast("int").alias("add_count"),
-            is_true(F.col("activity_type") == CHECKOUT).cast("int").alias("checkout_count"),
+        return (
+            events.dropna(subset=["customer_id", "activity_time"])
+            .groupBy("customer_id", time_slot("activity_time", self.gap_seconds).alias("slot"))
+            .agg(
+                F.min("activity_time").alias("visit_start"),
+                F.max("activity_time").alias("visit_end"),
+                F.count("*").alias("event_count"),
+                F.count_if(F.col("activity_type") == ADD).alias("add_count"),
+                F.count_if(F.col("activity_type") == CHECKOUT).alias("checkout_count"),
+            )
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        def join_within_periods(visits: DataFrame) -> DataFrame:
-            placed = visits.withColumn("period", self._period("visit_start"))
-            return join_visits(placed, self.gap_seconds, "period").drop("period")
-
-        self._pieces.merge(rows, join_within_periods, batch)
-
     def read(self) -> DataFrame:
-        """One row per visit; only the pieces near a partition border need to be joined."""
-        earliest = self._period(plus_seconds("visit_start", -self.gap_seconds))
-        latest = self._period(plus_seconds("visit_end", self.gap_seconds))
-        pieces = self._pieces.read()
-        at_border = join_visits(pieces.where(earliest != latest), self.gap_seconds)
-        return pieces.where(earliest == latest).unionByName(at_border)
-
-
-def join_visits(visits: DataFrame, gap_seconds: int, *apart_by: str) -> DataFrame:
-    """Join a customer's visits that overlap or lie at most `gap_seconds` apart.
-
-    Visits that differ in an `apart_by` column stay separate.
-    """
-    keys = ["customer_id", *apart_by]
-    # Visits that start in one gap-long slot always belong together. Joining those first is a plain
-    # aggregate, and leaves the window one row per slot, however busy the customer is.
-    slots = _unite(visits.withColumn("_visit", time_slot("visit_start", gap_seconds)), keys)
-    in_order = Window.partitionBy(*keys).orderBy("visit_start")
-    ended = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("_is_first", seconds_between(ended, "visit_start") > gap_seconds)
-    return _unite(marked.withColumn("_visit", F.count_if("_is_first").over(in_order)), keys)
-
-
-def _unite(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Make one visit of those that share the keys and their `_visit` number."""
-    united = visits.groupBy(*keys, "_visit").agg(
-        F.min("visit_start").alias("visit_start"),
-        F.max("visit_end").alias("visit_end"),
-        *[F.sum(name).alias(name) for name in _COUNTS],
-    )
-    return united.drop("_visit")
+        """One row per visit."""
+        # The window holds one row per slot, however busy the customer is.
+        in_order = Window.partitionBy("customer_id").orderBy("slot")
+        silence = seconds_between(F.lag("visit_end").over(in_order), "visit_start")
+        return (
+            self.log.read()
+            .withColumn("is_first", silence > self.gap_seconds)
+            .withColumn("visit", F.count_if("is_first").over(in_order))
+            .groupBy("customer_id", "visit")
+            .agg(
+                F.min("visit_start").alias("visit_start"),
+                F.max("visit_end").alias("visit_end"),
+                *[F.sum(name).alias(name) for name in _COUNTS],
+            )
+            .drop("visit")
+        )

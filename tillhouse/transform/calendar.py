@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_day
+from tillhouse.functions.times import parse_time, utc_day
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2025, 12, 31)
@@ -38,24 +38,31 @@ def build_calendar(
     )
 
 
-def read_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """The `checked_calendar` of a Parquet folder."""
-    return checked_calendar(spark.read.parquet(folder))
+def read_calendar(spark: SparkSession, folder: str | None) -> DataFrame:
+    """The `checked_calendar` of a Parquet folder; without one, the default calendar."""
+    return checked_calendar(spark.read.parquet(folder)) if folder else build_calendar(spark)
 
 
 def checked_calendar(stored: DataFrame) -> DataFrame:
-    """A stored calendar, whose days may be dates, timestamps or text, with its days as dates.
+    """A stored calendar `with_days`.
 
-    It is refused if a day repeats, which would multiply facts, or if it is too large to broadcast.
+    It is refused if a day or a key is null or repeats, which would multiply facts, or if it is too
+    large to broadcast.
     """
-    is_instant = dict(stored.dtypes)["date"] == "timestamp"
-    calendar = stored.withColumn("date", utc_day("date") if is_instant else F.to_date("date"))
-    rows, days = calendar.agg(F.count("*"), F.count_distinct("date")).first()
-    if rows != days or rows > MAX_DAYS:
-        raise ValueError(f"this is not a calendar: it has {rows} rows for {days} days")
+    calendar = with_days(stored)
+    counts = F.count("*"), F.count_distinct("date"), F.count_distinct("date_key")
+    rows, days, keys = calendar.agg(*counts).first()
+    if not rows == days == keys <= MAX_DAYS:
+        raise ValueError(f"this is not a calendar: it has {rows} rows for {days} days, {keys} keys")
     return calendar
 
 
+def with_days(stored: DataFrame) -> DataFrame:
+    """A stored calendar whose `date`, which may be a timestamp or time text, is a UTC day."""
+    readings = {"timestamp": utc_day("date"), "string": utc_day(parse_time("date"))}
+    return stored.withColumn("date", readings.get(dict(stored.dtypes)["date"], F.to_date("date")))
+
+
 def with_date_key(rows: DataFrame, time: str, calendar: DataFrame) -> DataFrame:
     """Add the `date_key` of the time's UTC day; null if the calendar lacks that day.
 

@@ -1,6 +1,8 @@
 """Jobs that clean raw tables into the transformed zone and return what they stored.
 
 Each replaces its table's folder under `output_dir`, by default a new place in the shared folder.
+`calendar_dir` names a stored calendar. Without it, the keys come from the calendar that the zone
+already has, or else from the default one; the zone keeps a copy.
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.scratch import run_folder
-from tillhouse.transform.calendar import build_calendar
 from tillhouse.transform.zone import AS_OF, TRANSFORMED_ZONE, TransformedZone
 
 
@@ -21,90 +22,137 @@ def transform_all_tables(
     calendar_dir: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Clean all twelve tables in one run and count the rows that went in and came out.
-
-    `calendar_dir` names a stored calendar; without it, one is generated and stored in the zone.
-    """
-    zone = TransformedZone(spark, output_dir or run_folder(spark, TRANSFORMED_ZONE), calendar_dir)
-    zone.rebuild(data_dir, zone.calendar(), as_of=as_of)
+    """Clean all twelve tables in one run and count the rows that went in and came out."""
+    zone = _zone(spark, output_dir, calendar_dir)
+    zone.rebuild(data_dir, as_of=as_of)
     return zone.summary(data_dir)
 
 
 def order_items_enriched(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """One line per order and product, with gross and net amounts and a calendar key."""
-    return _store(spark, data_dir, output_dir, "order_items")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "order_items")
 
 
-def orders_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def orders_enriched(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+) -> DataFrame:
     """Complete, distinct orders with the summed amounts of their stored lines."""
-    return _store(spark, data_dir, output_dir, "orders")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "orders")
 
 
 def returns_refunded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """Returns, each missing refund filled with 95 percent of the stored line's net amount."""
-    return _store(spark, data_dir, output_dir, "returns")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "returns")
 
 
-def products_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def products_clean(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+) -> DataFrame:
     """The catalogue without incomplete rows and copies, ratings rounded to one decimal."""
-    return _store(spark, data_dir, output_dir, "products")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "products")
 
 
-def inventory_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_clean(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+) -> DataFrame:
     """The whole stock log with typed times."""
-    return _store(spark, data_dir, output_dir, "inventory_logs")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "inventory_logs")
 
 
 def customers_profiled(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Customers with spelled-out gender, age, age group and the calendar key of their signup."""
-    return _store(spark, data_dir, output_dir, "customers", as_of)
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "customers", as_of)
 
 
-def shipments_delay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shipments_delay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+) -> DataFrame:
     """Parcel states with days in transit and a flag for late deliveries."""
-    return _store(spark, data_dir, output_dir, "shipments")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "shipments")
 
 
-def campaigns_keyed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def campaigns_keyed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+) -> DataFrame:
     """Campaigns with typed dates and the calendar key of their start."""
-    return _store(spark, data_dir, output_dir, "campaigns")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "campaigns")
 
 
 def ad_clicks_attributed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """Complete, distinct clicks with the product and discount of their stored campaign."""
-    return _store(spark, data_dir, output_dir, "ad_clicks")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "ad_clicks")
 
 
 def web_sessions_keyed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """All web sessions with typed times and the calendar key of their start."""
-    return _store(spark, data_dir, output_dir, "web_sessions")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "web_sessions")
 
 
 def cart_activity_keyed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """All cart events with a typed time and its calendar key."""
-    return _store(spark, data_dir, output_dir, "cart_activity")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "cart_activity")
 
 
-def reviews_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reviews_clean(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar_dir: str | None = None,
+) -> DataFrame:
     """All product reviews with typed dates."""
-    return _store(spark, data_dir, output_dir, "reviews")
+    return _store(_zone(spark, output_dir, calendar_dir), data_dir, "reviews")
 
 
-def _store(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table: str, as_of: date = AS_OF
-) -> DataFrame:
-    zone = TransformedZone(spark, output_dir or run_folder(spark, TRANSFORMED_ZONE))
-    zone.rebuild(data_dir, build_calendar(spark), [table], as_of)
+def _zone(spark: SparkSession, output_dir: str | None, calendar_dir: str | None) -> TransformedZone:
+    return TransformedZone(spark, output_dir or run_folder(spark, TRANSFORMED_ZONE), calendar_dir)
+
+
+def _store(zone: TransformedZone, data_dir: str, table: str, as_of: date = AS_OF) -> DataFrame:
+    zone.rebuild(data_dir, [table], as_of)
     return zone.read(table)

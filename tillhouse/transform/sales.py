@@ -75,9 +75,13 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame, lines: DataFrame) -> DataFrame:
     """The complete, distinct order rows with the amounts of their lines; 0 without lines."""
+    return with_order_totals(ORDER_SCREEN.kept(raw), lines)
+
+
+def with_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the summed amounts of each order's lines; 0 without lines."""
     totals = order_totals(lines).drop("line_count")
-    orders = lookup(ORDER_SCREEN.kept(raw), totals, ["order_id"])
-    return orders.fillna(0.0, ["total_amount", "net_amount"])
+    return lookup(orders, totals, ["order_id"]).fillna(0.0, ["total_amount", "net_amount"])
 
 
 def clean_returns(

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.profile import count_rows
 from tillhouse.plans.steps import Progress, side_by_side
 from tillhouse.sources.raw import raw_path, read_extract, read_raw
-from tillhouse.storage.files import is_same_place, join_path
+from tillhouse.storage.files import exists, is_same_place, join_path
 from tillhouse.storage.parquet import is_complete, replace_folder
-from tillhouse.transform.calendar import build_calendar, read_calendar, with_date_key
+from tillhouse.transform.calendar import read_calendar, with_date_key
 from tillhouse.transform.tables import BUILDS_ON, CLEAN_TABLES
 
 TRANSFORMED_ZONE = "transformed"
@@ -32,23 +32,35 @@ class TransformedZone:
         self.calendar_dir = calendar_dir
         self._just_stored: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of_lake(
+        cls, spark: SparkSession, data_dir: str, calendar_dir: str | None = None
+    ) -> TransformedZone | None:
+        """The zone of a lake; None if `data_dir` holds raw tables only."""
+        folder = join_path(data_dir, TRANSFORMED_ZONE)
+        return cls(spark, folder, calendar_dir) if exists(spark, folder) else None
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The calendar that keys the tables: the named one, else the zone's, else the default."""
+        return read_calendar(self.spark, self._calendar_source())
+
     def read(self, table: str) -> DataFrame:
-        """A stored table."""
+        """A stored table. One that is missing or half written is an error."""
+        if table == CALENDAR:
+            return self.calendar
         if table in self._just_stored:
             return self._just_stored[table]
-        if table == CALENDAR:
-            return self.calendar()
-        return self.spark.read.parquet(join_path(self.folder, table))
+        folder = join_path(self.folder, table)
+        if not is_complete(self.spark, folder):
+            raise FileNotFoundError(f"{folder} is missing or was not written to its end")
+        return self.spark.read.parquet(folder)
 
-    def calendar(self) -> DataFrame:
-        """The zone's calendar: a copy of the named one, else its own, else a generated one."""
-        own = join_path(self.folder, CALENDAR)
-        source = self.calendar_dir or own
-        if not is_same_place(self.spark, source, own):
-            return self.store(CALENDAR, read_calendar(self.spark, source))
-        if self.calendar_dir or is_complete(self.spark, own):
-            return read_calendar(self.spark, own)
-        return self.store(CALENDAR, build_calendar(self.spark))
+    def keep_calendar(self) -> None:
+        """Store a copy of the calendar in the zone, unless it comes from there."""
+        source = self._calendar_source()
+        if not (source and is_same_place(self.spark, source, join_path(self.folder, CALENDAR))):
+            self.store(CALENDAR, self.calendar)
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's folder and return what is stored."""
@@ -58,16 +70,16 @@ class TransformedZone:
     def rebuild(
         self,
         raw_dir: str,
-        calendar: DataFrame,
         tables: Iterable[str] = CLEAN_TABLES,
         as_of: date = AS_OF,
         progress: Progress | None = None,
     ) -> None:
-        """Clean and store `tables`, after the tables that they build on.
+        """Clean and store `tables`, after the tables that they build on, and keep the calendar.
 
-        Those are read back from the zone, so each is computed once, and order totals, refunds and
-        click promotions agree with what is stored.
+        A table that others build on is read back from the zone, so it is computed once, and order
+        totals, refunds and click promotions agree with what is stored.
         """
+        calendar = self.calendar
 
         def clean(table: str) -> None:
             recipe = CLEAN_TABLES[table]
@@ -80,7 +92,9 @@ class TransformedZone:
             self.store(table, rows)
 
         needed = {name for table in tables for name in (table, *BUILDS_ON.get(table, ()))}
-        (progress or Progress(self.spark)).run("transform", clean, sorted(needed), after=BUILDS_ON)
+        progress = progress or Progress(self.spark)
+        clean_all = partial(progress.run, "transform", clean, sorted(needed), after=BUILDS_ON)
+        side_by_side(self.spark, lambda step: step(), [clean_all, self.keep_calendar])
 
     def summary(self, raw_dir: str) -> DataFrame:
         """Per table, the rows read and stored, and the stored rows that the calendar lacks."""
@@ -91,3 +105,7 @@ class TransformedZone:
             rows_out=stored,
             rows_without_date_key={name: stored[name].where("date_key IS NULL") for name in dated},
         )
+
+    def _calendar_source(self) -> str | None:
+        own = join_path(self.folder, CALENDAR)
+        return self.calendar_dir or (own if is_complete(self.spark, own) else None)

@@ -1,6 +1,8 @@
-"""Jobs that clean raw tables and load them into the warehouse. A rerun replaces, never doubles.
+"""Jobs that load the warehouse. A rerun replaces, never doubles.
 
-`location` is where the schemas `dw` and `staging` are kept; see `Warehouse`.
+A lake's stored cleaned tables are loaded as they are. Raw tables are first cleaned into a zone that
+is removed afterwards, with the calendar in `calendar_dir` or else the default one. `location` is
+where the schemas `dw` and `staging` are kept; see `Warehouse`.
 """
 
 from __future__ import annotations
@@ -10,10 +12,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.scratch import run_folder
-from tillhouse.transform.calendar import build_calendar
+from tillhouse.storage.files import temporary_folder
+from tillhouse.storage.scratch import shared_folder
 from tillhouse.transform.tables import CLEAN_TABLES
-from tillhouse.transform.zone import TRANSFORMED_ZONE, TransformedZone
+from tillhouse.transform.zone import TransformedZone
 from tillhouse.warehouse.model import TABLES
 from tillhouse.warehouse.store import Warehouse
 
@@ -21,11 +23,15 @@ logger = logging.getLogger(__name__)
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, location: str | None = None, partition_facts: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    partition_facts: bool = False,
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """Load all sixteen tables, holding to the text limits, and count loaded and rejected rows."""
     warehouse = Warehouse(spark, location, partition_facts=partition_facts)
-    _load(warehouse, data_dir, TABLES, enforce_limits=True)
+    _load(warehouse, data_dir, calendar_dir, TABLES, enforce_limits=True)
     return warehouse.row_counts()
 
 
@@ -41,21 +47,34 @@ def fact_inventory(spark: SparkSession, data_dir: str, location: str | None = No
     return _load_derived(Warehouse(spark, location), data_dir, "fact_inventory")
 
 
-def fact_ad_clicks(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def fact_ad_clicks(
+    spark: SparkSession, data_dir: str, location: str | None = None, calendar_dir: str | None = None
+) -> DataFrame:
     """Load attributed clicks through their staging table. Text limits aren't applied."""
-    return _load_derived(Warehouse(spark, location), data_dir, "fact_ad_clicks")
+    return _load_derived(Warehouse(spark, location), data_dir, "fact_ad_clicks", calendar_dir)
 
 
-def _load_derived(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
-    _load(warehouse, data_dir, [*TABLES[table].derived_from, table], enforce_limits=False)
+def _load_derived(
+    warehouse: Warehouse, data_dir: str, table: str, calendar_dir: str | None = None
+) -> DataFrame:
+    tables = [*TABLES[table].derived_from, table]
+    _load(warehouse, data_dir, calendar_dir, tables, enforce_limits=False)
     return warehouse.read(table)
 
 
 def _load(
-    warehouse: Warehouse, data_dir: str, tables: Collection[str], enforce_limits: bool
+    warehouse: Warehouse,
+    data_dir: str,
+    calendar_dir: str | None,
+    tables: Collection[str],
+    enforce_limits: bool,
 ) -> None:
     spark = warehouse.spark
-    zone = TransformedZone(spark, run_folder(spark, TRANSFORMED_ZONE))
+    if zone := TransformedZone.of_lake(spark, data_dir, calendar_dir):
+        warehouse.load(zone, tables, enforce_limits)
+        return
     sources = [TABLES[table].source for table in tables if TABLES[table].source in CLEAN_TABLES]
-    zone.rebuild(data_dir, build_calendar(spark), sources)
-    warehouse.load(zone, tables, enforce_limits)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        zone = TransformedZone(spark, folder, calendar_dir)
+        zone.rebuild(data_dir, sources)
+        warehouse.load(zone, tables, enforce_limits)

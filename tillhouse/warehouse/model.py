@@ -277,3 +277,11 @@ PARENTS = {
     name: {*(KEY_OWNERS[key] for key in table.foreign_keys), *table.derived_from}
     for name, table in TABLES.items()
 }
+
+# The tables of the star itself, and the amount that is totalled for those that carry money.
+STAR = [name for name, table in TABLES.items() if not table.staging]
+AMOUNTS = {
+    "fact_orders": "net_amount",
+    "fact_order_items": "net_amount",
+    "fact_returns": "refund_amount",
+}

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
@@ -15,6 +15,7 @@ from tillhouse.operators.conform import conform
 from tillhouse.operators.profile import count_rows
 from tillhouse.plans.steps import Progress, side_by_side
 from tillhouse.storage.files import exists, join_path, list_names, make_folder, qualified
+from tillhouse.storage.rewriting import RewritableTable
 from tillhouse.storage.scratch import run_folder
 from tillhouse.transform.zone import TransformedZone
 from tillhouse.warehouse.derived import DERIVATIONS
@@ -82,21 +83,13 @@ class Warehouse:
 
         A row with text beyond its limit goes to the quarantine; text is never shortened.
         """
-        rows = conform(rows, self.read(table).schema)
-        excess = _too_long(TABLES[table].text_limits if enforce_limits else {})
-        is_rejected = reduce(or_, excess.values(), F.lit(False))
-
-        accepted = rows.where(~is_rejected)
-        if self._is_kept_by_day(table):
-            # Unlike a repartition, a rebalance spreads a busy day over several tasks.
-            accepted = accepted.hint("rebalance", DAY)
-        writes = [partial(accepted.write.insertInto, self.name_of(table), overwrite=not append)]
+        rows = conform(rows, TABLES[table].schema)
+        limits = TABLES[table].text_limits if enforce_limits else {}
+        accepted, rejected = split_by_length(rows, limits)
+        writes = [partial(self._insert, table, accepted, overwrite=not append)]
 
         quarantine = self._folder(table, "quarantine", table)
-        if excess or exists(self.spark, quarantine):
-            names = F.array(*[F.when(test, name) for name, test in excess.items()])
-            too_long = F.array_compact(names.cast("array<string>"))
-            rejected = rows.where(is_rejected).withColumn("too_long", too_long)
+        if limits or exists(self.spark, quarantine):
             mode = "append" if append else "overwrite"
             writes.append(partial(rejected.write.parquet, quarantine, mode))
         side_by_side(self.spark, lambda write: write(), writes)
@@ -108,18 +101,32 @@ class Warehouse:
         enforce_limits: bool = True,
         progress: Progress | None = None,
     ) -> None:
-        """Replace `tables` from the transformed zone, each after the tables that it refers to."""
+        """Replace `tables` from the transformed zone, each after the tables that it refers to.
+
+        If the zone lacks any of them, that is an error and no table is changed.
+        """
+        tables = list(tables)
+        sources = [TABLES[name].source for name in tables if TABLES[name].source]
+        stored = side_by_side(self.spark, zone.read, sources)
 
         def load_one(name: str) -> None:
             table = TABLES[name]
             if table.source:
-                self.fill(name, zone.read(table.source), enforce_limits=enforce_limits)
+                self.fill(name, stored[table.source], enforce_limits=enforce_limits)
             else:
                 rows = DERIVATIONS[name](*map(self.read, table.derived_from))
                 self.fill(name, rows, enforce_limits=False)
 
         (progress or Progress(self.spark)).run("load", load_one, tables, after=PARENTS)
 
+    def rewritable(self, table: str) -> list[RewritableTable]:
+        """The table and, if it has one, its quarantine, for changes to their stored rows."""
+        folder, quarantine = self._folder(table, table), self._folder(table, "quarantine", table)
+        insert = partial(self._insert, table, overwrite=True)
+        found = [RewritableTable(self.spark, folder, partial(self.read, table), insert)]
+        rejects = RewritableTable.of_folder(self.spark, quarantine)
+        return [*found, rejects] if rejects.exists() else found
+
     def row_counts(self, tables: Iterable[str] = TABLES) -> DataFrame:
         """Per table, the rows found in it and in its quarantine."""
         loaded, rejected = {}, {}
@@ -129,6 +136,13 @@ class Warehouse:
                 rejected[self.name_of(table)] = rows
         return count_rows(loaded_rows=loaded, rejected_rows=rejected).fillna(0)
 
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
+        rows = rows.select(self.read(table).columns)
+        if self._is_kept_by_day(table):
+            # Unlike a repartition, a rebalance spreads a busy day over several tasks.
+            rows = rows.hint("rebalance", DAY)
+        rows.write.insertInto(self.name_of(table), overwrite)
+
     def _create(self, table: str) -> None:
         by_day, folder = self._is_kept_by_day(table), self._folder(table, table)
         make_folder(self.spark, folder)
@@ -151,5 +165,10 @@ class Warehouse:
         return join_path(self._folders[self._schema_of[table]], *names)
 
 
-def _too_long(limits: Mapping[str, int]) -> dict[str, Column]:
-    return {name: is_true(F.length(name) > limit) for name, limit in limits.items()}
+def split_by_length(rows: DataFrame, limits: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose texts keep their limits, and the others with their columns `too_long`."""
+    excess = {name: is_true(F.length(name) > limit) for name, limit in limits.items()}
+    is_rejected = reduce(or_, excess.values(), F.lit(False))
+    names = F.array(*[F.when(test, name) for name, test in excess.items()])
+    too_long = F.array_compact(names.cast("array<string>"))
+    return rows.where(~is_rejected), rows.where(is_rejected).withColumn("too_long", too_long)
