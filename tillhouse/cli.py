@@ -1,4 +1,4 @@
-"""The command line: extract, refresh, run a batch job, update a table or start a stream."""
+"""The command line: extract, refresh, load, run a batch job, update a table or start a stream."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import commands as updates
+from tillhouse.incremental.calendars import extend_calendar
 from tillhouse.jobs import JOBS
 from tillhouse.operators.profile import column_fingerprint, count_rows, for_each_table
 from tillhouse.plans.refresh import refresh_warehouse
+from tillhouse.quality.calendars import check_calendar
 from tillhouse.session import build_session
 from tillhouse.shop import Shop
 from tillhouse.sources.delimited import land_delimited
@@ -31,10 +33,12 @@ from tillhouse.streaming.dispatch import UnshippedOrders
 from tillhouse.streaming.events import EventTables
 from tillhouse.streaming.stock import CurrentStock
 from tillhouse.streaming.visits import CartVisits
+from tillhouse.warehouse.commands import erase_customers, load_zone, publish_star
 
 SHOWN_ROWS = 70
 
 UPDATES = {
+    "warehouse": updates.apply_delivery,
     "order_totals": updates.merge_order_lines,
     "shipments": updates.merge_shipments,
     "sites": updates.extend_sites,
@@ -92,6 +96,13 @@ def build_parser() -> ArgumentParser:
     _add(sources, "workbooks", land_workbooks)
 
     _add(commands, "refresh", refresh_warehouse)
+    _add(commands, "load", load_zone)
+    _add(commands, "publish", publish_star)
+    _add(commands, "erase", erase_customers)
+
+    calendars = group("calendar", "Look after a stored calendar.", "STEP")
+    _add(calendars, "check", check_calendar)
+    _add(calendars, "extend", extend_calendar)
 
     jobs = group("run", "Run one batch job on a folder of raw tables or on a lake.", "JOB")
     for name, job in JOBS.items():

@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.changes import write_change_set
 from tillhouse.incremental.dimensions import SiteDimension
+from tillhouse.incremental.live import LiveWarehouse
 from tillhouse.incremental.monthly import session_table
 from tillhouse.incremental.upserts import CurrentShipments, OrderTotals
 from tillhouse.sources.raw import read_extract
 from tillhouse.sources.schemas import raw_columns
 from tillhouse.transform.activity import clean_web_sessions
-from tillhouse.transform.calendar import build_calendar, with_date_key
+from tillhouse.transform.calendar import read_calendar, with_date_key
 from tillhouse.transform.shipments import clean_shipments
+from tillhouse.transform.zone import AS_OF
 from tillhouse.warehouse.deliveries import DeliveredTable
 from tillhouse.warehouse.model import TABLES
 
 
+def apply_delivery(
+    spark: SparkSession,
+    delivery: str,
+    folder: str,
+    name: str,
+    calendar_dir: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Work a named folder of twelve raw tables into a whole warehouse that is kept current."""
+    live = LiveWarehouse(spark, folder, calendar_dir, as_of)
+    live.apply(name, delivery)
+    return live.control_totals()
+
+
 def merge_order_lines(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
     """Merge raw order lines into the stored lines and the totals of their orders."""
     totals = OrderTotals(spark, folder)
@@ -41,11 +58,16 @@ def extend_sites(spark: SparkSession, delivery: str, folder: str, load_number: i
 
 
 def reload_sessions(
-    spark: SparkSession, delivery: str, folder: str, load_number: int, months: Sequence[str] = ()
+    spark: SparkSession,
+    delivery: str,
+    folder: str,
+    load_number: int,
+    months: Sequence[str] = (),
+    calendar_dir: str | None = None,
 ) -> DataFrame:
     """Replace the given months (yyyy-MM) of the stored sessions; without any, the whole table."""
     sessions = clean_web_sessions(read_extract(spark, "web_sessions", delivery))
-    keyed = with_date_key(sessions, "session_start", build_calendar(spark))
+    keyed = with_date_key(sessions, "session_start", read_calendar(spark, calendar_dir))
     table = session_table(spark, folder)
     if months:
         table.reload(keyed, months, load_number)
