@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -10,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import expected, frame, rows_of
-from tillhouse.operators import baskets
+from tests.helpers import assert_same, expected, frame, rows_of
+from tillhouse.operators import baskets, graph
 from tillhouse.operators.graph import connected_components
 from tillhouse.reports.marketing.jobs import markov_attribution
 from tillhouse.reports.marketing.journeys import removal_effects
 from tillhouse.reports.sales.jobs import product_graph_rank
+from tillhouse.storage.scratch import Workspace
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +109,22 @@ def test_product_ranks_solve_the_page_rank_equation(spark, shops, shop):
     assert sum(row[2] for row in ranked) == pytest.approx(scores.sum(), abs=1e-9)
 
 
+def test_a_rank_step_never_shuffles_the_members(spark, settings, members, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shared = baskets.shared_baskets(members)
+    unsalted = graph.basket_page_rank(shared, tolerance=1e9).toArrow()
+    monkeypatch.setattr(graph, "ROWS_PER_SALT", 3)
+    assert_same(graph.basket_page_rank(shared, tolerance=1e9), unsalted)
+
+    with Workspace() as workspace:
+        state = workspace.store("items", shared.groupBy("item").agg(F.count("*").alias("baskets")))
+        bucketed = graph.BucketedMembers.store(shared, state, workspace)
+        step = bucketed.rank_step(state.withColumns({"score": F.lit(1), "weight": F.lit(1)}), 0.85)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Bucketed: true") == plan.count("SortMergeJoin") == 2
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*salt", plan)) == 2
+
+
 def chances_by_walking(clicks, order_times) -> dict[str, tuple]:
     """Builds every journey as a list and iterates its chain, for each platform removed."""
     journeys = defaultdict(list)
@@ -115,7 +133,8 @@ def chances_by_walking(clicks, order_times) -> dict[str, tuple]:
         journeys[customer, min(later, default=None)].append(platform)
     steps = defaultdict(Counter)
     for (_, order), path in journeys.items():
-        for source, target in zip([("start",), *path], [*path, ("won",) if order else ("lost",)]):
+        end = ("lost",) if order is None else ("won",)
+        for source, target in zip([("start",), *path], [*path, end]):
             steps[source][target] += 1
 
     def chance(without) -> float:
@@ -146,16 +165,50 @@ def test_markov_attribution_equals_walking_the_journeys(spark, shops, shop):
     assert_chances(markov_attribution(spark, shops[shop]), clicks, order_times)
 
 
-def test_a_chain_too_large_to_solve_directly_gives_the_same_chances(spark):
-    paths = {1: "ab", 2: "a", 3: "abc", 4: "ac", 5: "d"}
+def journeys(spark, paths: dict[int, list[str]], buyers):
+    """The removal effects of one journey per customer, and the clicks and orders behind them."""
     clicks = [
         (who, step, 0, 0, name) for who, path in paths.items() for step, name in enumerate(path)
     ]
-    orders = [(1, 1), (2, 5), (3, 5)]
+    orders = [(who, len(paths[who]) - 1) for who in buyers]
     kinds = ("bigint", "timestamp", "bigint", "bigint", "string")
     result = removal_effects(
         frame(spark, clicks, ", ".join(map(" ".join, zip(CLICK_COLUMNS, kinds)))),
         frame(spark, orders, "customer_id bigint, order_date timestamp"),
-        max_direct=0,
     )
+    return result, clicks, orders
+
+
+def test_without_a_platform_that_every_purchase_needs_the_chance_is_zero(spark):
+    paths = {1: "ab", 2: "a", 3: "abc", 4: "ac", 5: "d"}
+    result, clicks, orders = journeys(spark, paths, buyers=[1, 2, 3])
     assert_chances(result, clicks, orders)
+    assert rows_of(result, "chance_without")[0] == (0.0,)
+
+
+def test_runs_of_thousands_of_clicks(spark):
+    result, _, _ = journeys(spark, {1: "a" * 5_000, 2: "bc" * 2_500}, buyers=[1, 2])
+    chances = rows_of(result, "purchase_chance", "chance_without")
+    assert chances == [pytest.approx((1, 0.5), rel=1e-9)] * 3
+
+
+def test_hundreds_of_platforms_against_one_solve_each(spark):
+    draw, count = random.Random(7), 400
+    paths = {who: draw.choices(range(count), k=draw.randint(1, 9)) for who in range(1_500)}
+    moves = np.zeros((count + 1, count + 2))
+    for who, path in paths.items():
+        np.add.at(moves, ([count, *path], [*path, count + (who % 3 > 0)]), 1)
+    chain = moves / moves.sum(axis=1, keepdims=True)
+
+    def chance_without(platform: int) -> float:
+        kept = np.delete(np.arange(count), platform)
+        system = np.eye(count - 1) - chain[np.ix_(kept, kept)]
+        return chain[count, kept] @ np.linalg.solve(system, chain[kept, count])
+
+    named = {who: [f"{platform:03}" for platform in path] for who, path in paths.items()}
+    found = rows_of(journeys(spark, named, range(0, 1_500, 3))[0], "ad_platform", "chance_without")
+    assert len(found) == count
+    assert found[::10] == [
+        (f"{platform:03}", pytest.approx(chance_without(platform), rel=1e-9))
+        for platform in range(0, count, 10)
+    ]

@@ -167,12 +167,16 @@ def test_lists_are_the_exact_top_of_all_products(spark):
     rows += [(c, 999, at("2024-07-01")) for c in (0, 1, 2, 500)]
     purchases = frame(spark, rows, "customer_id bigint, product_id bigint, order_date timestamp")
     buyers_of = {p: {c for c, owned in past.items() if p in owned} for p in range(90)}
+    links = Counter(
+        frozenset((product, partner))
+        for timeline in map(sorted, past.values())
+        for place, product in enumerate(timeline, start=1)
+        for partner in timeline[place : place + recommendations.LINKED_PURCHASES]
+    )
 
     def score(owned: set, product: int) -> float:
         share = len(buyers_of[product]) / len(past)
-        overlaps = [
-            (len(buyers_of[own] & buyers_of[product]), len(buyers_of[own])) for own in owned
-        ]
+        overlaps = [(links[frozenset((own, product))], len(buyers_of[own])) for own in owned]
         uplifts = [
             (both - total * share - math.sqrt(both)) / (total + recommendations.IMAGINED_BUYERS)
             for both, total in overlaps
@@ -188,6 +192,17 @@ def test_lists_are_the_exact_top_of_all_products(spark):
     assert rows_of(recommendations.recommend(purchases, CUTOFF)) == wanted
 
 
+def test_large_accounts_that_share_their_products_are_not_paired_up(spark):
+    product = F.col("id") % 50_000
+    shared = spark.range(150_000).select(F.floor(F.col("id") / 50_000), product)
+    own = F.when(F.col("id") == 9, 49_990).otherwise(-F.col("id"))
+    purchases = shared.union(spark.range(9, 100).select("id", own))
+    dated = purchases.select("*", start_of_day(date(2024, 1, 1)))
+    lists = recommendations.recommend(dated.toDF("customer_id", "product_id", "order_date"), CUTOFF)
+    neighbours = [*range(49_982, 49_990), 49_991, 49_992]
+    assert rows_of(lists.where("customer_id = 9"), "product_id") == [(n,) for n in neighbours]
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_root):
     data_dir, start = str(data_root / "sf0.1"), date(2024, 12, 4)
     categories = dict(rows_of(expected("product_categories", data_dir)))

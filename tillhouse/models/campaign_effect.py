@@ -25,7 +25,8 @@ def campaign_effects(
     The category's never-promoted products serve as the control. On days without a campaign, the
     product earns some multiple of the control's revenue; that multiple of the control's revenue
     during the run is the baseline, which so follows season and trend. Campaigns that overlap share
-    each day in proportion to their clicks per day. Lines of cancelled orders don't count.
+    each day in proportion to their clicks per day. Lines of cancelled orders don't count, nor do
+    those without a `date_key`, as one wrong clock would stretch the compared period by years.
 
     The estimate is null where it can't be made: for a product that is promoted on every day, or a
     category without a control. It assumes that campaigns draw no sales away from the control.

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import start_of_day
-from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.frames import numbered_copies, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import ordered_window, row_position
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.storage.scratch import materialize
 
-# One product speaks for another if this many customers bought both, and if that raises the chance
-# of the other by this much. The imagined extra buyers damp what a rare product can claim.
+# A purchase is linked with this many of its customer's next ones, so the links grow linearly.
+LINKED_PURCHASES = 8
+# One product speaks for another if this many customers link them, and if that raises the chance of
+# the other by this much. The imagined extra buyers damp what a rare product can claim.
 MIN_SHARED_BUYERS = 3
 MIN_UPLIFT = 0.02
 IMAGINED_BUYERS = 10
@@ -31,11 +32,13 @@ def recommend(purchases: DataFrame, before: date, count: int = 10) -> DataFrame:
     `count` most popular that a customer lacks are among the first `count` + (products they own).
     """
     past = purchases.where(F.col("order_date") < start_of_day(before))
-    owned = materialize(past.select("customer_id", "product_id").toDF("basket", "item").distinct())
+    firsts = past.groupBy("customer_id", "product_id").agg(F.min("order_date"))
+    firsts = materialize(firsts.toDF("basket", "item", "bought_at"))
+    owned = firsts.drop("bought_at")
     customers = owned.groupBy("basket").count()
     products = materialize(_by_popularity(owned, customers.count()))
 
-    uplifted = lookup(owned, _uplifts(owned, products), ["item"], "inner").select(
+    uplifted = lookup(owned, _uplifts(firsts, products), ["item"], "inner").select(
         "basket", F.col("partner").alias("item"), "share", "uplift"
     )
     ranks = numbered_copies(customers, F.col("count") + count, "popularity_rank")
@@ -68,9 +71,25 @@ def _by_popularity(owned: DataFrame, customer_count: int) -> DataFrame:
     return ranked.drop("descending").withColumn("share", F.col("buyers") / max(customer_count, 1))
 
 
-def _uplifts(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """How much likelier the buyers of `item` are to own `partner`, and that one's `share`."""
-    pairs = materialize(frequent_pairs(owned, MIN_SHARED_BUYERS))
+def _links(firsts: DataFrame) -> DataFrame:
+    """The pairs `item` < `partner` that lie close `together` on enough customers' timelines."""
+    timeline = ordered_window(firsts, ["basket"], ["bought_at", "item"], place=row_position())
+    timeline = materialize(timeline.select("basket", "place", "item"))
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + LINKED_PURCHASES))
+    met = timeline.withColumn("place", ahead).join(
+        timeline.withColumnRenamed("item", "next"), ["basket", "place"]
+    )
+    counted = met.groupBy(F.least("item", "next"), F.greatest("item", "next")).count()
+    return counted.where(F.col("count") >= MIN_SHARED_BUYERS).toDF("item", "partner", "together")
+
+
+def _uplifts(firsts: DataFrame, products: DataFrame) -> DataFrame:
+    """How much likelier the buyers of `item` are to own `partner`, and that one's `share`.
+
+    A buyer adds at most twice `LINKED_PURCHASES` links to an item, and a partner needs `MIN_UPLIFT`
+    links per buyer, so an item's partners are bounded without any cap.
+    """
+    pairs = materialize(_links(firsts))
     both_ways = pairs.union(pairs.select("partner", "item", "together"))
     sized = lookup(both_ways, products.select("item", "buyers"), ["item"])
     sized = lookup(sized, products.select(F.col("item").alias("partner"), "share"), ["partner"])

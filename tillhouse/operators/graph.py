@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
@@ -10,6 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import Workspace, materialize
 
 MAX_RANK_STEPS = 200
+ROWS_PER_SALT = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,47 +41,81 @@ def basket_page_rank(
     to some twenty steps, whatever the size of the graph. It ends once the residual proves every
     score to be within the relative `tolerance`.
     """
-    items = materialize(
-        shared.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1.0).alias("weight")
-        )
-    )
-    count, mean_weight = items.agg(F.count("*"), F.avg("weight")).first()
-    if not count:
-        return items.select("item", F.lit(0.0).alias("score"))
-
-    # Scores are kept at a mean of 1. A share by weight is already close to the solution.
-    guess = (1 - damping) + damping * F.col("weight") / mean_weight
-    state = items.withColumns({"score": guess, "earlier": guess})
-    boost = 1.0
-    for step in range(MAX_RANK_STEPS):
-        state = materialize(_with_target(state, shared, damping))
-        if _error_bound(state, damping, mean_weight) <= tolerance:
-            return state.select("item", (F.col("target") / count).alias("score"))
-        score = F.col("earlier") + boost * (F.col("target") - F.col("earlier"))
-        state = state.withColumns({"score": score, "earlier": F.col("score")}).drop("target")
-        boost = 1 / (1 - damping**2 * (boost / 4 if step else 1 / 2))
+    with Workspace() as workspace:
+        figures = F.count("*").alias("baskets"), F.sum(F.col("size") - 1.0).alias("weight")
+        items = workspace.store("items", shared.groupBy("item").agg(*figures))
+        count, mean_weight = items.agg(F.count("*"), F.avg("weight")).first()
+        if not count:
+            return shared.limit(0).select("item", F.lit(0.0).alias("score"))
+        members = BucketedMembers.store(shared, items, workspace)
+
+        # Scores are kept at a mean of 1. A share by weight is already close to the solution.
+        guess = (1 - damping) + damping * F.col("weight") / mean_weight
+        state = items.withColumns({"score": guess, "earlier": guess})
+        boost = 1.0
+        for step in range(MAX_RANK_STEPS):
+            state = workspace.store("state", members.rank_step(state, damping))
+            if _error_bound(state, damping, mean_weight) <= tolerance:
+                return materialize(state.select("item", (F.col("target") / count).alias("score")))
+            score = F.col("earlier") + boost * (F.col("target") - F.col("earlier"))
+            state = state.withColumns({"score": score, "earlier": F.col("score")}).drop("target")
+            boost = 1 / (1 - damping**2 * (boost / 4 if step else 1 / 2))
     raise RuntimeError(f"the ranks did not settle within {MAX_RANK_STEPS} steps")
 
 
-def _with_target(state: DataFrame, shared: DataFrame, damping: float) -> DataFrame:
-    """Add `target`, the score after one plain PageRank step.
+@dataclass(frozen=True)
+class BucketedMembers:
+    """The members of the baskets, stored once by item and once by basket.
 
-    The links are never built. Rank flows from the items into their baskets and back, less each
-    item's own share, which is linear in the rows however large a basket is.
+    A rank step then shuffles only the scores and the partial sums. An item or basket with more than
+    `ROWS_PER_SALT` members is salted, so it lies in several buckets.
     """
-    share = F.col("score") / F.col("weight")
-    members = shared.select("basket", "item")
-    pools = (
-        lookup(members, state.select("item", share.alias("share")), ["item"], "inner")
-        .groupBy("basket")
-        .agg(F.sum("share").alias("inflow"))
-    )
-    received = lookup(members, pools, ["basket"], "inner").drop("basket")
-    own = state.withColumn("inflow", -F.col("baskets") * share)
-    kept = [F.max(name).alias(name) for name in state.columns if name != "item"]
-    target = (1 - damping) + damping * F.sum("inflow")
-    return stack([own, received]).groupBy("item").agg(*kept, target.alias("target"))
+
+    by_item: DataFrame
+    by_basket: DataFrame
+
+    @classmethod
+    def store(cls, shared: DataFrame, items: DataFrame, workspace: Workspace) -> BucketedMembers:
+        """From `shared_baskets` and each item's number of `baskets`."""
+        counted = lookup(shared, items.select("item", "baskets"), ["item"], "inner")
+        by_item = counted.select("item", _salt("basket", "baskets"), "basket", "size")
+        by_basket = shared.select("basket", _salt("item", "size"), "item")
+        return cls(
+            workspace.store_bucketed(by_item, ["item", "salt"]),
+            workspace.store_bucketed(by_basket, ["basket", "salt"]),
+        )
+
+    def rank_step(self, state: DataFrame, damping: float) -> DataFrame:
+        """Add `target`, each item's score after one plain PageRank step.
+
+        The links are never built. Rank flows from the items into their baskets and back, less each
+        item's own share, which is linear in the rows however large a basket is.
+        """
+        share = F.col("score") / F.col("weight")
+        shares = state.select("item", _every_salt("baskets"), share.alias("share"))
+        pools = (
+            self.by_item.join(shares, ["item", "salt"])
+            .groupBy("basket", "size")
+            .agg(F.sum("share").alias("inflow"))
+            .select("basket", _every_salt("size"), "inflow")
+        )
+        received = self.by_basket.join(pools, ["basket", "salt"]).select("item", "inflow")
+        own = state.withColumn("inflow", -F.col("baskets") * share)
+        kept = [F.max(name).alias(name) for name in state.columns if name != "item"]
+        target = (1 - damping) + damping * F.sum("inflow")
+        return stack([own, received]).groupBy("item").agg(*kept, target.alias("target"))
+
+
+def _salts(rows: str) -> Column:
+    return F.ceil(F.col(rows) / ROWS_PER_SALT).cast("int")
+
+
+def _salt(spread_by: str, rows: str) -> Column:
+    return F.pmod(F.hash(spread_by), _salts(rows)).alias("salt")
+
+
+def _every_salt(rows: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _salts(rows) - 1)).alias("salt")
 
 
 def _error_bound(state: DataFrame, damping: float, mean_weight: float) -> float:

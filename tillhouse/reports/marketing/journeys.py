@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import sum_or_zero
-from tillhouse.operators.frames import literal_frame, stack
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import ordered_window, previous
+from tillhouse.operators.matrices import geometric_series
+from tillhouse.operators.ordered import ordered_window, previous, row_position
 from tillhouse.storage.scratch import materialize
 
-# Up to this many platforms, the chain is a matrix of at most a megabyte and is solved directly.
-MAX_DIRECT_PLATFORMS = 300
-MAX_STEPS = 10_000
+# The states of the chain. Platforms are numbered on from these; loss needs no state.
+_START, _PURCHASE = 0, 1
 
-_CHANCES = "ad_platform string, purchase_chance double, chance_without double"
 
-
-def removal_effects(
-    clicks: DataFrame, orders: DataFrame, max_direct: int = MAX_DIRECT_PLATFORMS
-) -> DataFrame:
+def removal_effects(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """Per platform, the chance that a journey ends in a purchase, with and without that platform.
 
     A journey is a customer's clicks up to their next order time, or all that are left, which end
     in loss. Without a platform, entering it means loss.
+
+    One solve serves all platforms. If N[i, j] are the expected visits to j from i, a journey ever
+    enters k with the chance N[start, k] / N[k, k], and ends in a purchase from there with the
+    chance N[k, purchase]. The product of the two is what removing k takes away.
     """
     moves = materialize(transitions(clicks, orders))
-    platforms = (
-        moves.dropna(subset=["target"])
-        .groupBy(F.col("target").alias("ad_platform"))
-        .agg(F.sum("count").alias("click_count"))
+    entered = moves.dropna(subset=["target"]).groupBy(F.col("target").alias("ad_platform"))
+    counted = entered.agg(F.sum("count").alias("click_count"))
+    numbered = ordered_window(counted, [], ["ad_platform"], state=row_position())
+    platforms = materialize(numbered.withColumn("state", F.col("state") + _PURCHASE))
+    visits, rounding = geometric_series(_chances(moves, platforms))
+
+    row, column, value = map(F.col, visits.columns)
+    purchases = visits.where((row == _START) & (column == _PURCHASE))
+    (overall,) = purchases.agg(sum_or_zero(value)).first()
+    terms = stack(
+        [
+            visits.where(row == _START).select(column.alias("state"), value.alias("into")),
+            visits.where(row == column).select(row.alias("state"), value.alias("again")),
+            visits.where(column == _PURCHASE).select(row.alias("state"), value.alias("on")),
+        ]
+    )
+    lost = sum_or_zero("into") / (1 + sum_or_zero("again")) * sum_or_zero("on")
+    # If every purchase passes through a platform, the difference is nothing but rounding.
+    left = F.when(overall - lost > overall * rounding, overall - lost).otherwise(0.0)
+    chances = terms.groupBy("state").agg(
+        F.lit(float(overall)).alias("purchase_chance"), left.alias("chance_without")
     )
-    solve = _solve_directly if platforms.count() <= max_direct else _solve_by_steps
-    return platforms.join(solve(moves, platforms), "ad_platform")
+    return platforms.join(chances, "state").drop("state")
 
 
 def transitions(clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -55,58 +70,13 @@ def transitions(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     return moves.groupBy("source", "target").count()
 
 
-def _solve_directly(moves: DataFrame, platforms: DataFrame) -> DataFrame:
-    counted = moves.collect()
-    names = sorted({target for _, target, _ in counted if target is not None})
-    # Index 0 is the start among the sources and the purchase among the targets.
-    index = {name: number for number, name in enumerate([None, *names])}
-    counts = np.zeros((len(index), len(index)))
-    for source, target, count in counted:
-        counts[index[source], index[target]] = count
-
-    def chance(without: str | None) -> float:
-        kept = [index[name] for name in names if name != without]
-        balance = np.diag(counts.sum(axis=0)[kept]) - counts[np.ix_(kept, kept)]
-        return counts[0, kept] @ np.linalg.solve(balance, counts[kept, 0]) / counts[0].sum()
-
-    overall = chance(None) if names else None
-    rows = (
-        {"ad_platform": n, "purchase_chance": overall, "chance_without": chance(n)} for n in names
-    )
-    return literal_frame(platforms.sparkSession, rows, _CHANCES)
-
-
-def _solve_by_steps(moves: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Move probability through the chain, once per removed platform, until next to none is left."""
-    entries = platforms.toDF("source", "entries")
+def _chances(moves: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The chain's matrix of transition probabilities."""
     journeys = moves.where(F.col("source").isNull()).agg(F.sum("count")).first()[0]
-    chance = (F.col("count") / F.coalesce("entries", F.lit(journeys))).alias("odds")
-    odds = materialize(lookup(moves, entries, ["source"]).select("source", "target", chance))
-    # The scenario of the null platform removes none. Mass whose source is null has purchased.
-    nothing = literal_frame(moves.sparkSession, [{}], "ad_platform string, source string")
-    moving = stack([platforms.select("ad_platform"), nothing]).withColumn("mass", F.lit(1.0))
-    purchased = moving.withColumn("mass", F.lit(0.0))
-    for _ in range(MAX_STEPS):
-        moved = (
-            lookup(moving, odds, ["source"], "inner", match_nulls=True)
-            .where(F.col("target").isNull() | ~F.equal_null("target", "ad_platform"))
-            .select("ad_platform", "target", F.col("mass") * F.col("odds"))
-        )
-        state = materialize(
-            purchased.union(moved).groupBy("ad_platform", "source").agg(F.sum("mass").alias("mass"))
-        )
-        moving, purchased = state.dropna(subset=["source"]), state.where(F.col("source").isNull())
-        if _has_settled(state):
-            overall = purchased.where(F.col("ad_platform").isNull()).first()["mass"]
-            return purchased.select("ad_platform", F.lit(overall), "mass").toDF(
-                "ad_platform", "purchase_chance", "chance_without"
-            )
-    raise RuntimeError(f"the journeys did not end within {MAX_STEPS} steps")
-
-
-def _has_settled(state: DataFrame) -> bool:
-    is_moving = F.col("source").isNotNull()
-    moving = sum_or_zero(F.when(is_moving, F.col("mass")))
-    purchased = sum_or_zero(F.when(~is_moving, F.col("mass")))
-    unsettled = (moving > F.greatest(purchased * 1e-5, F.lit(1e-12))).alias("unsettled")
-    return state.groupBy("ad_platform").agg(unsettled).where("unsettled").isEmpty()
+    sources = platforms.select("ad_platform", "state", "click_count").toDF("source", "row", "left")
+    targets = platforms.select("ad_platform", "state").toDF("target", "column")
+    return lookup(lookup(moves, sources, ["source"]), targets, ["target"]).select(
+        F.coalesce("row", F.lit(_START)).alias("row"),
+        F.coalesce("column", F.lit(_PURCHASE)).alias("column"),
+        (F.col("count") / F.coalesce("left", F.lit(journeys))).alias("value"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ratio
@@ -11,7 +11,6 @@ from tillhouse.functions.text import fold_label
 from tillhouse.functions.times import utc_day, utc_month
 from tillhouse.operators.dedup import keep_greatest
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import ordered_window, running_sum
 from tillhouse.storage.scratch import materialize
 from tillhouse.transform.sales import CANCELLED
 from tillhouse.transform.shipments import DELIVERED, SHIPPED
@@ -71,8 +70,9 @@ def daily_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy("backlog_day")
         .agg(*[F.count_if(F.col("step") == step).alias(step) for step in ("placed", "dispatched")])
     )
-    waiting = running_sum(F.col("placed") - F.col("dispatched"))
-    return ordered_window(days, [], ["backlog_day"], waiting=waiting)
+    # The window holds one row per day, however many orders there are.
+    so_far = Window.orderBy("backlog_day")
+    return days.withColumn("waiting", F.sum(F.col("placed") - F.col("dispatched")).over(so_far))
 
 
 def carrier_months(shipments: DataFrame) -> DataFrame:
