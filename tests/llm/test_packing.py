@@ -31,7 +31,7 @@ def plain_ids(rows, name=VOCABULARY_FILE):
 def test_sequences_give_back_every_document(spark, settings, name):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     random = Random(1)
-    odd = [*"aΣé'sİ9.😀\u0301 \t\n\x0b\x0c\r\x1c\x85\xa0\u2003\0", "<|endoftext|>", "'ll"]
+    odd = [*"aΣé'sİ9.😀\u0301 \t\n\x0b\x0c\r\x1c\x85\xa0\u2003\0\1", "<|endoftext|>", "'ll"]
     rows = [(n, "".join(random.choices(odd, k=n))) for n in range(120)]
     rows += [(200, None), (None, "no id"), (7, "again"), (7, "again"), (201, prose(random, 30_000))]
     pieces = pack_documents(documents(spark, rows), vocabulary(name), 100)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -21,14 +21,17 @@ ID_TYPE = np.dtype("<u4")
 _STEP_BYTES = 4 << 20
 _ENCODE_BYTES = 1 << 14
 _CACHE_BYTES = 48 << 20
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = ".,!?;:"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON file, which is read once and sent along, and the id that ends a document.
 
-    Set `by_word` if the tokenizer splits at white space and drops it. A text's ids are then those
-    of its words in a row, and a task encodes each distinct word only once.
+    Set `by_word` if the tokenizer drops white space and encodes each run of letters on its own. A
+    text's ids are then those of its words in a row, and a task encodes each distinct word once.
     """
 
     path: str
@@ -86,9 +89,40 @@ class _Encoder:
         new = distinct.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pack(*self.whole(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         ids, bounds = unpack(self._ids.take(places[distinct.indices.to_numpy()]), ID_TYPE)
         return ids, bounds[words.offsets.to_numpy()]
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as one cell.
+
+        The tokenizer spends most of its time before the merges. For the plain words, Latin letters
+        and then punctuation, that part is therefore done on all their letters in one go.
+        """
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _PUNCTUATION), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        parts = _per_distinct(stems, self._merged), _per_distinct(rests, self.whole)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def _merged(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelled = " ".join(stems.to_pylist()).translate(self._spelling()).split(" ")[: len(stems)]
+        ids, bounds, merge = [], [0], self._tokenizer.model.tokenize
+        for stem in spelled:
+            ids += [token.id for token in merge(stem)]
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
+
+    def _spelling(self) -> dict[int, str]:
+        """Each plain letter as the tokenizer hands it to its model."""
+        normalise = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalise(letter))[0][0] for letter in _LETTERS}
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+
+def _per_distinct(texts: pa.Array, encode: Callable[[pa.Array], tuple]) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return pack(*encode(distinct.dictionary)).take(distinct.indices)
