@@ -7,16 +7,13 @@ shuffled until the sequences themselves are asked for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import truncating_div
-from tillhouse.llm.arrays import bounds_of, unpack
+from tillhouse.llm.arrays import unpack
 from tillhouse.llm.tokens import ID_TYPE, Vocabulary
 from tillhouse.storage.scratch import materialize
 
@@ -36,10 +33,8 @@ def pack_documents(
     """
     if sequence_tokens < 1:
         raise ValueError("a sequence must hold a token at least")
-    schema = "doc_id long, ids binary, doc_tokens long, local_offset long"
-    tokens = vocabulary.tokenize(docs).mapInArrow(_with_local_offsets, schema)
     # Stored, so that both passes see the same partitions even if an executor is lost in between.
-    tokens = materialize(tokens.withColumn("partition", F.spark_partition_id()))
+    tokens = materialize(vocabulary.tokenize(docs).withColumn("partition", F.spark_partition_id()))
 
     before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
     totals = tokens.groupBy("partition").agg(F.sum("doc_tokens").alias("total"))
@@ -87,15 +82,6 @@ def assemble_sequences(
     )
 
 
-def _with_local_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    passed = 0
-    for batch in batches:
-        counts = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // ID_TYPE.itemsize
-        offsets = passed + bounds_of(counts)
-        passed = offsets[-1]
-        yield batch.append_column("doc_tokens", counts).append_column("local_offset", offsets[:-1])
-
-
 def _as_numbers(cells: pa.Array) -> pa.Array:
     ids, bounds = unpack(cells, ID_TYPE)
     return pa.ListArray.from_arrays(bounds, ids.astype(np.int32))

@@ -41,24 +41,33 @@ class Vocabulary:
     def tokenize(self, docs: DataFrame) -> DataFrame:
         """Per row its `doc_id` and `ids`, little-endian 32-bit numbers that end with `end_id`.
 
-        No other special token is added. A null text is empty.
+        No other special token is added. A null text is empty. `doc_tokens` counts a row's ids, and
+        `local_offset` those of the rows before it in its partition.
         """
         definition = Path(self.path).read_text(encoding="utf-8")
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Spark already runs one task per core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoder = _Encoder(Tokenizer.from_str(definition))
+            encoder, passed = _Encoder(Tokenizer.from_str(definition)), 0
             for batch in batches:
                 for portion in text_portions(batch["text"], _STEP_BYTES):
                     texts = batch["text"][portion]
                     ids, bounds = encoder.by_word(texts) if self.by_word else encoder.whole(texts)
                     ended = np.insert(ids, bounds[1:], self.end_id)
-                    cells = pack(ended, bounds + np.arange(len(bounds)))
-                    yield pa.record_batch({"doc_id": batch["doc_id"][portion], "ids": cells})
-
-        texts = docs.select(document_id(), valid_text())
-        return texts.mapInArrow(encode, "doc_id long, ids binary")
+                    bounds = bounds + np.arange(len(bounds))
+                    yield pa.record_batch(
+                        {
+                            "doc_id": batch["doc_id"][portion],
+                            "ids": pack(ended, bounds),
+                            "doc_tokens": np.diff(bounds),
+                            "local_offset": passed + bounds[:-1],
+                        }
+                    )
+                    passed += len(ended)
+
+        schema = "doc_id long, ids binary, doc_tokens long, local_offset long"
+        return docs.select(document_id(), valid_text()).mapInArrow(encode, schema)
 
 
 class _Encoder:
