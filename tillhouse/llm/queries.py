@@ -35,10 +35,17 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "word_bpe_49k.json"
+BATCH_BYTES = "8m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in a folder."""
+    """One of the tables in a folder.
+
+    Spark's default Arrow batch suits narrow rows, but of whole texts it costs each task hundreds of
+    megabytes outside the heap. A session that sets no bound of its own gets `BATCH_BYTES`.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, BATCH_BYTES))
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
