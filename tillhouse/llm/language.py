@@ -45,7 +45,8 @@ class LanguageModel:
         """Count the n-grams and scripts of every whole `text` that has a `lang`.
 
         The model takes 1 MB per language, however many texts there are. More than `MAX_LANGUAGES`
-        are an error. A language whose texts hold no letter is not learned.
+        are an error. A language whose texts hold no letter is not learned. Repeated rows count as
+        often as they occur, other columns are ignored, and no rows give a model without languages.
         """
         labelled = docs.select(F.col("lang").cast("string"), valid_text()).dropna()
         if labelled.select("lang").distinct().count() > MAX_LANGUAGES:

@@ -55,7 +55,8 @@ class VectorIndex:
 
         The lists, and the number of them to probe for the wanted `recall`, are learned from a
         sample of at most `sample_values` numbers. A list is stored in parts of bounded size, so
-        one that holds a third of all rows is spread over many tasks.
+        one that holds a third of all rows is spread over many tasks. Repeated rows are all
+        indexed, other columns are ignored, and no rows give an index that finds nothing.
         """
         vectors = usable_vectors(rows)
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()

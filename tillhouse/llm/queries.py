@@ -112,7 +112,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces in which all documents lie in sequences of 2048 tokens."""
-    return piece_digests(packed(read_table(spark, data_dir, "documents")))
+    return packed(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +138,15 @@ def planned_mix(docs: DataFrame) -> Mix:
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`docs` packed with the `VOCABULARY_FILE` of a folder, by default that of TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pack_documents(docs, Vocabulary(path, end_id=1, by_word=True))
-
+    """The pieces of `docs`, each with its ids and their checksum.
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+    The `VOCABULARY_FILE` lies in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    pieces = pack_documents(docs, Vocabulary(path, end_id=1, by_word=True))
+    places = ["doc_tokens", "sequence_id", "offset", "doc_offset"]
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_offset"
-    )
+    return pieces.select("doc_id", "start", "length", checksum, *places, "ids")
 
 
 def _fold(folds: int) -> Column:

@@ -43,12 +43,17 @@ class ToxicityModel:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES):
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES
+    ) -> ToxicityModel:
         """Learn from the `docs` for which `labels` (`doc_id`, `toxic`) has a 0 or a 1.
 
         Cues come from counts over all these documents. The field and its calibration are fitted
         on whole documents of at most `sample_bytes` per class, drawn by the hash of their text.
-        An id with several labels is toxic if any says so. Without toxic examples, no text is.
+
+        An id with several labels is toxic if any says so. Rows without an id, a label or a word
+        teach nothing, nor do copies of an earlier document. Other columns are ignored. Without
+        toxic examples, as from empty tables, no text is toxic.
         """
         flags = labels.groupBy(document_id()).agg((F.max("toxic").cast("int") > 0).alias("toxic"))
         with Workspace() as workspace:
@@ -71,7 +76,7 @@ class ToxicityModel:
         return cls._from_tags(examples, words, is_cue[words.kinds] & toxic)
 
     @classmethod
-    def fit_spans(cls, annotated: DataFrame, sample_bytes: int = SAMPLE_BYTES):
+    def fit_spans(cls, annotated: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
         """Learn from each `text` and its toxic `spans` (`start`, exclusive `end`, in characters).
 
         A text whose spans are null is left out. The sample is drawn as in `fit`.
