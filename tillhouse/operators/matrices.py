@@ -35,14 +35,19 @@ def geometric_series(matrix: DataFrame) -> tuple[DataFrame, float]:
     Every step doubles the number of terms, so the steps grow with the logarithm of the terms that
     matter. Each is stored, and a lost executor costs one step at most.
     """
+    # The sum so far takes the even rows and the latest power the odd ones, so that one product
+    # advances both.
+    row, own_row = F.col("row"), floor_div("row", 2)
+    both = matrix.withColumn("row", F.explode(F.array(2 * row, 2 * row + 1)))
     with Workspace() as workspace:
-        total = power = workspace.store("matrix", matrix)
         for step in range(MAX_SQUARINGS):
+            both = workspace.store("series", both)
+            total, power = both.where(row % 2 == 0), both.where(row % 2 != 0)
+            power = power.withColumn("row", own_row)
             if (power.agg(F.sum("value")).first()[0] or 0) < _NEGLIGIBLE:
-                return materialize(total), sys.float_info.epsilon * 2 ** (step + 3)
-            doubled = _added_up(total.union(multiply(total, power)))
-            total = workspace.store("total", doubled)
-            power = workspace.store("power", multiply(power, power))
+                rounding = sys.float_info.epsilon * 2 ** (step + 3)
+                return materialize(total.withColumn("row", own_row)), rounding
+            both = _added_up(total.union(multiply(both, power)))
     raise ValueError("the powers of the matrix do not vanish")
 
 

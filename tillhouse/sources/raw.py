@@ -79,7 +79,9 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
             raise
     # Only detecting nanoseconds takes this setting, so the caller's session needn't be changed.
     detecting = spark.newSession()
-    detecting.conf.set(_NANOS_AS_LONG, "true")
+    file_settings = {key: value for key, value in spark.conf.getAll.items() if key[:3] == "fs."}
+    for key, value in {**file_settings, _NANOS_AS_LONG: "true"}.items():
+        detecting.conf.set(key, value)
     return spark.read.schema(read_as_stored(detecting, path).schema).parquet(path)
 
 

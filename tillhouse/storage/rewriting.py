@@ -8,9 +8,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.files import draft_folder, exists, join_path, list_names, modified_at
+from tillhouse.storage.files import (
+    draft_folder,
+    exists,
+    join_path,
+    list_names,
+    modified_at,
+    publish_text,
+)
 from tillhouse.storage.parquet import replace_folder
 
+_SETTLED = "_SETTLED"
+
 
 @dataclass(frozen=True)
 class RewritableTable:
@@ -44,9 +53,12 @@ class RewritableTable:
     def recover(self) -> None:
         """Finish a rewrite that stopped after its draft was whole. Call this before reading."""
         drafts = [join_path(self._drafts, name) for name in list_names(self.spark, self._drafts)]
+        drafts = [draft for draft in drafts if not exists(self.spark, join_path(draft, _SETTLED))]
         latest = max([self.folder, *drafts], key=self._finished_at)
         if latest != self.folder:
             self.overwrite(self.spark.read.parquet(latest))
+        for draft in drafts:
+            publish_text(self.spark, join_path(draft, _SETTLED), "")
 
     @property
     def _drafts(self) -> str:
