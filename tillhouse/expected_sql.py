@@ -2,7 +2,8 @@
 
 Each `<name>.sql` lies beside the code that it describes and is written for clarity, not speed. It
 reads the tables `raw_orders`, `raw_returns` and so on, and the other statements that it lists in
-a line `-- uses: first, second`.
+a line `-- uses: first, second`. The statements serve the tests, so they are in the source tree only
+and not in an installed package.
 """
 
 from __future__ import annotations
