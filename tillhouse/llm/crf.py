@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import hash_slices
+from tillhouse.llm.arrays import hash_slices, portions
 from tillhouse.llm.words import Words
 
 PREFIX_LETTERS = (3, 4, 5, 6, 7)
@@ -17,6 +17,7 @@ SUFFIX_LETTERS = 4
 _RIDGE = 0.1
 _ITERATIONS = 40
 _MEMORY = 6
+_STEP_WORDS = 1 << 14
 _RARE_LOG_ODDS = -8.0
 _EXTREME_LOG_ODDS = 50.0
 
@@ -44,9 +45,10 @@ class Tagger:
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             emissions = point[4:][columns].sum(axis=1)[words.kinds]
-            log_total, pairs = forward_backward(emissions, point[:4].reshape(2, 2), first)
+            transitions = point[:4].reshape(2, 2)
+            log_total, moves, inside = expectations(emissions, transitions, words.bounds)
             value = log_total - emissions @ tags - point[:4] @ observed
-            surplus = pairs.sum(axis=2).ravel() - observed, by_feature(pairs[:, 1].sum(0) - tags)
+            surplus = moves.ravel() - observed, by_feature(inside - tags)
             away = point - prior
             return value + _RIDGE / 2 * away @ away, np.concatenate(surplus) + _RIDGE * away
 
@@ -59,8 +61,21 @@ class Tagger:
         features = _features(words)
         known = pc.index_in(features.ravel(), pa.array(self.features)).fill_null(-1).to_numpy()
         emissions = np.append(self.weights, 0)[known].reshape(features.shape).sum(axis=1)
-        first = _first_words(words.bounds)
-        return forward_backward(emissions[words.kinds], self.transitions, first)[1][:, 1].sum(0)
+        return expectations(emissions[words.kinds], self.transitions, words.bounds)[2]
+
+
+def expectations(
+    emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log partition function, the expected transitions and each word's chance of "inside"."""
+    log_total, moves, inside = 0.0, np.zeros((2, 2)), np.empty(len(emissions))
+    first = _first_words(bounds)
+    for start, end in portions(bounds, _STEP_WORDS):
+        some = slice(bounds[start], bounds[end])
+        log_part, pairs = forward_backward(emissions[some], transitions, first[some])
+        log_total, moves = log_total + log_part, moves + pairs.sum(axis=2)
+        inside[some] = pairs[:, 1].sum(axis=0)
+    return log_total, moves, inside
 
 
 def forward_backward(

@@ -68,20 +68,17 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
         """The words of texts that are valid UTF-8 and not null."""
-        characters = unpack(texts)[0].tobytes().decode().encode("utf-32-le")
-        codes = np.frombuffer(characters, np.uint32).astype(np.int64)
         limits = bounds_of(pc.utf8_length(texts).to_numpy())
-        script_of, lower_of = _character_tables(codes)
-        scripts = _with_marks_attached(script_of[codes], limits)
+        scripts, letters = _scripts_and_letters(texts, limits)
 
-        edges = np.zeros(len(codes) + 1, bool)
+        edges = np.zeros(len(scripts) + 1, bool)
         edges[1:-1] = scripts[1:] != scripts[:-1]
         edges[limits] = True
         cuts = np.flatnonzero(edges)
         is_word = scripts[cuts[:-1]] > 0
         starts, ends = cuts[:-1][is_word], cuts[1:][is_word]
 
-        encoded = pack(lower_of[codes][scripts > 0], bounds_of(ends - starts)).dictionary_encode()
+        encoded = pack(letters, bounds_of(ends - starts)).dictionary_encode()
         kinds, distinct_scripts = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), int)
         distinct_scripts[kinds] = scripts[starts]
         bounds = np.searchsorted(starts, limits)
@@ -113,13 +110,17 @@ def over_words(
     return F.arrow_udf(judge_texts, result_type)(valid_text())
 
 
-def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The script and the lower case of each code point that occurs."""
+def _scripts_and_letters(
+    texts: pa.Array | pa.ChunkedArray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The script of every character, and the lower-case code points of those that have one."""
+    codes = np.frombuffer(unpack(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     counts = np.bincount(codes)
     script_of, lower_of = np.zeros(len(counts), np.uint8), np.zeros(len(counts), np.uint32)
     for code in np.flatnonzero(counts).tolist():
         script_of[code], lower_of[code] = _script(code), ord(chr(code).lower()[0])
-    return script_of, lower_of
+    scripts = _with_marks_attached(script_of[codes], limits)
+    return scripts, lower_of[codes[scripts > 0]]
 
 
 def _script(code: int) -> int:
