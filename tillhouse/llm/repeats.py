@@ -16,6 +16,7 @@ Hashes only decide where bytes are compared, so the result is exact.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ MIN_BYTES = 50
 _MAX_WINDOWS = 64
 _STEP_BYTES = 1 << 16
 _SORT_BYTES = 1 << 18
+_CODEC = "zstd"
 _LAST = np.iinfo(np.int64).max
 _QUESTIONS = "block long, shard long, keys binary, holders binary, windows binary, data binary"
 _ANSWERS = "block long, shard long, runs binary, windows binary, holders binary"
@@ -111,13 +113,17 @@ class _Search:
         content, cuts = unpack(segments.distinct)
         windows = (np.diff(cuts) - self.width + 1).astype(np.uint8)
         questions = parcels(block, segments.keys, holders=holders, windows=windows)
-        return questions.append_column("data", pack(content, cuts[parcel_bounds(segments.keys)]))
+        # The segments are most of what is shuffled, and the shuffle's own codec is a light one.
+        parts = pairwise(cuts[parcel_bounds(segments.keys)])
+        data = [pa.compress(content[start:end], _CODEC, asbytes=True) for start, end in parts]
+        return questions.append_column("data", pa.array(data, pa.binary()))
 
     def answer(self, questions: pa.Table) -> pa.Table:
         """For each segment, in the order asked, its runs of windows that share a first holder."""
         keys, askers = unpack(questions["keys"], np.uint32)
         lengths = unpack(questions["windows"])[0].astype(np.int64) + self.width - 1
-        asked = pack(unpack(questions["data"])[0], bounds_of(lengths))
+        content = pa.decompress(unpack(questions["data"])[0], lengths.sum(), _CODEC)
+        asked = pack(np.frombuffer(content, np.uint8), bounds_of(lengths))
         kinds, distinct, keys = _by_key(asked.dictionary_encode(), keys)
         holders = np.full(len(keys), _LAST)
         np.minimum.at(holders, kinds, unpack(questions["holders"], np.int64)[0])
