@@ -3,7 +3,8 @@
 Counting every shingle of a corpus with one Spark row each would move many times its size. Here a
 block sends its distinct keys as a few packed arrays, one to each shard of the key space, and hears
 back only about the keys that occur more than once. A key costs four bytes, and however frequent it
-is, its shard receives it once per block.
+is, its shard receives it once per block. The arrays get shorter as the blocks get more, so a corpus
+of terabytes wants blocks as large as its executors' memory allows.
 """
 
 from __future__ import annotations
