@@ -74,8 +74,7 @@ class JaccardJoin:
             split = members.where(F.col("tiles") > 1)
             if not split.isEmpty():
                 split = workspace.store("split", _with_outsiders(_labelled(split, "doc_id", stars)))
-                seats = _crossed_seats(split, self.tile_shingles)
-                missed = workspace.store("missed", self._connect(seats, texts))
+                missed = workspace.store("missed", self._connect(_crossed_seats(split), texts))
                 stars = stars if missed.isEmpty() else connected_components(stars.union(missed))
 
             labelled = _labelled(documents, "class_id", stars)
@@ -92,7 +91,7 @@ class JaccardJoin:
         with Workspace() as workspace:
             documents, members, texts = self._canopies(docs, workspace)
             everyone = members.withColumns({"label": F.col("doc_id"), "outsider": F.lit(True)})
-            cells = _cells(_crossed_seats(everyone, self.tile_shingles), texts)
+            cells = _cells(_crossed_seats(everyone), texts)
             pairs = cells.mapInArrow(self._pairs, "left_id long, right_id long, jaccard double")
             pairs = materialize(pairs.distinct())
             return pairs, materialize(_with_link_counts(documents, pairs))
@@ -118,7 +117,7 @@ class JaccardJoin:
             classes.select("doc_id", "fingerprint", weight.alias("weight")), "doc_id"
         )
         members = workspace.store("members", members)
-        tiles = F.ceil(F.sum("weight") / self.tile_shingles).alias("tiles")
+        tiles = F.ceil(F.sum("weight") / self._tile_weight(members)).alias("tiles")
 
         class_ids = classes.select("fingerprint", F.col("doc_id").alias("class_id"))
         documents = lookup(profiles, class_ids, ["fingerprint"]).select(
@@ -127,6 +126,12 @@ class JaccardJoin:
         members = lookup(members, members.groupBy("leader").agg(tiles), ["leader"], "inner")
         return documents, members, by_set.agg(*_any("n_shared text"))
 
+    def _tile_weight(self, members: DataFrame) -> float:
+        """No more than a task's even share of all members, unless that would be next to nothing."""
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = (members.agg(F.sum("weight")).first()[0] or 0) / tasks
+        return min(max(share, self.tile_shingles / 16), self.tile_shingles)
+
     def _profile(self, block: pa.Table, census: pa.Table, shards: int) -> pa.Table:
         """Each document's set size and, if it may have a partner, what the search needs of it."""
         shingles, bounds = shingle_sets(block["text"], self.shingle_words)
@@ -247,10 +252,11 @@ def _tile_seats(members: DataFrame) -> DataFrame:
     return _seats(seated, F.xxhash64("leader", "tile"), probe=True, indexed=True)
 
 
-def _crossed_seats(members: DataFrame, tile_shingles: int) -> DataFrame:
+def _crossed_seats(members: DataFrame) -> DataFrame:
     """One cell for each tile of a canopy with each tile of its outsiders."""
-    lots = F.ceil(F.sum("weight") / tile_shingles).alias("lots")
-    members = lookup(members, members.where("outsider").groupBy("leader").agg(lots), ["leader"])
+    share = F.sum(F.when(F.col("outsider"), F.col("weight"))) / F.sum("weight")
+    lots = members.groupBy("leader").agg(F.ceil(share * F.max("tiles")).alias("lots"))
+    members = lookup(members, lots, ["leader"])
     residents = members.withColumn("lot", F.explode(_each("lots")))
     visitors = members.where("outsider").withColumn("tile", F.explode(_each("tiles")))
     return _seats(residents, F.xxhash64("leader", _tile(0, "tiles"), "lot"), False, True).union(
