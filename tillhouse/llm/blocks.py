@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, pack, run_bounds, sums, unpack
 from tillhouse.llm.documents import document_id, text_bytes
+from tillhouse.operators.frames import numbered_copies
+from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.storage.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 32
@@ -29,14 +32,21 @@ class Blocks:
     """The `doc_id` and `text` bytes of all documents, in `count` blocks of about `block_bytes`.
 
     A document's block follows from its content alone, so a task that is run again sees the same
-    rows. Within one query, all passes over the blocks share a single shuffle of the texts.
+    rows. The copies of a row that is repeated, id and all, beyond half a block are numbered and
+    dealt singly. Within one query, all passes over the blocks share a single shuffle of the texts.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         texts = docs.select(document_id(), text_bytes())
-        size = texts.agg(F.sum(F.length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
+        texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+        weight = F.length("text").cast("long") + _ROW_BYTES
+        crowded = F.sum(weight) - F.max(weight) > block_bytes // 2
+        lots = texts.groupBy("lot").agg(F.sum(weight).alias("size"), crowded.alias("crowded"))
+        size, has_crowds = lots.agg(F.coalesce(F.sum("size"), F.lit(0)), F.max("crowded")).first()
+        if has_crowds:
+            texts = _with_own_lots(texts, materialize(lots.where("crowded").select("lot")))
         self.count = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes + 1)
-        self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), self.count))
+        self._rows = texts.select("doc_id", "text", F.pmod("lot", self.count).alias("block"))
 
     def census(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """For each block, the corpus-wide counts of those of its hashes that occur twice or more.
@@ -95,6 +105,15 @@ def totals_of(hashes: np.ndarray, census: pa.Table, shards: int) -> np.ndarray:
     return counts[found.fill_null(-1).to_numpy()]
 
 
+def _with_own_lots(texts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each row whose `lot` is among the `crowds` a lot of its own."""
+    crowds = broadcast_if_small(crowds)
+    counted = lookup(texts, crowds, ["lot"], "left_semi").groupBy(*texts.columns).count()
+    copies = numbered_copies(counted, F.col("count"), "copy")
+    spread = copies.select("doc_id", "text", F.xxhash64("lot", "copy").alias("lot"))
+    return lookup(texts, crowds, ["lot"], "left_anti").unionByName(spread)
+
+
 def _repeated_keys(reports: pa.Table) -> pa.Table:
     keys, bounds = unpack(reports["keys"], np.uint32)
     distinct = pa.array(keys).dictionary_encode().indices.to_numpy()
