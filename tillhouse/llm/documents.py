@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.storage.scratch import materialize
 
 
@@ -24,19 +24,33 @@ def valid_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_documents(docs: DataFrame, verdicts: DataFrame, by_text: bool = False) -> DataFrame:
     """The rows of `docs`, with all columns, that a stored verdict (`doc_id`, `kept`) lets stay.
 
     `verdicts` has one row per row of `docs`. An id that several rows share, null included, stays
-    if any of them is kept, with one row for each of its texts. Only the ids that go or repeat are
-    joined, so the texts are not shuffled as long as these are few.
+    if any of them is kept, with one row for each of its texts; null counts as empty. With
+    `by_text`, only those of its texts stay whose `text_sha256` stands in a verdict that keeps.
+    Only the ids that go or repeat are joined, so the texts are not shuffled while these are few.
     """
     ids = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(ids.where(~F.col("kept") | (F.col("rows") > 1)))
 
-    def matching(listed: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_small(listed.select("doc_id"))
-        return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
-
-    repeated = matching(exceptions.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return matching(exceptions, "left_anti").union(repeated)
+    def matching(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        same_id = F.equal_null("rows.doc_id", "listed.doc_id")
+        return rows.alias("rows").join(listed.alias("listed"), same_id, how)
+
+    single = matching(docs, broadcast_if_small(exceptions.select("doc_id")), "left_anti")
+    shared_ids = exceptions.where("kept").select("doc_id")
+    if shared_ids.isEmpty():
+        return single
+
+    shared_ids, keys = broadcast_if_small(shared_ids), ["doc_id", "text_sha256"]
+    digest, document = F.sha2(text_bytes(), 256).alias("text_sha256"), F.struct("*")
+    repeated = matching(docs, shared_ids, "left_semi")
+    repeated = repeated.select(document_id(), digest, document.alias("document"))
+    # Rows may differ in their other columns; every run picks the same one.
+    chosen = repeated.groupBy(*keys).agg(F.min_by("document", F.to_json("document")).alias("row"))
+    if by_text:
+        kept = matching(verdicts.where("kept"), shared_ids, "left_semi").select(*keys)
+        chosen = lookup(chosen, kept, keys, "left_semi", match_nulls=True)
+    return single.union(chosen.select("row.*"))

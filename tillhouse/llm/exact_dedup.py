@@ -33,7 +33,7 @@ def find_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, with all columns, that `find_copies` keeps."""
-    return keep_documents(docs, find_copies(docs))
+    return keep_documents(docs, find_copies(docs), by_text=True)
 
 
 @dataclass(frozen=True)
