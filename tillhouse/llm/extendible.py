@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.storage.scratch import Workspace
@@ -31,12 +32,15 @@ def bucket_prefix(bucket: Column) -> Column:
 
 @dataclass(frozen=True)
 class Directory:
-    """The `bucket` of each `slot`, a slot being the first `depth` bits of a key.
+    """Leads from the first `depth` bits of a key to its bucket.
 
-    Only slots that hold a key are stored, so a deep directory never has more rows than the data.
+    It is stored as the `buckets` under each `slot` of a key's first `slot_bits` bits. Nearly every
+    slot has one bucket. The doublings that a single oversized key forces only add buckets to its
+    own slot, so the stored rows grow with the number of buckets and not with that of the keys.
     """
 
     slots: DataFrame
+    slot_bits: int
     depth: int
 
     @classmethod
@@ -44,36 +48,49 @@ class Directory:
         """Store the smallest directory whose buckets hold at most `capacity` of (`key`, `load`).
 
         A bucket is split on its next bit only while it is overfull and has several keys. When such
-        a bucket is as deep as the directory, the directory doubles; one pass over `loads`, which
-        should be stored, decides the splits of several doublings.
+        a bucket is as deep as the directory, the directory doubles. One pass over `loads`, which
+        should be stored, decides the splits of several doublings; the next sees only the keys of
+        the buckets that are still overfull.
         """
         if capacity < 1:
             raise ValueError("the capacity must be positive")
         total = loads.agg(F.sum("load")).first()[0] or 0
-        depth = (total // capacity).bit_length()
+        slot_bits = depth = min((total // capacity).bit_length() + _DOUBLINGS_PER_PASS, KEY_BITS)
+        settled = []
         with Workspace() as workspace:
             while True:
-                depth = min(depth + _DOUBLINGS_PER_PASS, KEY_BITS)
-                slots = workspace.store("slots", _local_depths(loads, capacity, depth))
-                needed = slots.agg(F.max("local_depth")).first()[0] or 0
-                if needed <= depth:
+                slots = workspace.store(f"slots {depth}", _local_depths(loads, capacity, depth))
+                fits = F.col("local_depth") <= depth
+                slot = F.shiftright("slot", depth - slot_bits).alias("slot")
+                bucket = _bucket_at("local_depth", depth).alias("bucket")
+                settled.append(slots.where(fits).select(slot, bucket))
+                overfull = slots.where(~fits).select("slot")
+                if overfull.isEmpty():
                     break
-            directory = slots.select(
-                F.shiftright("slot", depth - needed).alias("slot"),
-                _bucket_at("local_depth", depth).alias("bucket"),
-            )
-            return cls(replace_folder(directory.distinct(), folder), needed)
+                addressed = loads.withColumn("slot", F.shiftright("key", KEY_BITS - depth))
+                loads = workspace.store("loads", lookup(addressed, overfull, ["slot"], "left_semi"))
+                depth = min(depth + _DOUBLINGS_PER_PASS, KEY_BITS)
+            slots = stack(settled).groupBy("slot").agg(F.collect_set("bucket").alias("buckets"))
+            return cls.of(replace_folder(slots.withColumn("slot_bits", F.lit(slot_bits)), folder))
 
     @classmethod
     def of(cls, slots: DataFrame) -> Directory:
         """The directory whose stored slots these are."""
-        depth = slots.agg(F.max(F.length(bucket_prefix(F.col("bucket"))))).first()[0]
-        return cls(slots, depth or 0)
+        slot_bits, deepest = slots.agg(F.max("slot_bits"), F.max(F.array_max("buckets"))).first()
+        return cls(slots, slot_bits or 0, (deepest or 1).bit_length() - 1)
 
     def route(self, rows: DataFrame) -> DataFrame:
-        """Add the `bucket` of each row's `key`; null if the table holds no key of its slot."""
-        addressed = rows.withColumn("slot", F.shiftright("key", KEY_BITS - self.depth))
-        return lookup(addressed, broadcast_if_small(self.slots), ["slot"]).drop("slot")
+        """Add the `bucket` of each row's `key`. It may be null for a key that the table lacks."""
+
+        def covers(bucket: Column) -> Column:
+            unused_bits = KEY_BITS - F.length(bucket_prefix(bucket))
+            marked = F.col("key") + (1 << KEY_BITS)
+            return F.call_function("shiftright", marked, unused_bits) == bucket
+
+        addressed = rows.withColumn("slot", F.shiftright("key", KEY_BITS - self.slot_bits))
+        slots = broadcast_if_small(self.slots.select("slot", "buckets"))
+        bucket = F.get(F.filter("buckets", covers), 0).alias("bucket")
+        return lookup(addressed, slots, ["slot"]).select(*rows.columns, bucket)
 
 
 def _bucket_at(level: str, depth: int) -> Column:
