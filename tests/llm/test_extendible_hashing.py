@@ -50,6 +50,17 @@ def test_the_directory_is_the_one_that_single_inserts_build(spark, tmp_path):
     assert Directory.of(directory.slots).depth == directory.depth
 
 
+def test_one_oversized_key_does_not_give_every_key_a_slot(spark, tmp_path):
+    random = Random(4)
+    loads = [(random.getrandbits(KEY_BITS), 1) for _ in range(3000)]
+    loads += [(loads[0][0] ^ (1 << 40), 2001)]
+    rows = frame(spark, loads, "key long, load long")
+    directory = Directory.grow(rows, 2000, str(tmp_path / "directory"))
+    assert dict(rows_of(directory.route(rows), "key", "bucket")) == insert_one_by_one(loads, 2000)
+    assert directory.depth == 20
+    assert directory.slots.count() <= 64
+
+
 @pytest.fixture(scope="module")
 def copies():
     """Documents of which a third have one text, and others differ in blanks or case alone."""
@@ -110,6 +121,12 @@ def test_dropping_copies_keeps_all_columns(spark):
     ]
 
 
+def test_rows_that_share_an_id_stay_or_go_by_their_own_text(spark):
+    rows = [(2, "c"), (2, "d"), (3, "d"), (None, "c"), (None, "e"), (4, None), (4, "")]
+    left = drop_copies(documents(spark, rows)).fillna({"text": ""})
+    assert rows_of(left, "doc_id", "text") == [(2, "c"), (3, "d"), (4, ""), (None, "e")]
+
+
 def test_the_copies_query_matches_its_statement(spark, data_root):
     folder = data_root / "sf0.01"
     assert_same(exact_dedup(spark, str(folder)), stated("exact_dedup", folder))
@@ -139,6 +156,25 @@ def test_shards_fit_and_hold_every_row(spark, tmp_path):
     assert corpus.fetch(999).isEmpty()
 
 
+def test_an_id_that_a_third_of_the_rows_share_is_spread_over_shards_that_fit(spark, tmp_path):
+    random = Random(5)
+    shared = [(7, prose(random, 10) if n % 2 else "the very same row") for n in range(150)]
+    rows = [(n, prose(random, 10)) for n in range(10, 160)] + shared + [(None, "no id " * 9)] * 150
+    docs = documents(spark, rows)
+    corpus = ShardedCorpus(spark, str(tmp_path / "first"))
+    corpus.write(docs, max_bytes=3000)
+    assert_same(corpus.read().select("document.*"), docs)
+    sizes = rows_of(corpus.read().groupBy("shard").sum("n_bytes"))
+    assert sizes == rows_of(corpus.manifest(), "shard", "shard_bytes")
+    assert max(size for _, size in sizes) <= 3000
+    assert rows_of(corpus.fetch(7), "doc_id", "text") == in_order(shared)
+    assert rows_of(corpus.fetch(10), "doc_id", "text") == rows[:1]
+
+    again = ShardedCorpus(spark, str(tmp_path / "again"))
+    again.write(documents(spark, rows[::-1]), max_bytes=3000)
+    assert_same(*(stored.read().select("shard", "document.text") for stored in (corpus, again)))
+
+
 def test_the_shards_query_lists_every_document(spark, data_root):
     listed = hash_shards(spark, str(data_root / "sf0.001"))
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import text_bytes
 from tillhouse.llm.extendible import Directory, bucket_prefix, hash_key
+from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.ordered import ordered_window, row_position
 from tillhouse.storage.files import join_path
 from tillhouse.storage.parquet import replace_folder
 from tillhouse.storage.scratch import Workspace
@@ -22,7 +24,8 @@ class ShardedCorpus:
     """Documents in one folder per shard, with the `directory` that leads from an id to its shard.
 
     A shard holds the ids whose hashes begin with its prefix of bits. As a corpus grows, shards only
-    ever split in two, so a document never moves to an unrelated shard.
+    ever split in two, so a document never moves to an unrelated shard. The exception is a *crowd*,
+    rows that share an id and together overfill a shard: these are numbered and hashed one by one.
     """
 
     spark: SparkSession
@@ -33,8 +36,8 @@ class ShardedCorpus:
 
         A document weighs the UTF-8 bytes of its text, none if that is null, plus `ID_BYTES`. Every
         row is stored, whole and with all its columns. Rows with the same id, null included, stay
-        together; if they or a single text exceed the limit, they get a shard of their own, which
-        the manifest marks as `oversized`. No rows give no shards.
+        together unless they are a crowd. Only a single text can exceed the limit; it gets a shard
+        of its own, which the manifest marks as `oversized`. No rows give no shards.
         """
         rows = docs.select(
             _key(F.col("doc_id")).alias("key"),
@@ -42,7 +45,11 @@ class ShardedCorpus:
             F.struct("*").alias("document"),
         )
         with Workspace() as workspace:
-            loads = workspace.store("loads", rows.select("key", F.col("n_bytes").alias("load")))
+            loads = workspace.store("loads", _loads(rows))
+            crowds = replace_folder(_crowds(loads, max_bytes), self._path("crowds"))
+            if not crowds.isEmpty():
+                rows = _with_crowds_spread(rows, crowds, workspace)
+                loads = workspace.store("loads", _loads(rows))
             directory = Directory.grow(loads, max_bytes, self._path("directory"))
             placed = directory.route(rows).withColumnRenamed("bucket", "shard")
             shards = placed.repartition("shard").sortWithinPartitions("shard", "key")
@@ -67,11 +74,20 @@ class ShardedCorpus:
         return self.spark.read.schema(schema).parquet(self._path("shards"))
 
     def fetch(self, doc_id: int) -> DataFrame:
-        """The stored rows with that id, read from the one shard that can hold them."""
+        """The stored rows with that id, read from the one shard, or a crowd's, that hold them."""
         directory = Directory.of(self.spark.read.parquet(self._path("directory")))
         wanted = self.spark.range(1).select(_key(F.lit(doc_id)).alias("key"))
         key, shard = directory.route(wanted).first()
-        found = self.read().where((F.col("shard") == shard) & (F.col("key") == key))
+        crowds = self.spark.read.parquet(self._path("crowds"))
+        if crowd := crowds.where(F.col("key") == key).first():
+            numbers = self.spark.range(1, crowd.n_docs + 1)
+            keys = numbers.select(_member_key(F.lit(key), F.col("id")))
+            shards = directory.route(keys).select(F.col("bucket").alias("shard")).distinct()
+            # The filter lets Spark prune the other shards' folders when it runs the join.
+            shards = broadcast_if_small(shards.where(F.col("shard") > 0))
+            found = self.read().join(shards, "shard", "left_semi")
+        else:
+            found = self.read().where((F.col("shard") == shard) & (F.col("key") == key))
         return found.select("document.*").where(F.col("doc_id") == doc_id)
 
     def _path(self, name: str) -> str:
@@ -80,3 +96,28 @@ class ShardedCorpus:
 
 def _key(doc_id: Column) -> Column:
     return hash_key(F.md5(F.coalesce(doc_id.cast("string"), F.lit(""))))
+
+
+def _member_key(crowd_key: Column, number: Column) -> Column:
+    return _key(F.concat_ws("/", crowd_key, number)).alias("key")
+
+
+def _loads(rows: DataFrame) -> DataFrame:
+    return rows.select("key", F.col("n_bytes").alias("load"))
+
+
+def _crowds(loads: DataFrame, max_bytes: int) -> DataFrame:
+    """The `key` and `n_docs` of each id whose several rows don't fit into one shard."""
+    ids = loads.groupBy("key").agg(F.count("*").alias("n_docs"), F.sum("load").alias("load"))
+    return ids.where((F.col("n_docs") > 1) & (F.col("load") > max_bytes)).drop("load")
+
+
+def _with_crowds_spread(rows: DataFrame, crowds: DataFrame, workspace: Workspace) -> DataFrame:
+    """Give each row of a crowd a key of its own, by its place in the order of the texts' hashes."""
+    crowds = broadcast_if_small(crowds.select("key"))
+    order = {"digest": F.xxhash64("document.text"), "row": F.monotonically_increasing_id()}
+    members = lookup(rows, crowds, ["key"], "left_semi").withColumns(order)
+    members = workspace.store("members", members)
+    numbered = ordered_window(members, ["key"], list(order), number=row_position())
+    spread = numbered.select(_member_key(F.col("key"), F.col("number")), "n_bytes", "document")
+    return lookup(rows, crowds, ["key"], "left_anti").unionByName(spread)
