@@ -94,6 +94,14 @@ def test_drawing_repeats_whole_rows_of_listed_sources(spark):
     assert rows_of(drawn, "doc_id", "text") == [(1, "a b")] * 4 + [(None, "c")] * 2
 
 
+def test_rows_that_share_an_id_are_always_drawn_in_the_same_order(spark):
+    rows = [(None, f"text {n}", "x") for n in range(30)]
+    tables = [documents(spark, order, "source string") for order in (rows, rows[::-1])]
+    mix = Mix.plan(tables[0], cyclic_weights([1]))
+    first, second = (mix.draw(docs.repartition(parts)) for docs, parts in zip(tables, (2, 5)))
+    assert first.collect() == second.collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], scope="function")
 def test_no_words(spark, rows):
     mix = Mix.plan(documents(spark, rows, "source string"), cyclic_weights([1]))

@@ -111,6 +111,7 @@ class Mix:
         """The planned rows of `docs`, whole and with all columns, once per repeat and in order.
 
         The one document at which a source's share ends is drawn if half of it or more is planned.
+        Rows that count as one document follow each other in the order of their texts' hashes.
         """
         draws = self.schedule.groupBy("doc_id", "source", "repeat", "size").agg(
             F.min(F.struct("slot", "offset")).alias("place"), F.sum("length").alias("taken")
@@ -118,7 +119,7 @@ class Mix:
         draws = draws.where(2 * F.col("taken") >= F.col("size")).select("doc_id", "source", "place")
         rows = docs.select(document_id(), _source(), F.struct("*").alias("document"))
         drawn = lookup(rows, draws, ["doc_id", "source"], "inner", match_nulls=True)
-        return drawn.orderBy("place").select("document.*")
+        return drawn.orderBy("place", F.xxhash64("document.text")).select("document.*")
 
 
 def _source() -> Column:
