@@ -169,6 +169,13 @@ def test_exact_quantiles_are_positions_in_the_sorted_group(spark):
     }
 
 
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_rows_are_numbered_without_gaps_across_slices(spark, count):
+    values = random.Random(7).sample(range(-(10**6), 10**6), count)
+    numbered = ordered.number_rows(frame(spark, zip(values), "value int"), ["value"], "place")
+    assert rows_of(numbered, "place", "value") == list(enumerate(sorted(values), start=1))
+
+
 def test_new_members_are_numbered_on_in_code_point_order(spark):
     names = frame(
         spark, [(name,) for name in ["b", "🙂", "Ｚ", "a", "a", None, "", "B"]], "name string"

@@ -101,6 +101,24 @@ def ordered_window(
     return local.withColumns(combined).drop(_SLICE, _EVERYTHING, "_carry")
 
 
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position in the whole table, from 1 and in ascending `order_by`.
+
+    The slices number their rows while they are stored, which spares the second shuffle that
+    `ordered_window` would take.
+    """
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
+
+    # One row per shuffle partition, however large the table is.
+    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    shift = F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("last")
+    shifts = F.broadcast(slices.coalesce(1).select(_SLICE, shift.alias("_shift")))
+    position = (F.col(name) + F.col("_shift")).alias(name)
+    return sliced.join(shifts, _SLICE).select(*rows.columns, position)
+
+
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordered import ordered_window, row_position
+from tillhouse.operators.ordered import number_rows
 
 
 def new_members(
@@ -21,5 +21,5 @@ def new_members(
     if dimension is not None:
         members = members.join(dimension, natural_key, "left_anti")
         last_key = F.coalesce(dimension.select(F.max(surrogate_key)).scalar(), last_key)
-    numbered = ordered_window(members, [], [natural_key], _position=row_position())
+    numbered = number_rows(members, [natural_key], "_position")
     return numbered.select(natural_key, (F.col("_position") + last_key).alias(surrogate_key))
