@@ -61,6 +61,18 @@ def test_an_outlying_id_does_not_unbalance_the_connections(spark):
     assert sum(sizes) == len(orders) and 400 < min(sizes) <= max(sizes) < 600
 
 
+@pytest.mark.parametrize("hot_id", [700, None])
+def test_an_id_with_a_third_of_the_rows_takes_several_connections(spark, hot_id):
+    url = f"jdbc:derby:memory:shop{uuid4().hex};create=true"
+    orders = [(key, 7, None, None) for key in [*range(2000), None]]
+    orders += [(hot_id, customer, None, None) for customer in [*range(1000), None]]
+    raw(spark, "orders", orders).coalesce(1).write.jdbc(url, "orders")
+    rows = Database(url, connections=9).read(spark, "orders", "order_id")
+    assert rows_of(rows) == in_order(orders)
+    sizes = [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == 9 and max(sizes) < 420
+
+
 def test_connection_settings_are_not_printed():
     # A made-up password.
     assert "hunter2" not in repr(
