@@ -9,7 +9,7 @@ from tillhouse.functions.columns import sum_or_zero
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.matrices import geometric_series
-from tillhouse.operators.ordered import ordered_window, previous, row_position
+from tillhouse.operators.ordered import number_rows, ordered_window, previous
 from tillhouse.storage.scratch import materialize
 
 # The states of the chain. Platforms are numbered on from these; loss needs no state.
@@ -29,7 +29,7 @@ def removal_effects(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     moves = materialize(transitions(clicks, orders))
     entered = moves.dropna(subset=["target"]).groupBy(F.col("target").alias("ad_platform"))
     counted = entered.agg(F.sum("count").alias("click_count"))
-    numbered = ordered_window(counted, [], ["ad_platform"], state=row_position())
+    numbered = number_rows(counted, ["ad_platform"], "state")
     platforms = materialize(numbered.withColumn("state", F.col("state") + _PURCHASE))
     visits, rounding = geometric_series(_chances(moves, platforms))
 
