@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, frame, in_order, rows_of
-from tests.llm.corpus import documents, prose, stated
+from tests.llm.corpus import documents, plan_of, prose, stated
 from tillhouse.llm.exact_dedup import TextIndex, drop_copies, find_copies
 from tillhouse.llm.extendible import KEY_BITS, Directory, hash_key
 from tillhouse.llm.queries import exact_dedup, hash_shards
@@ -168,6 +168,7 @@ def test_an_id_that_a_third_of_the_rows_share_is_spread_over_shards_that_fit(spa
     assert sizes == rows_of(corpus.manifest(), "shard", "shard_bytes")
     assert max(size for _, size in sizes) <= 3000
     assert rows_of(corpus.fetch(7), "doc_id", "text") == in_order(shared)
+    assert "dynamicpruningexpression(shard" in plan_of(corpus.fetch(7))
     assert rows_of(corpus.fetch(10), "doc_id", "text") == rows[:1]
 
     again = ShardedCorpus(spark, str(tmp_path / "again"))
