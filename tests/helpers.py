@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -103,6 +104,22 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     assert (actual.num_rows, differing[:3]) == (wanted.num_rows, [])
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run `action` and return Spark's figures for each stage that it ran."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [store.lastStageAttempt(n) for n in sorted(numbers) if tracker.getStageInfo(n)]
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def _same_value(got, want) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         both_nan = math.isnan(got) and math.isnan(want)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, at, expected, frame, rows_of, write_shop
+from tests.helpers import assert_same, at, expected, frame, rows_of, stages_of, write_shop
 from tillhouse.functions.times import start_of_day, time_to_nanos
 from tillhouse.jobs import JOBS
 from tillhouse.models import buyers, delivery, demand, jobs, recommendations, sentiment
@@ -203,6 +203,26 @@ def test_large_accounts_that_share_their_products_are_not_paired_up(spark):
     assert rows_of(lists.where("customer_id = 9"), "product_id") == [(n,) for n in neighbours]
 
 
+def test_more_candidates_take_more_tasks_instead_of_larger_ones(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    customer = F.floor(F.col("id") / 5)
+    product = customer % 10 * 20 + F.pmod(F.xxhash64("id"), F.lit(20))
+    purchases = spark.range(10_000).select(customer, product, start_of_day(date(2024, 1, 1)))
+    purchases = purchases.toDF("customer_id", "product_id", "order_date")
+    lists = []
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 10_000, raising=False)
+    stages = stages_of(
+        spark, lambda: lists.extend(rows_of(recommendations.recommend(purchases, CUTOFF)))
+    )
+    assert len(lists) == 20_000
+    assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in stages) <= 10_000
+    scoring = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert scoring.shuffleReadRecords() / scoring.numTasks() <= 10_000
+
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_SLICE", 3)
+    assert rows_of(recommendations.recommend(purchases, CUTOFF)) == lists
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_root):
     data_dir, start = str(data_root / "sf0.1"), date(2024, 12, 4)
     categories = dict(rows_of(expected("product_categories", data_dir)))
