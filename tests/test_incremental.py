@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.awkward_shop import awkward_tables
-from tests.helpers import assert_same, at, expected, frame, raw, rows_of
+from tests.helpers import assert_same, at, expected, frame, raw, rows_of, stages_of
 from tillhouse.incremental.changes import write_change_set
 from tillhouse.incremental.dimensions import SiteDimension
 from tillhouse.incremental.jobs import customer_surrogate_keys
@@ -42,6 +42,22 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(table, tmp_path):
     assert table.superseded_folders() == [f"{tmp_path}/batches/0/part=1"]
 
 
+def test_a_merge_shuffles_only_the_ids_that_arrive(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), "id bigint, state int", by_id_range("id"))
+    stored.append(spark.range(1_000).withColumn("state", F.lit(0)))
+    stages = stages_of(spark, lambda: upsert(stored, [(7, 1), (1_000, 1)]))
+    assert rows_of(stored.read()) == [(n, int(n in (7, 1_000))) for n in range(1_001)]
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 50
+
+
+def test_a_partition_of_many_files_is_compacted_by_a_merge(table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FILES", 1)
+    for number in (16, 17):
+        upsert(table, [(number, 1)])
+    assert rows_of(table.read({1})) == [(15, 0), (16, 1), (17, 1)]
+    assert len(table.read({1}).inputFiles()) == 1
+
+
 def test_a_partition_of_many_appends_is_rewritten_as_one(table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PIECES", 2)
     for state in (1, 2):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import at, frame, in_order, rows_of
-from tillhouse.operators import dedup, ordered, ranking
+from tillhouse.operators import dedup, joins, ordered, ranking
 from tillhouse.operators.conform import SchemaDifferences, compare_schemas, conform
 from tillhouse.operators.frames import numbered_copies
 from tillhouse.operators.joins import lookup
@@ -204,3 +204,13 @@ def test_conform_matches_by_name_and_never_invents_an_id(spark):
         retyped={"id": ("double", "bigint"), "seen": ("date", "timestamp")},
         reordered=True,
     )
+
+
+def test_a_sieve_loses_no_row_and_no_wanted_key(spark):
+    wanted = [None, -(2**63), -1, 63, 64, 2**63 - 1]
+    twins = [0, 63 + joins._SIEVE_BITS]
+    others = [-2, 1, 31, 62, 65, 127]
+    rows = frame(spark, [(key,) for key in 2 * (wanted + twins + others)], "id bigint")
+    likely, rest = joins.sieve(rows, frame(spark, [(key,) for key in wanted], "id bigint"), "id")
+    assert Counter(key for (key,) in rows_of(likely)) == Counter(2 * (wanted + twins))
+    assert Counter(key for (key,) in rows_of(rest)) == Counter(2 * others)

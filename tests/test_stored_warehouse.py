@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.helpers import assert_same, expected, nanos, rows_of, write_shop
+from tests.helpers import assert_same, expected, nanos, rows_of, stages_of, write_shop
 from tillhouse.incremental.live import LiveWarehouse
+from tillhouse.operators import joins
 from tillhouse.shop import Shop
 from tillhouse.storage import versioned
 from tillhouse.storage.scratch import shared_folder
@@ -130,3 +131,34 @@ def test_deliveries_with_a_stop_add_up_to_the_full_load(spark, shops, tmp_path,
     ]
     assert_same(*(rows.drop("warehouse_id") for rows in by_name))
     assert set(sites) <= set(rows_of(live.read("dim_warehouse")))
+
+
+def test_late_rows_repair_stored_ones_without_shuffling_the_rest(spark, tmp_path, monkeypatch):
+    # So few bits that ids which the delivery doesn't concern share one with those that it does.
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 499, raising=False)
+    day, ids = "2024-01-01", range(2_000)
+    first = write_shop(
+        tmp_path / "first",
+        orders=[(n, n, day, "Pending") for n in ids],
+        order_items=[(n, 1, day, 1, 10.0, 0.0) for n in ids],
+        returns=[(n, n, 2, day, "Damaged", None) for n in ids],
+        ad_clicks=[(n, n, n, nanos(day), "Search") for n in ids],
+    )
+    late = write_shop(
+        tmp_path / "late",
+        order_items=[(7, 2, day, 1, 20.0, 0.0)],
+        campaigns=[(8, 1, day, day, 15)],
+        ad_clicks=[(9, 9, 9, nanos(day), "Search")],
+    )
+    live = LiveWarehouse(spark, str(tmp_path / "live"))
+    live.apply("first", first)
+    stages = stages_of(spark, lambda: live.apply("late", late))
+
+    orders = rows_of(live.read("fact_orders"), "order_id", "net_amount")
+    assert orders == [(n, 30.0 if n == 7 else 10.0) for n in ids]
+    refunds = rows_of(live.read("fact_returns"), "return_id", "refund_amount")
+    assert refunds == [(n, 19.0 if n == 7 else None) for n in ids]
+    clicks = rows_of(live.read("fact_ad_clicks"), "click_id", "discount_percent")
+    assert clicks == [(n, 15 if n == 8 else None) for n in ids]
+    shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert 0 < shuffled - live.read("dim_date").count() < len(ids) / 4

@@ -6,13 +6,14 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.conform import conform
 from tillhouse.operators.dedup import keep_smallest
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve
 from tillhouse.plans.refresh import table_totals
 from tillhouse.plans.steps import side_by_side
 from tillhouse.sources.raw import read_raw
@@ -58,7 +59,8 @@ class LiveWarehouse:
 
     Only the ids of warehouses differ: once handed out, they never change. A delivery reads and
     rewrites only the ranges of ids that it touches. The exceptions are late campaigns and products,
-    whose stored clicks and stock readings are found by a scan.
+    whose stored clicks and stock readings are found by a scan. Within a range, the rows that the
+    delivery doesn't concern are copied without a shuffle.
     """
 
     spark: SparkSession
@@ -153,8 +155,7 @@ class _Update:
         self._replace(table, range(MAX_PARTITIONS), self._calendar)
 
     def _add_new_rows(self, table: str) -> None:
-        rows = self.workspace.store(table, self._cleaned(table, self._unseen(table)))
-        parts = self._parts(table, rows)
+        parts = self._parts(table, self._cleaned(table, self._unseen(table)))
         for stored, own in parts.items():
             stored.append(own, self.batch)
         self._arrived[table] = next(iter(parts.values()))
@@ -172,30 +173,36 @@ class _Update:
         def renew(theirs: Callable[..., DataFrame]) -> DataFrame:
             known = stack([theirs(table), theirs(table, "quarantine")]).select(headers.columns)
             orders = with_order_totals(headers.union(known).distinct(), theirs(_LINES))
-            return with_date_key(orders, "order_date", self._calendar)
+            return self.workspace.store(table, with_date_key(orders, "order_date", self._calendar))
 
         self._repair(table, [headers, self._arrived[_LINES]], renew)
 
     def _repair_returns(self, table: str) -> None:
-        self._repair(
-            table,
-            [self._unseen(table), self._arrived[_LINES]],
-            lambda theirs: self._cleaned(table, theirs(table, "seen"), theirs(_LINES)),
-        )
+        new, lines = self._unseen(table), self._arrived[_LINES]
+        seen = self.live.stored(table, "seen")
+        earlier = seen.read(seen.partitions_of(lines), before=self.batch)
+
+        def renew(theirs: Callable[..., DataFrame]) -> DataFrame:
+            returns = stack([new, theirs(table, "seen", before=self.batch)])
+            return self.workspace.store(table, self._cleaned(table, returns, theirs(_LINES)))
+
+        self._repair(table, [new, _with_ids(earlier, lines, "order_id")], renew)
 
     def _repair_clicks(self, table: str) -> None:
         earlier = self.live.stored(table, "seen").read(before=self.batch)
-        promoted = lookup(earlier, self._arrived["dim_campaigns"], ["campaign_id"], "left_semi")
-        campaigns = self.live.read("dim_campaigns")
-        self._repair(
-            table,
-            [self._unseen(table), promoted],
-            lambda theirs: self._cleaned(table, theirs(table, "seen"), campaigns),
-        )
+        promoted = _with_ids(earlier, self._arrived["dim_campaigns"], "campaign_id")
+        new, campaigns = self._unseen(table), self.live.read("dim_campaigns")
+
+        def renew(theirs: Callable[..., DataFrame]) -> DataFrame:
+            clicks = stack([new, theirs(table, "seen", before=self.batch)])
+            return self._cleaned(table, clicks, campaigns)
+
+        self._repair(table, [new, promoted], renew)
 
     def _follow_clicks(self, table: str) -> None:
         partitions = self._rewritten[_CLICKS]
-        self._replace(table, partitions, click_facts(self.live.stored(_CLICKS).read(partitions)))
+        facts = click_facts(self.live.stored(_CLICKS).read(partitions))
+        self._replace(table, partitions, facts.limit(0), kept=facts)
 
     def _add_sites(self, table: str) -> None:
         sites = self.live.stored(table)
@@ -206,6 +213,7 @@ class _Update:
         """New readings of all products, and earlier readings of the new products."""
         sites = self.live.read("dim_warehouse")
         earlier = self.live.stored("inventory").read(before=self.batch)
+        earlier, _ = sieve(earlier, self._arrived["dim_products"], "product_id")
         new = inventory_facts(self._arrived["inventory"], sites, self.live.read("dim_products"))
         late = inventory_facts(earlier, sites, self._arrived["dim_products"])
         self.live.stored(table).append(new.union(late), self.batch)
@@ -218,6 +226,7 @@ class _Update:
             return rows
         seen = self.live.stored(table, "seen")
         earlier = seen.read(seen.partitions_of(rows), before=self.batch)
+        earlier, _ = sieve(earlier, rows, _range_id(table))
         new = lookup(screen.kept(rows), earlier, rows.columns, "left_anti", match_nulls=True)
         new = self.workspace.store(f"unseen {table}", new)
         seen.append(new, self.batch)
@@ -240,15 +249,24 @@ class _Update:
         ids = self.workspace.store(f"ids of {table}", ids)
         partitions = self._rewritten[table] = self.live.stored(table).partitions_of(ids)
 
-        def matching(name: str, kind: str = "tables", how: str = "left_semi") -> DataFrame:
-            return lookup(self.live.stored(name, kind).read(partitions), ids, [key], how)
+        def theirs(name: str, kind: str = "tables", before: int | None = None) -> DataFrame:
+            return _with_ids(self.live.stored(name, kind).read(partitions, before), ids, key)
 
-        others = [matching(table, kind, "left_anti") for kind in ("tables", "quarantine")]
-        self._replace(table, partitions, stack([renew(matching), *others]))
+        held = (self.live.stored(table, kind).read(partitions) for kind in ("tables", "quarantine"))
+        doubtful, kept = sieve(stack(held), ids, key)
+        others = lookup(doubtful, ids, [key], "left_anti")
+        self._replace(table, partitions, stack([renew(theirs), others]), kept)
 
-    def _replace(self, table: str, partitions: Collection[int], rows: DataFrame) -> None:
-        for stored, own in self._parts(table, rows).items():
-            stored.replace(partitions, own, self.batch)
+    def _replace(
+        self,
+        table: str,
+        partitions: Collection[int],
+        rows: DataFrame,
+        kept: DataFrame | None = None,
+    ) -> None:
+        kept_parts = () if kept is None else self._parts(table, kept).values()
+        for (stored, own), own_kept in zip_longest(self._parts(table, rows).items(), kept_parts):
+            stored.replace(partitions, own, self.batch, own_kept)
 
     def _parts(self, table: str, rows: DataFrame) -> dict[VersionedTable, DataFrame]:
         """The rows for the table itself and, if it limits any text, those for its quarantine."""
@@ -258,5 +276,11 @@ class _Update:
         return {self.live.stored(table): accepted, **quarantine}
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `ids`. Hardly any of the others are shuffled."""
+    likely, _ = sieve(rows, ids, key)
+    return lookup(likely, ids.select(key), [key], "left_semi")
+
+
 def _range_id(table: str) -> str | None:
     return _RANGE_IDS.get(table, TABLES[table].primary_key)

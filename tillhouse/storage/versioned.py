@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import floor_div
 from tillhouse.functions.times import SECONDS_PER_DAY, time_slot
 from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.joins import sieve
 from tillhouse.storage.files import (
     exists,
     join_path,
@@ -32,21 +33,28 @@ from tillhouse.storage.files import (
 # folders. Together they bound a manifest and every list of partitions or folders.
 MAX_PARTITIONS = 4096
 MAX_PIECES = 32
+# Rewritten partitions are compacted once they average more files than this.
+MAX_FILES = 128
 IDS_PER_PARTITION = 5_000_000
 DAYS_PER_PARTITION = 30
 _PARTITION = "part"
 
 
 class Partitioning(NamedTuple):
-    """Each row's partition `number`, and a `description` that a table is held to once written."""
+    """Each row's partition `number`, and a `description` that a table is held to once written.
+
+    `identifier` is the column whose ranges the partitions are, if they are ranges of ids.
+    """
 
     number: Column
     description: str
+    identifier: str | None = None
 
 
 def by_id_range(identifier: str, width: int = IDS_PER_PARTITION) -> Partitioning:
     """Partition by runs of `width` consecutive ids, so that a batch of new ids touches few."""
-    return Partitioning(_wrap(floor_div(identifier, width)), f"{width} ids of {identifier}")
+    number = _wrap(floor_div(identifier, width))
+    return Partitioning(number, f"{width} ids of {identifier}", identifier)
 
 
 def by_period(time: str, days: int = DAYS_PER_PARTITION) -> Partitioning:
@@ -103,21 +111,39 @@ class VersionedTable:
     ) -> set[int]:
         """Upsert: the partitions that `rows` touch become `combine(their rows plus these)`.
 
-        Returns those partitions. `rows` is read twice, so it should be stored or cheap to compute.
+        In ranges of ids, `combine` has to treat each id on its own: the stored rows of ids that
+        don't arrive may be kept without passing through it.
+
+        Returns those partitions. `rows` is read repeatedly, so it should be stored or cheap.
         """
         touched = self.partitions_of(rows)
-        self.replace(touched, combine(self.read(touched).unionByName(rows)), batch)
+        rivals, kept = self.read(touched), None
+        if self.partition.identifier:
+            rivals, kept = sieve(rivals, rows, self.partition.identifier)
+        self.replace(touched, combine(rivals.unionByName(rows)), batch, kept)
         return touched
 
     def replace(
-        self, partitions: Collection[int], rows: DataFrame, batch: int | None = None
+        self,
+        partitions: Collection[int],
+        rows: DataFrame,
+        batch: int | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
-        """Empty the given partitions and add `rows`, as one step."""
+        """Empty the given partitions and add `rows` and `kept`, as one step.
+
+        `kept` is for rows that are read from files with this partitioning. They already lie
+        together, so they are copied without a shuffle, unless the files are due to be compacted.
+        """
         batch = self.next_batch() if batch is None else batch
         if self.has_batch(batch):
             return
         pin_settings(self.spark, self.folder, f"partitions of {self.partition.description}")
+        if kept is not None and self._is_fragmented(partitions):
+            rows, kept = rows.unionByName(kept), None
         placed = rows.withColumn(_PARTITION, self.partition.number).hint("rebalance", _PARTITION)
+        if kept is not None:
+            placed = placed.unionByName(kept.withColumn(_PARTITION, self.partition.number))
         placed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
             self._batch_folder(batch), partitionBy=_PARTITION
         )
@@ -140,6 +166,9 @@ class VersionedTable:
             if batch not in manifest.get(partition, ())
         ]
 
+    def _is_fragmented(self, partitions: Collection[int]) -> bool:
+        return len(self.read(partitions).inputFiles()) > MAX_FILES * len(partitions)
+
     def _scan(self, pieces) -> DataFrame:
         folders = [self._partition_folder(partition, batch) for partition, batch in pieces]
         if not folders:
